@@ -2,11 +2,15 @@
 
 A plain ``Window.partitionBy(user).orderBy(t)`` sends all rows of a user to
 one task, and one user may hold a third of a feed.  ``ordered_scan`` instead
-cuts the input into *chunks* that are contiguous ranges of the scan order
-(a range exchange with balanced sizes), runs the window inside each
-``(key, chunk)`` piece, and adds a carry-in computed from a small table of
-per-piece summaries.  No task ever holds more than one chunk, whatever the
-key distribution.
+cuts the input into *chunks* that are contiguous ranges of the scan order,
+runs the window inside each ``(key, chunk)`` piece, and adds a carry-in
+computed from a small table of per-piece summaries.  No task ever holds
+more than one chunk of a key, whatever the key distribution.
+
+Chunk boundaries are approximate quantiles of the leading order column,
+computed once and applied with a binary search (``Bucketizer``).  The chunk
+of a row is therefore a pure function of the row: every branch of the plan,
+and every retry after a lost executor, assigns the same chunk.
 
 ``frame_by_row_number`` turns fixed-size row frames (the last ``k`` rows,
 the next ``k`` rows) into bounded groups: every row is copied to the few
@@ -18,8 +22,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK = "_chunk"
 _LRN = "_local_rn"
@@ -30,6 +36,35 @@ def default_chunks(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def with_chunks(df: DataFrame, lead: Column, chunks: int | None = None,
+                relative_error: float = 0.001) -> DataFrame:
+    """Add ``_chunk``: the index of the quantile range of ``lead`` that holds each row.
+
+    Chunks are contiguous in ascending ``lead`` order (nulls in chunk 0,
+    where Spark sorts them), and hold about equal numbers of rows.  The
+    boundaries come from one ``percentile_approx`` pass, a bounded result of
+    ``chunks - 1`` numbers.
+    """
+    n = chunks or default_chunks(df)
+    probe = df.select(lead.alias("_lead"))
+    lead_type = probe.schema[0].dataType
+    lead_num = F.unix_micros(lead) if isinstance(lead_type, (T.TimestampType, T.TimestampNTZType)) \
+        else lead.cast("double")
+    lead_num = lead_num.cast("double")
+    splits: list[float] = []
+    if n > 1:
+        accuracy = max(100, int(1 / relative_error))
+        qs = df.select(F.percentile_approx(lead_num, [i / n for i in range(1, n)], accuracy)).first()[0]
+        splits = sorted({float(q) for q in (qs or []) if q is not None})
+    if not splits:
+        return df.withColumn(CHUNK, F.lit(0))
+    bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")],
+                            inputCol="_chunk_lead", outputCol="_chunk_idx")
+    staged = df.withColumn("_chunk_lead", F.coalesce(lead_num, F.lit(float("-inf"))))
+    return bucketizer.transform(staged).withColumn(CHUNK, F.col("_chunk_idx").cast("int")) \
+        .drop("_chunk_lead", "_chunk_idx")
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
                  row_number: str | None = None,
                  maxes: dict[str, tuple[Column, bool]] | None = None,
@@ -51,9 +86,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
     * ``sums``: sum so far, nulls counted as 0.
     """
     maxes, lasts, sums = maxes or {}, lasts or {}, sums or {}
-    n = chunks or default_chunks(df)
     keys = list(keys)
-    ranged = df.repartitionByRange(n, *order).withColumn(CHUNK, F.spark_partition_id())
+    ranged = with_chunks(df, order[0], chunks)
 
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -70,9 +104,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
                                      F.lit(0)).alias(f"_ls_{name}"))
     local = ranged.select("*", *local_cols)
 
-    # One summary row per (key, chunk); a hot key has at most `n` of them.
-    # It is aggregated straight from the range exchange (partial aggregation
-    # first), so the input is not shuffled a third time.
+    # One summary row per (key, chunk); a hot key has at most one per chunk.
+    # It is aggregated from the chunked input with partial aggregation, so
+    # only the summaries are shuffled.
     position = F.struct(*order)
     summary_aggs = [F.count(F.lit(1)).alias("_cc")]
     for name, (expr, _) in maxes.items():
@@ -94,7 +128,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
         carry_cols.append(F.coalesce(F.sum(f"_cs_{name}").over(wc), F.lit(0)).alias(f"_ks_{name}"))
     carry = summary.select(*keys, CHUNK, *carry_cols)
     if not keys:
-        # At most `n` rows: one per chunk, so broadcasting it is bounded.
+        # At most one row per chunk, so broadcasting it is bounded.
         carry = F.broadcast(carry)
 
     joined = local.join(carry, on=[*keys, CHUNK], how="inner")
@@ -120,13 +154,14 @@ def frame_by_row_number(df: DataFrame, keys: Sequence[str], rn: str, lo: int, hi
     copies), optionally restricted by ``target_filter(t)``; then
     ``groupBy(keys, t)`` aggregates each frame.  Only positions that exist
     are returned.  The output has ``keys``, ``target`` and the ``aggs``;
-    ``aggs`` may use the column ``_is_anchor`` (true on row ``t`` itself).
+    ``aggs`` may use the columns ``_is_anchor`` (true on row ``t`` itself)
+    and ``_offset`` (``r - t``, the row's place in the frame).
     """
     r = F.col(rn)
     targets = F.sequence(r - F.lit(hi), r - F.lit(lo))
     if target_filter is not None:
         targets = F.filter(targets, target_filter)
     copied = df.select("*", F.explode(targets).alias(target)) \
-        .withColumn("_is_anchor", F.col(target) == r)
+        .withColumns({"_is_anchor": F.col(target) == r, "_offset": r - F.col(target)})
     grouped = copied.groupBy(*keys, target).agg(F.max("_is_anchor").alias("_has_anchor"), *aggs)
     return grouped.where("_has_anchor").drop("_has_anchor")

@@ -8,7 +8,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -54,4 +54,4 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], label: str = ""
         only_a = [r for r in a if r not in se][:5]
         only_e = [r for r in e if r not in sa][:5]
         raise AssertionError(f"{label}: {len(a)} rows vs {len(e)} expected; "
-                             f"extra {only_a}; missing {only_e}")
+                             f"extra {str(only_a)[:600]}; missing {str(only_e)[:600]}")
