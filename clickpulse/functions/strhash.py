@@ -16,7 +16,7 @@ _MOD = 1 << 32
 
 #: SQL body of the hash over a string parameter ``s``.
 HASH32_SQL = (
-    "CASE WHEN s IS NULL THEN NULL ELSE CAST("
+    "CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 0 ELSE CAST("
     "aggregate("
     "  transform(sequence(0, length(hex(encode(s, 'UTF-16BE'))) DIV 4 - 1),"
     "            i -> CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT)),"
@@ -36,7 +36,8 @@ def hash32(c: ColumnOrName) -> Column:
     folded = F.aggregate(units, F.lit(0).cast("bigint"),
                          lambda h, u: F.pmod(h * 31 + u, F.lit(_MOD)),
                          lambda h: F.when(h >= F.lit(1 << 31), h - F.lit(_MOD)).otherwise(h))
-    return F.when(col(c).isNull(), F.lit(None)).otherwise(folded).cast("int")
+    return F.when(col(c).isNull(), F.lit(None)).when(col(c) == "", F.lit(0)) \
+        .otherwise(folded).cast("int")
 
 
 def register_hash32(spark: SparkSession, name: str = "hash32") -> str:
