@@ -37,8 +37,8 @@ def login_fail_runs(spark: SparkSession, data_dir: str, n: int = 3, within_ms: i
 def login_fail_alerts(spark: SparkSession, data_dir: str, within_ms: int = TEN_SECONDS) -> DataFrame:
     """Alerts for three adjacent failed sign-ins of a user spanning less than ``within``."""
     runs = login_fail_runs(spark, data_dir, 3, within_ms)
-    return runs.select("user_id", "first_attempt_id", F.col("fail_ts")[0].alias("first_ts"),
-                       F.col("fail_ts")[1].alias("second_ts"), F.col("fail_ts")[2].alias("third_ts"))
+    return runs.select("user_id", "first_attempt_id", F.get("fail_ts", 0).alias("first_ts"),
+                       F.get("fail_ts", 1).alias("second_ts"), F.get("fail_ts", 2).alias("third_ts"))
 
 
 def login_fail_timeouts(spark: SparkSession, data_dir: str, within_ms: int = TEN_SECONDS) -> DataFrame:

@@ -116,4 +116,8 @@ def read_stream_table(spark: SparkSession, path: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.rstrip("/").endswith(".parquet") and "*" not in path:
+        # A single table file: watch its folder for that file name only.
+        folder, _, file_name = path.rstrip("/").rpartition("/")
+        return reader.option("basePath", folder or ".").parquet(f"{folder}/{file_name[:-1]}[{file_name[-1]}]")
     return reader.parquet(path)
