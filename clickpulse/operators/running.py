@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import exact_sum, truncated_div
-from clickpulse.operators.scan import CHUNK, frame_by_row_number, ordered_scan, with_chunks
+from clickpulse.operators.scan import CHUNK, frame_by_row_number, ordered_scan, quantile_splits, with_chunks
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[Column], name: str = "cnt") -> DataFrame:
@@ -62,21 +62,23 @@ def leader_after_each(df: DataFrame, key: str, order: Sequence[Column], ids: Seq
     with the largest ``(running count, position)`` among rows up to ``r``:
     a per-key scan followed by a global prefix maximum.
     """
-    counted = ordered_scan(df, [key], order, row_number="_cnt")
+    splits = quantile_splits(df, order[0])
+    counted = ordered_scan(df, [key], order, row_number="_cnt", splits=splits)
     best = F.struct(F.col("_cnt"), *order, F.col(key).alias("_key"))
-    led = ordered_scan(counted, [], order, maxes={"_best": (best, True)})
+    led = ordered_scan(counted, [], order, maxes={"_best": (best, True)}, splits=splits)
     return led.select(*ids, F.col("_best._key").alias("leader"), F.col("_best._cnt").alias("leader_cnt"))
 
 
 def ttl_running_count(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
                       ttl_us: int, name: str = "cnt") -> DataFrame:
     """Running count per key that restarts at 1 when the gap to the key's previous row reaches ``ttl``."""
+    splits = quantile_splits(df, order[0])
     first = ordered_scan(df, [key], order, row_number="_rn",
-                         lasts={"_prev_t": (F.col(time_col), False)})
+                         lasts={"_prev_t": (F.col(time_col), False)}, splits=splits)
     gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_prev_t"))
     marked = first.withColumn("_reset", F.col("_prev_t").isNull() | (gap >= F.lit(ttl_us)))
     second = ordered_scan(marked, [key], order,
-                          maxes={"_reset_rn": (F.when(F.col("_reset"), F.col("_rn")), True)})
+                          maxes={"_reset_rn": (F.when(F.col("_reset"), F.col("_rn")), True)}, splits=splits)
     return second.withColumn(name, F.col("_rn") - F.col("_reset_rn") + 1).drop("_rn", "_prev_t", "_reset",
                                                                                "_reset_rn")
 
@@ -84,11 +86,13 @@ def ttl_running_count(df: DataFrame, key: str, order: Sequence[Column], time_col
 def profile(df: DataFrame, key: str, item: str, order: Sequence[Column]) -> DataFrame:
     """Per row: the key's rows so far, the key's rows with the same ``item`` so far
     (nulls equal), and the previous row's ``item``."""
+    splits = quantile_splits(df, order[0])
     first = ordered_scan(df, [key], order, row_number="user_cnt",
-                         lasts={"_prev": (F.struct(F.col(item).alias("v")), False)})
+                         lasts={"_prev": (F.struct(F.col(item).alias("v")), False)}, splits=splits)
     keyed = first.withColumns({"_item_null": F.col(item).isNull(),
                                "_item_key": F.coalesce(F.col(item), F.lit(""))})
-    second = ordered_scan(keyed, [key, "_item_null", "_item_key"], order, row_number="url_cnt")
+    second = ordered_scan(keyed, [key, "_item_null", "_item_key"], order, row_number="url_cnt",
+                          splits=splits)
     return second.withColumn("prev_url", F.col("_prev.v")).drop("_prev", "_item_null", "_item_key")
 
 

@@ -36,31 +36,45 @@ def default_chunks(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _numeric_lead(df: DataFrame, lead: Column) -> Column:
+    lead_type = df.select(lead.alias("_lead")).schema[0].dataType
+    if isinstance(lead_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(lead).cast("double")
+    return lead.cast("double")
+
+
+def quantile_splits(df: DataFrame, lead: Column, chunks: int | None = None,
+                    relative_error: float = 0.001) -> list[float]:
+    """Chunk boundaries: ``chunks - 1`` approximate quantiles of ``lead`` (one aggregate pass).
+
+    Compute them once and pass them to several scans that share the lead
+    order column, so a chained scan does not recompute its input to find them.
+    """
+    n = chunks or default_chunks(df)
+    if n <= 1:
+        return []
+    accuracy = max(100, int(1 / relative_error))
+    qs = df.select(F.percentile_approx(_numeric_lead(df, lead), [i / n for i in range(1, n)], accuracy)) \
+        .first()[0]
+    return sorted({float(q) for q in (qs or []) if q is not None})
+
+
 def with_chunks(df: DataFrame, lead: Column, chunks: int | None = None,
-                relative_error: float = 0.001) -> DataFrame:
+                splits: list[float] | None = None) -> DataFrame:
     """Add ``_chunk``: the index of the quantile range of ``lead`` that holds each row.
 
     Chunks are contiguous in ascending ``lead`` order (nulls in chunk 0,
     where Spark sorts them), and hold about equal numbers of rows.  The
-    boundaries come from one ``percentile_approx`` pass, a bounded result of
-    ``chunks - 1`` numbers.
+    boundaries are ``splits`` when given, else ``quantile_splits``: a
+    bounded result of ``chunks - 1`` numbers.
     """
-    n = chunks or default_chunks(df)
-    probe = df.select(lead.alias("_lead"))
-    lead_type = probe.schema[0].dataType
-    lead_num = F.unix_micros(lead) if isinstance(lead_type, (T.TimestampType, T.TimestampNTZType)) \
-        else lead.cast("double")
-    lead_num = lead_num.cast("double")
-    splits: list[float] = []
-    if n > 1:
-        accuracy = max(100, int(1 / relative_error))
-        qs = df.select(F.percentile_approx(lead_num, [i / n for i in range(1, n)], accuracy)).first()[0]
-        splits = sorted({float(q) for q in (qs or []) if q is not None})
+    if splits is None:
+        splits = quantile_splits(df, lead, chunks)
     if not splits:
         return df.withColumn(CHUNK, F.lit(0))
     bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")],
                             inputCol="_chunk_lead", outputCol="_chunk_idx")
-    staged = df.withColumn("_chunk_lead", F.coalesce(lead_num, F.lit(float("-inf"))))
+    staged = df.withColumn("_chunk_lead", F.coalesce(_numeric_lead(df, lead), F.lit(float("-inf"))))
     return bucketizer.transform(staged).withColumn(CHUNK, F.col("_chunk_idx").cast("int")) \
         .drop("_chunk_lead", "_chunk_idx")
 
@@ -70,7 +84,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
                  maxes: dict[str, tuple[Column, bool]] | None = None,
                  lasts: dict[str, tuple[Column, bool]] | None = None,
                  sums: dict[str, tuple[Column, bool]] | None = None,
-                 chunks: int | None = None) -> DataFrame:
+                 chunks: int | None = None, splits: list[float] | None = None) -> DataFrame:
     """Add running values per key in a total order.
 
     ``keys`` are grouping columns that must not be null (filter first); an
@@ -84,10 +98,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
     * ``maxes``: largest non-null value so far;
     * ``lasts``: last non-null value so far;
     * ``sums``: sum so far, nulls counted as 0.
+
+    ``splits`` are precomputed chunk boundaries of ``order[0]`` (see
+    ``quantile_splits``).
     """
     maxes, lasts, sums = maxes or {}, lasts or {}, sums or {}
     keys = list(keys)
-    ranged = with_chunks(df, order[0], chunks)
+    ranged = with_chunks(df, order[0], chunks, splits)
 
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
