@@ -35,6 +35,96 @@ RESULT_SCHEMA = T.StructType([
 
 
 
+SIDES_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("side", T.IntegerType()),
+    T.StructField("row_id", T.LongType()),
+    T.StructField("ts", T.LongType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("platform", T.StringType()),
+])
+
+#: Incremental pairing: emitted results (``kind = 'result'``) and carried rows
+#: (``kind = 'waiting'`` already processed, ``'pending'`` not yet processed).
+ADVANCE_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    *RESULT_SCHEMA.fields,
+    T.StructField("side", T.IntegerType()),
+    T.StructField("row_id", T.LongType()),
+    T.StructField("ts", T.LongType()),
+])
+
+
+def _result_row(order_id, status, pay, rec, tolerance_ms):
+    alert = None
+    if status == "missing_right":
+        alert = pay.ts + tolerance_ms
+    elif status == "missing_left":
+        alert = rec.ts + tolerance_ms
+    return ("result", order_id, status,
+            None if pay is None else pay.row_id, None if rec is None else rec.row_id,
+            None if pay is None else pay.ts, None if rec is None else rec.ts,
+            None if rec is None else rec.amount, None if rec is None else rec.platform, alert,
+            None, None, None)
+
+
+def _carried_row(kind, order_id, row):
+    return (kind, order_id, None, None, None, None, None, row.amount, row.platform, None,
+            row.side, row.row_id, row.ts)
+
+
+def advance_pairing(tolerance_ms: int, watermark: int | None, flush: bool):
+    """Grouped function that continues the ordered pairing of one key up to ``watermark``.
+
+    Input rows carry ``kind``: ``waiting`` rows were processed earlier and
+    still wait for a partner; ``pending`` rows are processed now if their
+    time is at or behind the watermark (all of them when ``flush``).  A
+    waiting row at least ``tolerance`` behind the watermark can no longer
+    pair and is reported missing.  Returns results and the rows to carry on.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        order_id = pdf["order_id"].iloc[0]
+        pdf = pdf.sort_values(["ts", "side", "row_id"], kind="mergesort")
+        waiting = {0: deque(), 1: deque()}
+        for row in pdf[pdf["kind"] == "waiting"].itertuples(index=False):
+            waiting[row.side].append(row)
+        pending = pdf[pdf["kind"] == "pending"]
+        if flush:
+            ready = pending
+        elif watermark is None:
+            ready = pending.iloc[0:0]
+        else:
+            ready = pending[pending["ts"] <= watermark]
+        later = pending.drop(ready.index)
+        out = []
+
+        def missing(row):
+            pay, rec = (row, None) if row.side == 0 else (None, row)
+            out.append(_result_row(order_id, "missing_right" if row.side == 0 else "missing_left", pay, rec,
+                                   tolerance_ms))
+
+        for row in ready.itertuples(index=False):
+            other = waiting[1 - row.side]
+            while other and other[0].ts < row.ts - tolerance_ms:
+                missing(other.popleft())
+            if other:
+                partner = other.popleft()
+                pay, rec = (row, partner) if row.side == 0 else (partner, row)
+                out.append(_result_row(order_id, "matched", pay, rec, tolerance_ms))
+            else:
+                waiting[row.side].append(row)
+        for side in (0, 1):
+            for row in waiting[side]:
+                if flush or (watermark is not None and row.ts + tolerance_ms <= watermark):
+                    missing(row)
+                else:
+                    out.append(_carried_row("waiting", order_id, row))
+        for row in later.itertuples(index=False):
+            out.append(_carried_row("pending", order_id, row))
+        return pd.DataFrame(out, columns=[f.name for f in ADVANCE_SCHEMA.fields])
+    return run
+
+
 def _pair_in_order(tolerance_ms: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ts", "side", "row_id"], kind="mergesort")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import window_start
 from clickpulse.operators import ranking, sequences, words
+from clickpulse.operators.reconcile import ADVANCE_SCHEMA, advance_pairing
 from clickpulse.operators.lateness import classify_lateness
 from clickpulse.sinks.topics import latest_per_key
 from clickpulse.sources.tables import read_stream_table, table_path
@@ -173,10 +174,9 @@ def stream_login_fail_alerts(spark: SparkSession, data_dir: str, within_ms: int
     schema = "user_id string, first_attempt_id bigint, first_ts bigint, second_ts bigint, third_ts bigint"
     done = read_output(spark, f"{base}/out", "alerts", schema)
     # End of input: matches still waiting for the watermark are released by the last batch.
-    last_id = done.agg(F.max("batch_id")).first()[0]
-    pending = read_output(spark, f"{base}/out", "open", schema)
-    if last_id is not None:
-        pending = pending.where(F.col("batch_id") == last_id)
+    last_id = read_output(spark, f"{base}/out", "marks", "hwm bigint").agg(F.max("batch_id")).first()[0]
+    pending = read_output(spark, f"{base}/out", "open", schema) \
+        .where(F.col("batch_id") == (-1 if last_id is None else last_id))
     return done.drop("batch_id").unionByName(pending.drop("batch_id"))
 
 
@@ -187,3 +187,64 @@ def _alerts(rows: DataFrame) -> DataFrame:
     return runs.select("user_id", F.col("first_id").alias("first_attempt_id"),
                        F.get("times", 0).alias("first_ts"), F.get("times", 1).alias("second_ts"),
                        F.get("times", 2).alias("third_ts"))
+
+
+def stream_reconcile(spark: SparkSession, data_dir: str, tolerance_ms: int = 10_000, delay_ms: int = 3_600_000,
+                     pay_source: str | None = None, receipt_source: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
+    """Pay events matched with receipts within ``tolerance`` on both feeds read as streams,
+    with warnings for sides left unmatched.
+
+    Rows may arrive up to ``delay`` behind the largest event time seen.  Each
+    micro-batch continues the ordered pairing of the touched orders up to
+    the watermark; rows still waiting for a partner (at most ``delay +
+    tolerance`` of event time) are carried to the next batch under its batch
+    id, so a replayed batch starts from the same state.  The end of input
+    releases whatever still waits.
+    """
+    base = stream_folder(spark, "reconcile")
+    pays = read_stream_table(spark, pay_source, "order_events", max_files) if pay_source \
+        else _source(spark, data_dir, "order_events", max_files)
+    receipts = read_stream_table(spark, receipt_source, "pay_receipts", max_files) if receipt_source \
+        else _source(spark, data_dir, "pay_receipts", max_files)
+    sides = pays.where(F.col("status") == "pay").select(
+        "order_id", F.lit(0).alias("side"), F.col("event_id").alias("row_id"), "ts",
+        F.lit(None).cast("double").alias("amount"), F.lit(None).cast("string").alias("platform")) \
+        .unionByName(receipts.select("order_id", F.lit(1).alias("side"), F.col("receipt_id").alias("row_id"),
+                                     "ts", "amount", "platform"))
+    carried_cols = "kind string, order_id string, side int, row_id bigint, ts bigint, amount double, " \
+                   "platform string"
+    result_cols = ["order_id", "status", "event_id", "receipt_id", "pay_ts", "receipt_ts", "alert_ts"]
+
+    def per_batch(batch: DataFrame, batch_id: int):
+        session = batch.sparkSession
+        carried = read_output(session, f"{base}/out", "carried", carried_cols) \
+            .where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        marks = read_output(session, f"{base}/out", "marks", "hwm bigint").where(F.col("batch_id") < batch_id)
+        prior = marks.agg(F.max("hwm")).first()[0]
+        newest = batch.agg(F.max("ts")).first()[0]
+        hwm = max(v for v in (prior, newest, -(1 << 62)) if v is not None)
+        watermark = hwm - delay_ms if (prior is not None or newest is not None) else None
+        rows = batch.select(F.lit("pending").alias("kind"), "order_id", "side", "row_id", "ts", "amount",
+                            "platform").unionByName(carried)
+        advanced = rows.groupBy("order_id").applyInPandas(
+            advance_pairing(tolerance_ms, watermark, flush=False), ADVANCE_SCHEMA)
+        flushed = rows.groupBy("order_id").applyInPandas(
+            advance_pairing(tolerance_ms, watermark, flush=True), ADVANCE_SCHEMA)
+        return {
+            "results": advanced.where(F.col("kind") == "result").select(*result_cols),
+            "carried": advanced.where(F.col("kind") != "result").select(
+                "kind", "order_id", "side", "row_id", "ts", "amount", "platform"),
+            "flush": flushed.where(F.col("kind") == "result").select(*result_cols),
+            "marks": session.createDataFrame([(hwm,)], "hwm bigint"),
+        }
+
+    run_available(sides, f"{base}/out", f"{base}/checkpoint", per_batch)
+    schema = "order_id string, status string, event_id bigint, receipt_id bigint, pay_ts bigint, " \
+             "receipt_ts bigint, alert_ts bigint"
+    last_id = read_output(spark, f"{base}/out", "marks", "hwm bigint").agg(F.max("batch_id")).first()[0]
+    last_id = -1 if last_id is None else last_id
+    # The last batch's flush replaces its own watermark-bounded results.
+    done = read_output(spark, f"{base}/out", "results", schema).where(F.col("batch_id") < last_id)
+    tail = read_output(spark, f"{base}/out", "flush", schema).where(F.col("batch_id") == last_id)
+    return done.drop("batch_id").unionByName(tail.drop("batch_id"))

@@ -10,6 +10,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickpulse.plans import ingest as I
@@ -22,10 +23,20 @@ from clickpulse.streaming import jobs as S
 from compare import assert_same_rows, rows_of_spark
 
 
-def split_table(spark, data_dir, name, order, target, parts=4):
-    """Write a table as ``parts`` files in ``order`` (file names sort in that order)."""
+def split_table(spark, data_dir, name, order, target, parts=4, bounds=None):
+    """Write a table as ``parts`` files in ``order`` (file names sort in that order).
+
+    With ``bounds`` (``parts - 1`` increasing times) the slices are cut at
+    those event times instead, so several feeds can share one time line.
+    """
     df = read_table(spark, data_dir, name)
-    ranked = df.withColumn("_slice", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(*order)))
+    if bounds is None:
+        ranked = df.withColumn("_slice", F.ntile(parts).over(Window.orderBy(*order)))
+    else:
+        slice_no = F.lit(1)
+        for b in bounds:
+            slice_no = slice_no + F.when(F.col("ts") >= F.lit(b), 1).otherwise(0)
+        ranked = df.withColumn("_slice", slice_no)
     for i in range(1, parts + 1):
         out = os.path.join(target, f"tmp-{i}")
         ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("overwrite").parquet(out)
@@ -92,3 +103,17 @@ def test_click_count_resumes_after_stop(spark, feeds, scratch_dir):
         shutil.copy(os.path.join(hits, f), landing)
     resumed = S.resumable_click_count(spark, data_dir, source=landing, base=base, max_files=1)
     _same(resumed, R.user_count(spark, data_dir), "resumable_click_count")
+
+
+def test_reconcile_stream(spark, scratch_dir):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    low, high = read_table(spark, data_dir, "order_events").agg(F.min("ts"), F.max("ts")).first()
+    bounds = [low + (high - low) * i // 4 for i in (1, 2, 3)]
+    pays = split_table(spark, data_dir, "order_events", ["ts", "event_id"], os.path.join(scratch_dir, "feed-pays"),
+                       bounds=bounds)
+    recs = split_table(spark, data_dir, "pay_receipts", ["ts", "receipt_id"], os.path.join(scratch_dir, "feed-recs"),
+                       bounds=bounds)
+    streamed = S.stream_reconcile(spark, data_dir, pay_source=pays, receipt_source=recs, max_files=1,
+                                  delay_ms=60_000)
+    batch = P.reconcile(spark, data_dir).drop("amount", "platform")
+    _same(streamed, batch, "stream_reconcile")
