@@ -32,6 +32,12 @@ def parse_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("line_id", "file_name", "ok", "uname", "url", "ts")
 
 
+def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad raw log line with the reason it was rejected."""
+    parsed = click_log.parse_click_log(read_table(spark, data_dir, "access_lines"))
+    return parsed.where("NOT ok").select("line_id", "file_name", "line", "reason")
+
+
 def split_click_log(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
     """Write good lines to a click table and bad lines, with the reason, to a quarantine table."""
     parsed = click_log.parse_click_log(read_table(spark, data_dir, "access_lines")).cache()

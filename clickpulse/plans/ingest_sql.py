@@ -24,6 +24,12 @@ SELECT line_id, file_name, ok,
 FROM parsed
 """
 
+REJECTED_LOG_LINES_SQL = _PARSED + """
+SELECT line_id, file_name, line,
+       CASE WHEN len(p) <> 3 THEN 'field_count' ELSE 'bad_ts' END AS reason
+FROM parsed WHERE NOT ok
+"""
+
 ARCHIVED_CLICK_RECORDS_SQL = _PARSED + """
 SELECT line_id, 'ClickEvent{user=''' || trim(p[1], ' ') || ''', url=''' || trim(p[2], ' ') || ''', ts='
        || CAST(CAST(trim(p[3], ' ') AS BIGINT) AS VARCHAR) || '}' AS record
@@ -144,7 +150,7 @@ SELECT arrival_seq, ts, m - 2001 AS watermark, ts <= m - 2001 AS behind FROM (
 
 _CLASSIFIED = """
 WITH k AS (
-  SELECT url, ts, ts - ((ts % 10000) + 10000) % 10000 AS window_start,
+  SELECT arrival_seq, ingest_time, url, ts, ts - ((ts % 10000) + 10000) % 10000 AS window_start,
          max(ts) OVER (ORDER BY ingest_time, arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
   FROM page_hits WHERE url IS NOT NULL AND ts IS NOT NULL),
 c AS (
@@ -160,6 +166,10 @@ SELECT url, window_start, window_end, count(*) FILTER (WHERE cls <> 'late') AS c
 FROM c GROUP BY 1, 2, 3
 """
 
+LATE_CLICKS_SQL = _CLASSIFIED + """
+SELECT arrival_seq, url, ts, ingest_time, window_start, window_end FROM c WHERE cls = 'late'
+"""
+
 LATE_DELTA_COUNTS_SQL = """
 WITH k AS (
   SELECT url, ts - ((ts % 10000) + 10000) % 10000 AS window_start,

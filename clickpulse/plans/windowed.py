@@ -126,6 +126,26 @@ def user_window_count_sql(spark: SparkSession, data_dir: str, size_ms: int = TEN
     return spark.sql(USER_WINDOW_COUNT_SQL.format(size=size_ms))
 
 
+#: Top three URLs per window through a view and a ranked subquery.
+WINDOW_TOP_N_SQL = """
+SELECT window_start, window_end, CAST(row_num AS INT) AS rank, url, cnt FROM (
+  SELECT window_start, window_end, url, cnt,
+         row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, url ASC) AS row_num
+  FROM (SELECT ts - pmod(ts, {size}) AS window_start, ts - pmod(ts, {size}) + {size} AS window_end,
+               url, count(*) AS cnt
+        FROM clicks
+        WHERE uname IS NOT NULL AND url IS NOT NULL AND ts IS NOT NULL
+        GROUP BY ts - pmod(ts, {size}), url))
+WHERE row_num <= {n}
+"""
+
+
+def window_top_n_sql(spark: SparkSession, data_dir: str, size_ms: int = TEN_SECONDS, n: int = 3) -> DataFrame:
+    """``window_top_n`` written in Spark SQL over a temporary view."""
+    _hits(spark, data_dir).createOrReplaceTempView("clicks")
+    return spark.sql(WINDOW_TOP_N_SQL.format(size=size_ms, n=n))
+
+
 def tumble_path(spark: SparkSession, data_dir: str, size_ms: int = TEN_SECONDS) -> DataFrame:
     """Per user and window: click count and the non-null URLs joined in arrival order."""
     hits = _hits(spark, data_dir).where("uname IS NOT NULL AND ts IS NOT NULL")

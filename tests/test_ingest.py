@@ -19,6 +19,7 @@ from conftest import duck_for
 
 CASES = [
     (I.parse_click_log, S.PARSED_CLICK_LOG_SQL),
+    (I.click_log_quarantine, S.REJECTED_LOG_LINES_SQL),
     (I.click_log_archive, S.ARCHIVED_CLICK_RECORDS_SQL),
     (I.click_csv_filter_insert, S.BUSIEST_USER_CSV_ROWS_SQL),
     (I.merge_click_feeds, S.MERGED_CLICK_FEEDS_SQL),
@@ -37,6 +38,7 @@ CASES = [
     (L.watermark_audit, S.WATERMARK_PER_CLICK_SQL),
     (L.late_click_window_count, S.LATE_AWARE_WINDOW_COUNTS_SQL),
     (L.tumble_late_deltas, S.LATE_DELTA_COUNTS_SQL),
+    (L.late_clicks, S.LATE_CLICKS_SQL),
     (X.custom_window_aggregate, S.WINDOW_SUMMARY_PER_USER_SQL),
 ]
 

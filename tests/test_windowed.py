@@ -18,6 +18,7 @@ CASES = [
     (W.pv_uv, S.PV_UV_PER_WINDOW_SQL),
     (W.user_window_count, S.CLICKS_PER_USER_WINDOW_SQL),
     (W.user_window_count_sql, S.CLICKS_PER_USER_WINDOW_SQL),
+    (W.window_top_n_sql, S.TOP3_URLS_PER_WINDOW_SQL),
     (W.tumble_path, S.PATH_PER_USER_WINDOW_SQL),
     (W.hop_count, S.CLICKS_PER_USER_HOP_SQL),
     (W.cumulate_count, S.CLICKS_PER_USER_CUMULATE_SQL),
