@@ -160,6 +160,15 @@ def _pair_in_order(tolerance_ms: int):
     return run
 
 
+def sides_of(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Both feeds as one frame of ``order_id, side (0 left, 1 right), row_id, ts, amount, platform``."""
+    pays = left.select("order_id", F.lit(0).alias("side"), F.col("event_id").alias("row_id"), "ts",
+                       F.lit(None).cast("double").alias("amount"), F.lit(None).cast("string").alias("platform"))
+    receipts = right.select("order_id", F.lit(1).alias("side"), F.col("receipt_id").alias("row_id"), "ts",
+                            "amount", "platform")
+    return pays.unionByName(receipts)
+
+
 def reconcile(left: DataFrame, right: DataFrame, tolerance_ms: int) -> DataFrame:
     """Pair ``left`` (``order_id, event_id, ts``) with ``right``
     (``order_id, receipt_id, ts, amount, platform``) and flag unpaired rows.
@@ -168,44 +177,45 @@ def reconcile(left: DataFrame, right: DataFrame, tolerance_ms: int) -> DataFrame
     amount, platform, alert_ts`` with status ``matched``, ``missing_right``
     (a left row without partner) or ``missing_left`` (a right row without
     partner).
+
+    One partially aggregated ``groupBy(order_id)`` yields, per order, the
+    row counts of both sides and, for orders with at most one row per side,
+    the rows themselves, which settles those orders without a join.  Only
+    the orders with repeated rows are paired in order by a grouped pandas
+    function.
     """
-    counts_l = left.groupBy("order_id").agg(F.count(F.lit(1)).alias("_nl"))
-    counts_r = right.groupBy("order_id").agg(F.count(F.lit(1)).alias("_nr"))
-    repeated = counts_l.join(counts_r, "order_id", "full_outer") \
-        .where((F.coalesce("_nl", F.lit(0)) > 1) | (F.coalesce("_nr", F.lit(0)) > 1)) \
-        .select("order_id")
-
-    l_simple = left.join(repeated, "order_id", "left_anti")
-    r_simple = right.join(repeated, "order_id", "left_anti")
-    l = l_simple.select("order_id", F.col("event_id"), F.col("ts").alias("pay_ts"))
-    r = r_simple.select("order_id", "receipt_id", F.col("ts").alias("receipt_ts"), "amount", "platform")
-    both = l.join(r, "order_id", "full_outer")
-    close = F.abs(F.col("pay_ts") - F.col("receipt_ts")) <= F.lit(tolerance_ms)
-    outcome = F.when(F.col("event_id").isNotNull() & F.col("receipt_id").isNotNull() & close,
-                     F.array(F.lit("matched"))) \
-        .otherwise(F.filter(F.array(F.when(F.col("event_id").isNotNull(), F.lit("missing_right")),
-                                    F.when(F.col("receipt_id").isNotNull(), F.lit("missing_left"))),
-                            lambda s: s.isNotNull()))
-    exploded = both.withColumn("status", F.explode(outcome))
-    is_pay_row = F.col("status") != "missing_left"
-    is_rec_row = F.col("status") != "missing_right"
-    simple = exploded.select(
+    sides = sides_of(left, right)
+    row = F.struct(F.col("row_id").alias("id"), F.col("ts").alias("ts"), F.col("amount").alias("amount"),
+                   F.col("platform").alias("platform"))
+    per_order = sides.groupBy("order_id").agg(
+        F.count(F.when(F.col("side") == 0, F.lit(1))).alias("_nl"),
+        F.count(F.when(F.col("side") == 1, F.lit(1))).alias("_nr"),
+        F.max(F.when(F.col("side") == 0, row)).alias("_p"),
+        F.max(F.when(F.col("side") == 1, row)).alias("_r"))
+    single = (F.col("_nl") <= 1) & (F.col("_nr") <= 1)
+
+    simple = per_order.where(single)
+    has_p, has_r = F.col("_p").isNotNull(), F.col("_r").isNotNull()
+    close = F.abs(F.col("_p.ts") - F.col("_r.ts")) <= F.lit(tolerance_ms)
+    outcome = F.when(has_p & has_r & close, F.array(F.lit("matched"))) \
+        .otherwise(F.filter(F.array(F.when(has_p, F.lit("missing_right")), F.when(has_r, F.lit("missing_left"))),
+                            lambda x: x.isNotNull()))
+    exploded = simple.withColumn("status", F.explode(outcome))
+    pay_row = F.col("status") != "missing_left"
+    rec_row = F.col("status") != "missing_right"
+    settled = exploded.select(
         "order_id", "status",
-        F.when(is_pay_row, F.col("event_id")).alias("event_id"),
-        F.when(is_rec_row, F.col("receipt_id")).alias("receipt_id"),
-        F.when(is_pay_row, F.col("pay_ts")).alias("pay_ts"),
-        F.when(is_rec_row, F.col("receipt_ts")).alias("receipt_ts"),
-        F.when(is_rec_row, F.col("amount")).alias("amount"),
-        F.when(is_rec_row, F.col("platform")).alias("platform"),
-        F.when(F.col("status") == "missing_right", F.col("pay_ts") + F.lit(tolerance_ms))
-        .when(F.col("status") == "missing_left", F.col("receipt_ts") + F.lit(tolerance_ms))
+        F.when(pay_row, F.col("_p.id")).alias("event_id"),
+        F.when(rec_row, F.col("_r.id")).alias("receipt_id"),
+        F.when(pay_row, F.col("_p.ts")).alias("pay_ts"),
+        F.when(rec_row, F.col("_r.ts")).alias("receipt_ts"),
+        F.when(rec_row, F.col("_r.amount")).alias("amount"),
+        F.when(rec_row, F.col("_r.platform")).alias("platform"),
+        F.when(F.col("status") == "missing_right", F.col("_p.ts") + F.lit(tolerance_ms))
+        .when(F.col("status") == "missing_left", F.col("_r.ts") + F.lit(tolerance_ms))
         .cast("bigint").alias("alert_ts"))
 
-    sides = left.join(repeated, "order_id", "left_semi").select(
-        "order_id", F.lit(0).alias("side"), F.col("event_id").alias("row_id"), "ts",
-        F.lit(None).cast("double").alias("amount"), F.lit(None).cast("string").alias("platform")) \
-        .unionByName(right.join(repeated, "order_id", "left_semi").select(
-            "order_id", F.lit(1).alias("side"), F.col("receipt_id").alias("row_id"), "ts", "amount",
-            "platform"))
-    ordered = sides.groupBy("order_id").applyInPandas(_pair_in_order(tolerance_ms), RESULT_SCHEMA)
-    return simple.unionByName(ordered)
+    repeated = per_order.where(~single).select("order_id")
+    ordered = sides.join(repeated, "order_id", "left_semi") \
+        .groupBy("order_id").applyInPandas(_pair_in_order(tolerance_ms), RESULT_SCHEMA)
+    return settled.unionByName(ordered)

@@ -129,6 +129,21 @@ def test_hash_store_with_a_recording_client(spark, small_dir, scratch_dir):
     target = os.path.join(scratch_dir, "hash-store")
     os.makedirs(target, exist_ok=True)
 
+    class FileHashClient:
+        """Stand-in key-value client made up for the test: appends every hash write to a file."""
+
+        def __init__(self, folder):
+            import uuid
+            self.path = os.path.join(folder, f"{uuid.uuid4().hex}.tsv")
+
+        def hset(self, name, mapping):
+            with open(self.path, "a", encoding="utf-8") as fh:
+                for field, value in mapping.items():
+                    fh.write(f"{name}\t{field}\t{value}\n")
+
+        def close(self):
+            pass
+
     def factory():
         return FileHashClient(target)
 
@@ -142,22 +157,6 @@ def test_hash_store_with_a_recording_client(spark, small_dir, scratch_dir):
     assert seen == {r["field"]: r["value"] for r in stored.collect()}
 
 
-class FileHashClient:
-    """Stand-in key-value client for the test: appends every hash write to a file."""
-
-    def __init__(self, folder):
-        import uuid
-        self.path = os.path.join(folder, f"{uuid.uuid4().hex}.tsv")
-
-    def hset(self, name, mapping):
-        with open(self.path, "a", encoding="utf-8") as fh:
-            for field, value in mapping.items():
-                fh.write(f"{name}\t{field}\t{value}\n")
-
-    def close(self):
-        pass
-
-
 def test_union_progress_is_lowest_feed_watermark(spark, small_dir):
     out = L.union_progress(spark, small_dir).collect()
     for r in out:
