@@ -26,6 +26,18 @@ def write_rolling_text(df: DataFrame, text_col: str, path: str, max_file_bytes:
     return cap
 
 
+def start_rolling_text_stream(stream: DataFrame, text_col: str, path: str, checkpoint: str,
+                              records_per_file: int, trigger: dict | None = None):
+    """Start a stream that appends one record per line to text part files of at most
+    ``records_per_file`` rows (use ``records_per_file`` for a byte bound); returns the query."""
+    writer = (stream.select(text_col).writeStream.format("text")
+              .option("path", path)
+              .option("checkpointLocation", checkpoint)
+              .option("maxRecordsPerFile", str(records_per_file))
+              .outputMode("append"))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def write_quarantine(bad: DataFrame, path: str, mode: str = "append") -> None:
     """Keep rejected input with the reason it was rejected, as Parquet."""
     bad.write.mode(mode).parquet(path)

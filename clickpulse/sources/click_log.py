@@ -10,7 +10,7 @@ generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import ColumnOrName, col
@@ -60,3 +60,27 @@ def decode_utf8(value: ColumnOrName) -> Column:
     """Binary message value as text, or null when it is null or not valid UTF-8."""
     text = col(value).cast("string")
     return F.when(F.is_valid_utf8(text), text)
+
+
+#: The CSV reading of the click log: three text fields, as written.
+CLICK_CSV_SCHEMA = "uname string, url string, ts_text string, _extra string"
+
+
+def read_click_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless click CSV files as a typed table ``uname, url, ts``.
+
+    User and URL keep their surrounding spaces (the CSV reading), the time
+    is trimmed and cast; rows without exactly three fields or with a bad
+    time are dropped.  Strings are read first and cast afterwards, because
+    a reader that casts ``" 2000"`` itself yields null.
+    """
+    raw = (spark.read.schema(CLICK_CSV_SCHEMA)
+           .option("header", "false")
+           .option("ignoreLeadingWhiteSpace", "false")
+           .option("ignoreTrailingWhiteSpace", "false")
+           .option("mode", "PERMISSIVE")
+           .csv(path))
+    ts_text = F.trim(F.regexp_replace("ts_text", "\r$", ""))
+    ok = F.col("_extra").isNull() & F.col("ts_text").isNotNull() & ts_text.rlike(_INTEGER) \
+        & ts_text.try_cast("bigint").isNotNull()
+    return raw.where(ok).select("uname", "url", ts_text.try_cast("bigint").alias("ts"))
