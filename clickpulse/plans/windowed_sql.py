@@ -140,3 +140,12 @@ SELECT uname, min(ts) AS session_start, max(ts) AS last_ts, max(ts) - min(ts) AS
        coalesce(string_agg(url, ', ' ORDER BY ts, ingest_time, arrival_seq) FILTER (WHERE url IS NOT NULL), '') AS path
 FROM numbered GROUP BY uname, sid
 """
+
+CLICKS_PER_USER_ARRIVAL_DAY_SQL = """
+WITH b AS (
+  SELECT uname, ((epoch_us(ingest_time) + 28800000000) // 86400000000) * 86400000000 - 28800000000 AS start_us
+  FROM page_hits WHERE uname IS NOT NULL)
+SELECT uname, make_timestamp(start_us) AS window_start, make_timestamp(start_us + 86400000000) AS window_end,
+       count(*) AS cnt
+FROM b GROUP BY uname, start_us
+"""

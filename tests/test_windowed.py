@@ -27,6 +27,7 @@ CASES = [
     (W.tumble_all_latest, S.LATEST_CLICK_PER_WINDOW_SQL),
     (W.session_count, S.SESSIONS_PER_USER_SQL),
     (W.session_stats, S.SESSION_STATS_SQL),
+    (W.ingest_day_count, S.CLICKS_PER_USER_ARRIVAL_DAY_SQL),
 ]
 
 
@@ -35,3 +36,37 @@ def test_matches_sql(spark, data_dir, job, sql):
     df = job(spark, data_dir)
     expected = rows_of_duck(duck_for(data_dir), sql, df.columns)
     assert_same_rows(rows_of_spark(df), expected, job.__name__)
+
+
+def _sessions_by_union(rows):
+    """Plain model: per user, merge [start, start + gap) spans that overlap or touch."""
+    from collections import defaultdict
+    spans = defaultdict(list)
+    for uname, start_us, gap_ms in rows:
+        if uname is None or gap_ms is None or gap_ms == 0:
+            continue
+        spans[uname].append((start_us, start_us + gap_ms * 1000))
+    out = []
+    for uname, items in spans.items():
+        items.sort()
+        cur_s, cur_e, n = None, None, 0
+        for s_, e_ in items:
+            if cur_s is not None and s_ <= cur_e:
+                cur_e, n = max(cur_e, e_), n + 1
+            else:
+                if cur_s is not None:
+                    out.append((uname, cur_s, cur_e, n))
+                cur_s, cur_e, n = s_, e_, 1
+        out.append((uname, cur_s, cur_e, n))
+    return out
+
+
+def test_dynamic_sessions_match_interval_union(spark, data_dir):
+    from pyspark.sql import functions as F
+    from clickpulse.sources.tables import read_table
+    hits = read_table(spark, data_dir, "page_hits").where("uname IS NOT NULL AND ts IS NOT NULL")
+    rows = [(r[0], r[1], r[2]) for r in hits.select(
+        "uname", F.unix_micros("ingest_time"), F.pmod("ts", F.lit(100000))).collect()]
+    got = W.dynamic_session_count(spark, data_dir).select(
+        "uname", F.unix_micros("session_start"), F.unix_micros("session_end"), "cnt")
+    assert_same_rows(rows_of_spark(got), _sessions_by_union(rows), "dynamic_session_count")
