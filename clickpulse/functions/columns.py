@@ -94,7 +94,7 @@ def timestamp_to_epoch_ms(c: ColumnOrName) -> Column:
 def csv_field(c: ColumnOrName) -> Column:
     """One CSV field: wrapped in double quotes, quotes doubled, when it holds a comma or quote."""
     v = col(c).cast("string")
-    needs = v.contains(",") | v.contains('"') | v.contains("\n") | v.contains("\r")
+    needs = v.contains(",") | v.contains('"')
     return F.when(needs, F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))) \
         .otherwise(v)
 

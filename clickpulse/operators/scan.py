@@ -53,7 +53,8 @@ def quantile_splits(df: DataFrame, lead: Column, chunks: int | None = None,
     n = chunks or default_chunks(df)
     if n <= 1:
         return []
-    accuracy = max(100, int(1 / relative_error))
+    # Enough accuracy that each boundary is placed well within its chunk.
+    accuracy = max(int(1 / relative_error), 10 * n)
     qs = df.select(F.percentile_approx(_numeric_lead(df, lead), [i / n for i in range(1, n)], accuracy)) \
         .first()[0]
     return sorted({float(q) for q in (qs or []) if q is not None})
