@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.columns import epoch_ms_to_timestamp, int_mean, timestamp_to_epoch_ms
-from clickpulse.operators import approx, ranking, windows
+from clickpulse.functions.columns import int_mean
+from clickpulse.operators import approx, ranking, sessions, windows
 from clickpulse.sources.tables import read_table
 
 TEN_SECONDS = 10_000
@@ -204,27 +204,31 @@ def tumble_all_latest(spark: SparkSession, data_dir: str, size_ms: int = TEN_SEC
                       "_pick.arrival_seq")
 
 
+def _event_sessions(spark: SparkSession, data_dir: str, gap_ms: int) -> DataFrame:
+    hits = _hits(spark, data_dir).where("uname IS NOT NULL AND ts IS NOT NULL") \
+        .select("uname", "url", "ts", "ingest_time", "arrival_seq")
+    order = [F.col("ts"), F.col("ingest_time"), F.col("arrival_seq")]
+    return sessions.gap_sessions(hits, "uname", order, "ts", gap_ms)
+
+
 def session_count(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES) -> DataFrame:
     """Per user, clicks per event-time session closed by ``gap`` of inactivity.
 
     Clicks exactly ``gap`` apart stay in one session; the session ends at the
     last click plus the gap.
     """
-    hits = _hits(spark, data_dir).where("uname IS NOT NULL AND ts IS NOT NULL")
-    out = windows.session_agg(hits, ["uname"], epoch_ms_to_timestamp("ts"), f"{gap_ms} milliseconds",
-                              [F.count(F.lit(1)).alias("cnt"), F.min("ts").alias("session_start")])
-    return out.select("uname", "session_start",
-                      timestamp_to_epoch_ms("session.end").alias("session_end"), "cnt")
+    rows = _event_sessions(spark, data_dir, gap_ms)
+    out = rows.groupBy("uname", "session_start").agg(F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("_last"))
+    return out.select("uname", "session_start", (F.col("_last") + F.lit(gap_ms)).alias("session_end"), "cnt")
 
 
 def session_stats(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES) -> DataFrame:
     """Per user session: clicks, distinct URLs, duration and the path in event-time order."""
-    hits = _hits(spark, data_dir).where("uname IS NOT NULL AND ts IS NOT NULL")
+    rows = _event_sessions(spark, data_dir, gap_ms)
     visit = F.when(F.col("url").isNotNull(),
                    F.struct(F.col("ts"), F.col("ingest_time"), F.col("arrival_seq"), F.col("url")))
-    out = windows.session_agg(hits, ["uname"], epoch_ms_to_timestamp("ts"), f"{gap_ms} milliseconds", [
-        F.count(F.lit(1)).alias("cnt"), F.min("ts").alias("session_start"), F.max("ts").alias("last_ts"),
-        F.collect_list(visit).alias("_visits")])
+    out = rows.groupBy("uname", "session_start").agg(
+        F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("last_ts"), F.collect_list(visit).alias("_visits"))
     urls = F.transform(F.array_sort("_visits"), lambda v: v["url"])
     return out.select("uname", "session_start", "last_ts",
                       (F.col("last_ts") - F.col("session_start")).alias("duration_ms"), "cnt",
@@ -243,12 +247,16 @@ def ingest_day_count(spark: SparkSession, data_dir: str, size: str = "1 day",
 def dynamic_session_count(spark: SparkSession, data_dir: str, gap_modulus_ms: int = 100_000) -> DataFrame:
     """Per user, arrival-time sessions where each click sets its own idle gap of ``ts mod 100000`` ms.
 
-    A click with a zero gap covers nothing and is left out.
+    A click covers ``[ingest_time, ingest_time + gap)``; overlapping or
+    touching spans form one session.  A click with a zero gap covers nothing
+    and is left out.
     """
-    gap_ms = F.pmod(F.col("ts"), F.lit(gap_modulus_ms))
     hits = _hits(spark, data_dir).where("uname IS NOT NULL AND ts IS NOT NULL") \
-        .withColumn("_gap", gap_ms).where("_gap > 0")
-    gap = F.make_interval(secs=(F.col("_gap").cast("decimal(18,6)") / F.lit(1000)).cast("decimal(18,6)"))
-    out = windows.session_agg(hits, ["uname"], F.col("ingest_time"), gap, [F.count(F.lit(1)).alias("cnt")])
-    return out.select("uname", F.col("session.start").alias("session_start"),
-                      F.col("session.end").alias("session_end"), "cnt")
+        .withColumn("_gap_us", F.pmod(F.col("ts"), F.lit(gap_modulus_ms)) * 1000).where("_gap_us > 0")
+    start = F.unix_micros("ingest_time")
+    rows = sessions.span_sessions(hits, "uname", [F.col("ingest_time"), F.col("arrival_seq")],
+                                  start, start + F.col("_gap_us"), "_session_us")
+    out = rows.groupBy("uname", "_session_us").agg(F.count(F.lit(1)).alias("cnt"),
+                                                  F.max(start + F.col("_gap_us")).alias("_end_us"))
+    return out.select("uname", F.timestamp_micros("_session_us").alias("session_start"),
+                      F.timestamp_micros("_end_us").alias("session_end"), "cnt")
