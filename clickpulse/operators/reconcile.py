@@ -15,12 +15,14 @@ pairing, as a grouped pandas function over that key's rows.
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 RESULT_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -33,19 +35,9 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("alert_ts", T.LongType()),
 ])
 
-
-
-SIDES_SCHEMA = T.StructType([
-    T.StructField("order_id", T.StringType()),
-    T.StructField("side", T.IntegerType()),
-    T.StructField("row_id", T.LongType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("platform", T.StringType()),
-])
-
-#: Incremental pairing: emitted results (``kind = 'result'``) and carried rows
-#: (``kind = 'waiting'`` already processed, ``'pending'`` not yet processed).
+#: Pairing output: results final now (``kind = 'result'``), results the end of
+#: input would add (``'flush'``) and carried rows (``'waiting'`` already
+#: processed, ``'pending'`` not yet processed).
 ADVANCE_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     *RESULT_SCHEMA.fields,
@@ -54,110 +46,139 @@ ADVANCE_SCHEMA = T.StructType([
     T.StructField("ts", T.LongType()),
 ])
 
+_SIDE_COLUMNS = ["order_id", "side", "row_id", "ts", "amount", "platform", "kind"]
+
+
+class _Row(tuple):
+    """One side row: order_id, side, row_id, ts, amount, platform, kind."""
+    __slots__ = ()
+    order_id = property(lambda r: r[0])
+    side = property(lambda r: r[1])
+    row_id = property(lambda r: r[2])
+    ts = property(lambda r: r[3])
+    amount = property(lambda r: r[4])
+    platform = property(lambda r: r[5])
+    kind = property(lambda r: r[6])
+
+
+def _pair_key(rows: list, tolerance_ms: int, watermark: int | None, full: bool) -> list:
+    """Continue the ordered pairing of one key's rows (already sorted by ts, side, row_id).
 
-def _result_row(order_id, status, pay, rec, tolerance_ms):
+    ``waiting`` rows were processed earlier; ``pending`` rows are processed
+    when at or behind ``watermark`` (all of them when ``full``).  Returns
+    ``(kind, status, pay, receipt)`` results, with kind ``result`` (final),
+    ``flush`` (released only by the end of input), and carried rows as
+    ``(kind, None, row, None)`` with kind ``waiting`` or ``pending``.
+    """
+    waiting = {0: deque(), 1: deque()}
+    ready, later = [], []
+    for row in rows:
+        if row.kind == "waiting":
+            waiting[row.side].append(row)
+        elif full or (watermark is not None and row.ts <= watermark):
+            ready.append(row)
+        else:
+            later.append(row)
+    out = []
+
+    def missing(kind, row):
+        out.append((kind, "missing_right", row, None) if row.side == 0 else (kind, "missing_left", None, row))
+
+    def step(kind, row):
+        other = waiting[1 - row.side]
+        while other and other[0].ts < row.ts - tolerance_ms:
+            missing(kind, other.popleft())
+        if other:
+            partner = other.popleft()
+            out.append((kind, "matched", row, partner) if row.side == 0 else (kind, "matched", partner, row))
+        else:
+            waiting[row.side].append(row)
+
+    for row in ready:
+        step("result", row)
+    if full:
+        for side in (0, 1):
+            for row in waiting[side]:
+                missing("result", row)
+        return out
+    for side in (0, 1):
+        keep = deque()
+        for row in waiting[side]:
+            if watermark is not None and row.ts + tolerance_ms <= watermark:
+                missing("result", row)
+            else:
+                keep.append(row)
+                out.append(("waiting", None, row, None))
+        waiting[side] = keep
+    for row in later:
+        out.append(("pending", None, row, None))
+    # What the end of input would add: the later rows processed, then everything left.
+    for row in later:
+        step("flush", row)
+    for side in (0, 1):
+        for row in waiting[side]:
+            missing("flush", row)
+    return out
+
+
+def _as_record(order_id: str, item: tuple, tolerance_ms: int) -> tuple:
+    kind, status, pay, rec = item
+    if status is None:
+        row = pay
+        return (kind, order_id, None, None, None, None, None, row.amount, row.platform, None,
+                row.side, row.row_id, row.ts)
     alert = None
     if status == "missing_right":
         alert = pay.ts + tolerance_ms
     elif status == "missing_left":
         alert = rec.ts + tolerance_ms
-    return ("result", order_id, status,
+    return (kind, order_id, status,
             None if pay is None else pay.row_id, None if rec is None else rec.row_id,
             None if pay is None else pay.ts, None if rec is None else rec.ts,
             None if rec is None else rec.amount, None if rec is None else rec.platform, alert,
             None, None, None)
 
 
-def _carried_row(kind, order_id, row):
-    return (kind, order_id, None, None, None, None, None, row.amount, row.platform, None,
-            row.side, row.row_id, row.ts)
-
-
-def advance_pairing(tolerance_ms: int, watermark: int | None, flush: bool):
-    """Grouped function that continues the ordered pairing of one key up to ``watermark``.
-
-    Input rows carry ``kind``: ``waiting`` rows were processed earlier and
-    still wait for a partner; ``pending`` rows are processed now if their
-    time is at or behind the watermark (all of them when ``flush``).  A
-    waiting row at least ``tolerance`` behind the watermark can no longer
-    pair and is reported missing.  Returns results and the rows to carry on.
-    """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        order_id = pdf["order_id"].iloc[0]
-        pdf = pdf.sort_values(["ts", "side", "row_id"], kind="mergesort")
-        waiting = {0: deque(), 1: deque()}
-        for row in pdf[pdf["kind"] == "waiting"].itertuples(index=False):
-            waiting[row.side].append(row)
-        pending = pdf[pdf["kind"] == "pending"]
-        if flush:
-            ready = pending
-        elif watermark is None:
-            ready = pending.iloc[0:0]
-        else:
-            ready = pending[pending["ts"] <= watermark]
-        later = pending.drop(ready.index)
-        out = []
-
-        def missing(row):
-            pay, rec = (row, None) if row.side == 0 else (None, row)
-            out.append(_result_row(order_id, "missing_right" if row.side == 0 else "missing_left", pay, rec,
-                                   tolerance_ms))
-
-        for row in ready.itertuples(index=False):
-            other = waiting[1 - row.side]
-            while other and other[0].ts < row.ts - tolerance_ms:
-                missing(other.popleft())
-            if other:
-                partner = other.popleft()
-                pay, rec = (row, partner) if row.side == 0 else (partner, row)
-                out.append(_result_row(order_id, "matched", pay, rec, tolerance_ms))
-            else:
-                waiting[row.side].append(row)
-        for side in (0, 1):
-            for row in waiting[side]:
-                if flush or (watermark is not None and row.ts + tolerance_ms <= watermark):
-                    missing(row)
-                else:
-                    out.append(_carried_row("waiting", order_id, row))
-        for row in later.itertuples(index=False):
-            out.append(_carried_row("pending", order_id, row))
-        return pd.DataFrame(out, columns=[f.name for f in ADVANCE_SCHEMA.fields])
+def _pairing_partitions(tolerance_ms: int, watermark: int | None, full: bool):
+    """mapInPandas body: walk a partition sorted by (order_id, ts, side, row_id), one key at a time."""
+    names = [f.name for f in ADVANCE_SCHEMA.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, []
+        for batch in batches:
+            out = []
+            if "kind" not in batch.columns:
+                batch = batch.assign(kind="pending")
+            columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in _SIDE_COLUMNS]
+            for values in zip(*columns):
+                row = _Row(values)
+                if acc and row.order_id != current:
+                    out.extend(_as_record(current, item, tolerance_ms)
+                               for item in _pair_key(acc, tolerance_ms, watermark, full))
+                    acc = []
+                current = row.order_id
+                acc.append(row)
+            if out:
+                yield pd.DataFrame(out, columns=names)
+        if acc:
+            yield pd.DataFrame([_as_record(current, item, tolerance_ms)
+                                for item in _pair_key(acc, tolerance_ms, watermark, full)], columns=names)
     return run
 
 
-def _pair_in_order(tolerance_ms: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "side", "row_id"], kind="mergesort")
-        waiting = {0: deque(), 1: deque()}
-        out = []
-        order_id = pdf["order_id"].iloc[0]
+def pair_in_order(sides: DataFrame, tolerance_ms: int, watermark: int | None = None,
+                  full: bool = True) -> DataFrame:
+    """Ordered pairing per order over ``sides`` (see ``sides_of``; an optional ``kind`` column marks
+    rows carried from an earlier batch as ``waiting``), as ``ADVANCE_SCHEMA`` rows.
 
-        def unpaired(row):
-            if row.side == 0:
-                out.append((order_id, "missing_right", row.row_id, None, row.ts, None, None, None,
-                            row.ts + tolerance_ms))
-            else:
-                out.append((order_id, "missing_left", None, row.row_id, None, row.ts, row.amount,
-                            row.platform, row.ts + tolerance_ms))
-
-        for row in pdf.itertuples(index=False):
-            other = waiting[1 - row.side]
-            # Rows of the other side older than ts - tolerance can never pair again:
-            # every later row has a time at least as large.
-            while other and other[0].ts < row.ts - tolerance_ms:
-                unpaired(other.popleft())
-            if other:
-                partner = other.popleft()
-                pay, rec = (row, partner) if row.side == 0 else (partner, row)
-                out.append((order_id, "matched", pay.row_id, rec.row_id, pay.ts, rec.ts, rec.amount,
-                            rec.platform, None))
-            else:
-                waiting[row.side].append(row)
-        for side in (0, 1):
-            for row in waiting[side]:
-                unpaired(row)
-        return pd.DataFrame(out, columns=[f.name for f in RESULT_SCHEMA.fields])
-    return run
+    Rows are hash-partitioned by order and sorted within each partition, and
+    every task walks its orders in one Python pass: no per-order pandas frames.
+    The exchange is keyed on ``xxhash64(order_id)``, which no input can
+    already claim, so the optimizer never drops it in favour of an upstream
+    partitioning that adaptive execution may have coalesced differently.
+    """
+    prepared = sides.repartition(F.xxhash64("order_id")).sortWithinPartitions("order_id", "ts", "side", "row_id")
+    return prepared.mapInPandas(_pairing_partitions(tolerance_ms, watermark, full), ADVANCE_SCHEMA)
 
 
 def sides_of(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -216,6 +237,5 @@ def reconcile(left: DataFrame, right: DataFrame, tolerance_ms: int) -> DataFrame
         .cast("bigint").alias("alert_ts"))
 
     repeated = per_order.where(~single).select("order_id")
-    ordered = sides.join(repeated, "order_id", "left_semi") \
-        .groupBy("order_id").applyInPandas(_pair_in_order(tolerance_ms), RESULT_SCHEMA)
-    return settled.unionByName(ordered)
+    ordered = pair_in_order(sides.join(repeated, "order_id", "left_semi"), tolerance_ms)
+    return settled.unionByName(ordered.select(*[f.name for f in RESULT_SCHEMA.fields]))

@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A union of identically partitioned inputs would otherwise report their
+    # partitioning even when adaptive execution coalesced them differently.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

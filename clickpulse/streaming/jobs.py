@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import window_start
 from clickpulse.operators import ranking, sequences, words
-from clickpulse.operators.reconcile import ADVANCE_SCHEMA, advance_pairing
+from clickpulse.operators.reconcile import pair_in_order
 from clickpulse.operators.lateness import classify_lateness
 from clickpulse.sinks.topics import latest_per_key
 from clickpulse.sources.tables import read_stream_table, table_path
@@ -212,39 +212,32 @@ def stream_reconcile(spark: SparkSession, data_dir: str, tolerance_ms: int = 10_
         F.lit(None).cast("double").alias("amount"), F.lit(None).cast("string").alias("platform")) \
         .unionByName(receipts.select("order_id", F.lit(1).alias("side"), F.col("receipt_id").alias("row_id"),
                                      "ts", "amount", "platform"))
-    carried_cols = "kind string, order_id string, side int, row_id bigint, ts bigint, amount double, " \
-                   "platform string"
     result_cols = ["order_id", "status", "event_id", "receipt_id", "pay_ts", "receipt_ts", "alert_ts"]
 
+    step_cols = "kind string, order_id string, status string, event_id bigint, receipt_id bigint, " \
+                "pay_ts bigint, receipt_ts bigint, amount double, platform string, alert_ts bigint, side int, " \
+                "row_id bigint, ts bigint"
+
     def per_batch(batch: DataFrame, batch_id: int):
         session = batch.sparkSession
-        carried = read_output(session, f"{base}/out", "carried", carried_cols) \
-            .where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        carried = read_output(session, f"{base}/out", "steps", step_cols) \
+            .where((F.col("batch_id") == batch_id - 1) & F.col("kind").isin("waiting", "pending")) \
+            .select("kind", "order_id", "side", "row_id", "ts", "amount", "platform")
         marks = read_output(session, f"{base}/out", "marks", "hwm bigint").where(F.col("batch_id") < batch_id)
         prior = marks.agg(F.max("hwm")).first()[0]
         newest = batch.agg(F.max("ts")).first()[0]
-        hwm = max(v for v in (prior, newest, -(1 << 62)) if v is not None)
-        watermark = hwm - delay_ms if (prior is not None or newest is not None) else None
+        seen = [v for v in (prior, newest) if v is not None]
+        hwm = max(seen) if seen else None
+        watermark = None if hwm is None else hwm - delay_ms
         rows = batch.select(F.lit("pending").alias("kind"), "order_id", "side", "row_id", "ts", "amount",
                             "platform").unionByName(carried)
-        advanced = rows.groupBy("order_id").applyInPandas(
-            advance_pairing(tolerance_ms, watermark, flush=False), ADVANCE_SCHEMA)
-        flushed = rows.groupBy("order_id").applyInPandas(
-            advance_pairing(tolerance_ms, watermark, flush=True), ADVANCE_SCHEMA)
-        return {
-            "results": advanced.where(F.col("kind") == "result").select(*result_cols),
-            "carried": advanced.where(F.col("kind") != "result").select(
-                "kind", "order_id", "side", "row_id", "ts", "amount", "platform"),
-            "flush": flushed.where(F.col("kind") == "result").select(*result_cols),
-            "marks": session.createDataFrame([(hwm,)], "hwm bigint"),
-        }
+        steps = pair_in_order(rows, tolerance_ms, watermark, full=False)
+        return {"steps": steps, "marks": session.createDataFrame([(hwm,)], "hwm bigint")}
 
     run_available(sides, f"{base}/out", f"{base}/checkpoint", per_batch)
-    schema = "order_id string, status string, event_id bigint, receipt_id bigint, pay_ts bigint, " \
-             "receipt_ts bigint, alert_ts bigint"
     last_id = read_output(spark, f"{base}/out", "marks", "hwm bigint").agg(F.max("batch_id")).first()[0]
     last_id = -1 if last_id is None else last_id
-    # The last batch's flush replaces its own watermark-bounded results.
-    done = read_output(spark, f"{base}/out", "results", schema).where(F.col("batch_id") < last_id)
-    tail = read_output(spark, f"{base}/out", "flush", schema).where(F.col("batch_id") == last_id)
-    return done.drop("batch_id").unionByName(tail.drop("batch_id"))
+    steps = read_output(spark, f"{base}/out", "steps", step_cols)
+    # Results that became final in any batch, plus what the end of input releases after the last one.
+    final = steps.where((F.col("kind") == "result") | ((F.col("kind") == "flush") & (F.col("batch_id") == last_id)))
+    return final.select(*result_cols)
