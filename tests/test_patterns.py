@@ -96,3 +96,15 @@ def test_reconcile_on_tables(spark, data_dir):
     pays = con.execute("SELECT order_id, event_id, ts FROM order_events WHERE status = 'pay'").fetchall()
     receipts = con.execute("SELECT order_id, receipt_id, ts, amount, platform FROM pay_receipts").fetchall()
     assert_same_rows(rows_of_spark(out), model_reconcile(pays, receipts, 10_000), "reconcile")
+
+
+@pytest.mark.parametrize("max_hot_keys", [None, 3, 1000])
+def test_history_join_salting_keeps_every_pair(spark, small_dir, max_hot_keys):
+    from clickpulse.operators.joins import history_join
+    from clickpulse.sources.tables import read_table
+    hits = read_table(spark, small_dir, "page_hits").where("uname IS NOT NULL").select("uname", "arrival_seq")
+    scores = read_table(spark, small_dir, "user_scores").where("uname IS NOT NULL").select("uname", "score_id")
+    plain = rows_of_spark(hits.join(scores, "uname"))
+    salted = rows_of_spark(history_join(hits, scores, "uname", max_hot_keys=max_hot_keys, salt_buckets=7)
+                           .select("uname", "arrival_seq", "score_id"))
+    assert_same_rows(salted, plain, "history_join")
