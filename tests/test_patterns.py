@@ -71,6 +71,7 @@ def _unpaired(order, row, tol):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_reconcile_matches_model(spark, seed):
+    # Orders, payments and receipts made up for the test, dense enough to repeat keys and times.
     rnd = random.Random(seed)
     pays, receipts = [], []
     for i in range(300):
