@@ -51,7 +51,11 @@ def login_fail_timeouts(spark: SparkSession, data_dir: str, within_ms: int = TEN
 
 def order_pay_timeouts(spark: SparkSession, data_dir: str, within_ms: int = FIFTEEN_MINUTES) -> DataFrame:
     """For each order creation, the first later payment within ``within``, or a timeout alert."""
-    events = read_table(spark, data_dir, "order_events")
+    return order_timeouts_of(read_table(spark, data_dir, "order_events"), within_ms)
+
+
+def order_timeouts_of(events: DataFrame, within_ms: int = FIFTEEN_MINUTES) -> DataFrame:
+    """``order_pay_timeouts`` over any frame of order events."""
     out = sequences.followed_by(events, "order_id", "ts", "event_id",
                                 F.col("status") == "create", F.col("status") == "pay", within_ms,
                                 carry=["user_id"])

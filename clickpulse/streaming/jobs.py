@@ -241,3 +241,54 @@ def stream_reconcile(spark: SparkSession, data_dir: str, tolerance_ms: int = 10_
     # Results that became final in any batch, plus what the end of input releases after the last one.
     final = steps.where((F.col("kind") == "result") | ((F.col("kind") == "flush") & (F.col("batch_id") == last_id)))
     return final.select(*result_cols)
+
+
+def stream_order_pay_timeouts(spark: SparkSession, data_dir: str, within_ms: int = 900_000,
+                              delay_ms: int = 60_000, source: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """For each order creation, the first later payment within ``within`` or a timeout alert,
+    on order events read as a stream; equal to ``order_pay_timeouts`` on the same rows.
+
+    A creation is decided once the watermark (largest event time minus
+    ``delay``) has passed its deadline: every row that could be its payment
+    has arrived by then.  Rows that can still decide an open creation are
+    carried to the next batch under its batch id; the end of input decides
+    the rest.
+    """
+    from clickpulse.plans.patterns import order_timeouts_of
+
+    base = stream_folder(spark, "order-timeouts")
+    events = read_stream_table(spark, source, "order_events", max_files) if source \
+        else _source(spark, data_dir, "order_events", max_files)
+    cols = "event_id bigint, order_id string, user_id string, status string, ts bigint"
+    out_schema = ("order_id string, user_id string, event_id bigint, create_ts bigint, status string, "
+                  "pay_event_id bigint, pay_ts bigint, timeout_ts bigint")
+
+    def per_batch(batch: DataFrame, batch_id: int):
+        session = batch.sparkSession
+        kept = read_output(session, f"{base}/out", "kept", cols).where(F.col("batch_id") == batch_id - 1) \
+            .drop("batch_id")
+        marks = read_output(session, f"{base}/out", "marks", "hwm bigint").where(F.col("batch_id") < batch_id)
+        prior = marks.agg(F.max("hwm")).first()[0]
+        newest = batch.agg(F.max("ts")).first()[0]
+        seen = [v for v in (prior, newest) if v is not None]
+        hwm = max(seen) if seen else None
+        wm = -(1 << 62) if hwm is None else hwm - delay_ms
+        rows = batch.select(*[c.split()[0] for c in cols.split(", ")]).unionByName(kept)
+        decided = order_timeouts_of(rows, within_ms)
+        is_create = F.col("status") == "create"
+        # Keep creations still open and every row an open creation could still pay with.
+        open_from = wm - within_ms
+        return {"final": decided.where(F.col("create_ts") + F.lit(within_ms) <= F.lit(wm)),
+                "open": decided.where(F.col("create_ts") + F.lit(within_ms) > F.lit(wm)),
+                "kept": rows.where((is_create & (F.col("ts") + F.lit(within_ms) > F.lit(wm)))
+                                   | (~is_create & (F.col("ts") > F.lit(open_from)))
+                                   | F.col("status").isNull() & (F.col("ts") > F.lit(open_from))),
+                "marks": session.createDataFrame([(hwm,)], "hwm bigint")}
+
+    run_available(events, f"{base}/out", f"{base}/checkpoint", per_batch)
+    last_id = read_output(spark, f"{base}/out", "marks", "hwm bigint").agg(F.max("batch_id")).first()[0]
+    done = read_output(spark, f"{base}/out", "final", out_schema)
+    pending = read_output(spark, f"{base}/out", "open", out_schema) \
+        .where(F.col("batch_id") == (-1 if last_id is None else last_id))
+    return done.drop("batch_id").unionByName(pending.drop("batch_id"))

@@ -117,3 +117,13 @@ def test_reconcile_stream(spark, scratch_dir):
                                   delay_ms=60_000)
     batch = P.reconcile(spark, data_dir).drop("amount", "platform")
     _same(streamed, batch, "stream_reconcile")
+
+
+def test_order_timeouts_stream(spark, scratch_dir):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    low, high = read_table(spark, data_dir, "order_events").agg(F.min("ts"), F.max("ts")).first()
+    bounds = [low + (high - low) * i // 4 for i in (1, 2, 3)]
+    feed = split_table(spark, data_dir, "order_events", ["ts", "event_id"], os.path.join(scratch_dir, "feed-orders"),
+                       bounds=bounds)
+    streamed = S.stream_order_pay_timeouts(spark, data_dir, source=feed, max_files=1)
+    _same(streamed, P.order_pay_timeouts(spark, data_dir), "stream_order_pay_timeouts")
