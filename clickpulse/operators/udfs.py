@@ -58,37 +58,3 @@ def partition_map(df: DataFrame, fn: Callable[[pd.DataFrame, int, object], pd.Da
 
     return df.mapInPandas(run, schema)
 
-
-def map_sorted_groups(df: DataFrame, key: str, order: Sequence[str],
-                      fn: Callable[[pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
-    """Apply ``fn`` to the rows of each ``key``, sorted by ``order``, one pandas call per batch.
-
-    Rows are hash-partitioned by ``key`` and sorted within each partition, so
-    a task walks its keys in turn; a key that spans two Arrow batches is
-    carried into the next one.  This avoids the per-group set-up of
-    ``applyInPandas`` when there are many small keys.  All rows of one key
-    still meet in one task.
-    """
-    # Keyed on a hash expression no input claims, so this exchange is never elided.
-    prepared = df.repartition(F.xxhash64(key)).sortWithinPartitions(key, *order)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for batch in batches:
-            if carry is not None and len(carry):
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if batch.empty:
-                continue
-            last = batch[key].iloc[-1]
-            tail = batch[key] == last
-            carry, done = batch[tail], batch[~tail]
-            outs = [fn(g) for _, g in done.groupby(key, sort=False)]
-            outs = [o for o in outs if len(o)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-        if carry is not None and len(carry):
-            out = fn(carry)
-            if len(out):
-                yield out
-
-    return prepared.mapInPandas(run, schema)
