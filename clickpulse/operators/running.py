@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import exact_sum, truncated_div
@@ -60,15 +60,40 @@ def leader_after_each(df: DataFrame, key: str, order: Sequence[Column], ids: Seq
 
     Counts only grow, so the leader after row ``r`` is the key of the row
     with the largest ``(running count, position)`` among rows up to ``r``:
-    a per-key scan followed by a global prefix maximum.
+    a per-key running count, then a prefix maximum over all rows.  The
+    prefix maximum runs per chunk of the order; what earlier chunks
+    contribute comes from a small per-(key, chunk) aggregate of the input
+    (a key's count through the chunk and its last position there), so the
+    per-key counts are not computed twice.
     """
     splits = quantile_splits(df, order[0])
+    position = F.struct(*order)
     counted = ordered_scan(df, [key], order, row_number="_cnt", splits=splits)
+
+    per_key = with_chunks(df, order[0], splits=splits).groupBy(key, CHUNK).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(position).alias("_last"))
+    through = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    best_of_key = per_key.select(CHUNK, F.struct(F.sum("_n").over(through).alias("_cnt"),
+                                                 *[F.col(f"_last.{f}") for f in _field_names(df, order)],
+                                                 F.col(key).alias("_key")).alias("_b"))
+    earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per chunk: bounded, so it is broadcast.
+    carry = best_of_key.groupBy(CHUNK).agg(F.max("_b").alias("_chunk_best")) \
+        .select(CHUNK, F.max("_chunk_best").over(earlier).alias("_carry_best"))
+
     best = F.struct(F.col("_cnt"), *order, F.col(key).alias("_key"))
-    led = ordered_scan(counted, [], order, maxes={"_best": (best, True)}, splits=splits)
+    local = with_chunks(counted, order[0], splits=splits)
+    upto = Window.partitionBy(CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    led = local.withColumn("_local_best", F.max(best).over(upto)).join(F.broadcast(carry), CHUNK) \
+        .withColumn("_best", F.greatest("_local_best", "_carry_best"))
     return led.select(*ids, F.col("_best._key").alias("leader"), F.col("_best._cnt").alias("leader_cnt"))
 
 
+def _field_names(df: DataFrame, order: Sequence[Column]) -> list[str]:
+    """Names of the fields of ``struct(*order)`` as Spark assigns them."""
+    return [f.name for f in df.select(F.struct(*order).alias("_p")).schema["_p"].dataType.fields]
+
+
 def ttl_running_count(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
                       ttl_us: int, name: str = "cnt") -> DataFrame:
     """Running count per key that restarts at 1 when the gap to the key's previous row reaches ``ttl``."""
