@@ -73,8 +73,9 @@ def with_chunks(df: DataFrame, lead: Column, chunks: int | None = None,
         splits = quantile_splits(df, lead, chunks)
     if not splits:
         return df.withColumn(CHUNK, F.lit(0))
+    # NaN goes to an extra last chunk, where Spark also sorts it.
     bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")],
-                            inputCol="_chunk_lead", outputCol="_chunk_idx")
+                            inputCol="_chunk_lead", outputCol="_chunk_idx", handleInvalid="keep")
     staged = df.withColumn("_chunk_lead", F.coalesce(_numeric_lead(df, lead), F.lit(float("-inf"))))
     return bucketizer.transform(staged).withColumn(CHUNK, F.col("_chunk_idx").cast("int")) \
         .drop("_chunk_lead", "_chunk_idx")
