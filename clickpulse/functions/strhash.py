@@ -14,12 +14,14 @@ from clickpulse.functions.columns import ColumnOrName, col
 
 _MOD = 1 << 32
 
-#: SQL body of the hash over a string parameter ``s``.
+#: SQL body of the hash over a string parameter ``s``: the UTF-16 code units are
+#: the four-digit groups of ``hex(encode(s, 'UTF-16BE'))``, split once.
 HASH32_SQL = (
     "CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 0 ELSE CAST("
     "aggregate("
-    "  transform(sequence(0, length(hex(encode(s, 'UTF-16BE'))) DIV 4 - 1),"
-    "            i -> CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT)),"
+    "  transform(filter(split(regexp_replace(hex(encode(s, 'UTF-16BE')), '(.{4})', '$1,'), ','),"
+    "                   x -> x != ''),"
+    "            x -> CAST(conv(x, 16, 10) AS BIGINT)),"
     "  CAST(0 AS BIGINT),"
     f"  (h, u) -> pmod(h * 31 + u, {_MOD}),"
     f"  h -> IF(h >= {1 << 31}, h - {_MOD}, h)"
@@ -28,11 +30,12 @@ HASH32_SQL = (
 
 
 def hash32(c: ColumnOrName) -> Column:
-    """Signed 32-bit hash of a string column; null stays null, '' gives 0."""
-    units = F.transform(
-        F.sequence(F.lit(0), F.floor(F.length(F.hex(F.encode(col(c), "UTF-16BE"))) / 4).cast("int") - 1),
-        lambda i: F.conv(F.substring(F.hex(F.encode(col(c), "UTF-16BE")), 1, 1 << 30)
-                         .substr(i * 4 + 1, F.lit(4)), 16, 10).cast("bigint"))
+    """Signed 32-bit hash of a string column; null stays null, '' gives 0.
+
+    Linear in the string length: the hex form is split into code units once.
+    """
+    groups = F.split(F.regexp_replace(F.hex(F.encode(col(c), "UTF-16BE")), "(.{4})", "$1,"), ",")
+    units = F.transform(F.filter(groups, lambda x: x != ""), lambda x: F.conv(x, 16, 10).cast("bigint"))
     folded = F.aggregate(units, F.lit(0).cast("bigint"),
                          lambda h, u: F.pmod(h * 31 + u, F.lit(_MOD)),
                          lambda h: F.when(h >= F.lit(1 << 31), h - F.lit(_MOD)).otherwise(h))
