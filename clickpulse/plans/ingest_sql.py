@@ -166,6 +166,20 @@ SELECT url, window_start, window_end, count(*) FILTER (WHERE cls <> 'late') AS c
 FROM c GROUP BY 1, 2, 3
 """
 
+LATE_WINDOW_EMISSIONS_SQL = _CLASSIFIED + """
+, o AS (SELECT url, window_start, window_end, count(*) FILTER (WHERE cls = 'on_time') AS on_time
+        FROM c GROUP BY 1, 2, 3)
+SELECT url, window_start, window_end, 1 AS emission_no, on_time AS cnt, 'close' AS trigger,
+       CAST(NULL AS BIGINT) AS arrival_seq
+FROM o
+UNION ALL
+SELECT c.url, c.window_start, c.window_end,
+       row_number() OVER (PARTITION BY c.url, c.window_start ORDER BY c.ingest_time, c.arrival_seq) + 1,
+       o.on_time + row_number() OVER (PARTITION BY c.url, c.window_start ORDER BY c.ingest_time, c.arrival_seq),
+       'amendment', c.arrival_seq
+FROM c JOIN o USING (url, window_start) WHERE c.cls = 'amended'
+"""
+
 LATE_CLICKS_SQL = _CLASSIFIED + """
 SELECT arrival_seq, url, ts, ingest_time, window_start, window_end FROM c WHERE cls = 'late'
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import lateness
+from clickpulse.operators.scan import ordered_scan
 from clickpulse.sources import topics
 from clickpulse.sources.tables import read_table
 
@@ -45,6 +46,30 @@ def late_click_window_count(spark: SparkSession, data_dir: str, size_ms: int = 1
         F.count(F.when(cls == "late", F.lit(1))).alias("late_cnt"))
 
 
+def late_window_emissions(spark: SparkSession, data_dir: str, size_ms: int = 10_000, delay_ms: int = 2_000,
+                          lateness_ms: int = 5_000) -> DataFrame:
+    """What a late-aware window count emits, in order, per URL and window.
+
+    Emission 1 is the count when the window closes (its on-time clicks);
+    every amending click then re-emits the count including itself, in
+    arrival order.  Late clicks emit nothing (they go to ``late_clicks``).
+    """
+    classified = classified_clicks(spark, data_dir, size_ms, delay_ms, lateness_ms)
+    cls = F.col("lateness_class")
+    on_time = classified.groupBy("url", "window_start", "window_end").agg(
+        F.count(F.when(cls == "on_time", F.lit(1))).alias("_on_time"))
+    closes = on_time.select("url", "window_start", "window_end", F.lit(1).cast("bigint").alias("emission_no"),
+                            F.col("_on_time").alias("cnt"), F.lit("close").alias("trigger"),
+                            F.lit(None).cast("bigint").alias("arrival_seq"))
+    amended = classified.where(cls == "amended").select("url", "window_start", "window_end", "arrival_seq",
+                                                         "ingest_time")
+    numbered = ordered_scan(amended, ["url", "window_start"], _arrival(), row_number="_k")
+    amends = numbered.join(on_time.select("url", "window_start", "_on_time"), ["url", "window_start"]).select(
+        "url", "window_start", "window_end", (F.col("_k") + 1).alias("emission_no"),
+        (F.col("_on_time") + F.col("_k")).alias("cnt"), F.lit("amendment").alias("trigger"), "arrival_seq")
+    return closes.unionByName(amends)
+
+
 def late_clicks(spark: SparkSession, data_dir: str, size_ms: int = 10_000, delay_ms: int = 2_000,
                 lateness_ms: int = 5_000) -> DataFrame:
     """The side output of ``late_click_window_count``: clicks that arrived after their window expired."""

@@ -165,6 +165,10 @@ def test_late_clicks(spark, scratch_dir):
     assert counts == [(0, 2, 1, 1), (10000, 2, 0, 0)]
     late = _rows(lateness.late_clicks(spark, folder), "arrival_seq")
     assert late == [(5,)]
+    emitted = [r for r in _rows(lateness.late_window_emissions(spark, folder), "window_start", "emission_no", "cnt",
+                                "trigger") if r[0] == 0]
+    # The window [0, 10 s) emits 1 when the click at 12 s closes it, then 2 for the amending click at 8 s.
+    assert emitted == [(0, 1, 1, "close"), (0, 2, 2, "amendment")]
 
 
 def test_word_counts(spark, scratch_dir):

@@ -39,6 +39,7 @@ CASES = [
     (L.late_click_window_count, S.LATE_AWARE_WINDOW_COUNTS_SQL),
     (L.tumble_late_deltas, S.LATE_DELTA_COUNTS_SQL),
     (L.late_clicks, S.LATE_CLICKS_SQL),
+    (L.late_window_emissions, S.LATE_WINDOW_EMISSIONS_SQL),
     (X.custom_window_aggregate, S.WINDOW_SUMMARY_PER_USER_SQL),
 ]
 
