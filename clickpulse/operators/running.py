@@ -45,10 +45,10 @@ def path_per_key(df: DataFrame, key: str, order: Sequence[Column], item: str,
         .alias("_items"),
         F.max_by(F.col(last_value), position).alias("_last"))
     pieces = pieces.select(key, CHUNK, "_n", "_last",
-                           F.transform(F.array_sort("_items"), lambda x: x["v"]).alias("_vals"))
+                           F.transform(F.sort_array("_items"), lambda x: x["v"]).alias("_vals"))
     whole = pieces.groupBy(key).agg(
         F.sum("_n").alias("cnt"),
-        F.array_sort(F.collect_list(F.struct(F.col(CHUNK).alias("c"), F.col("_vals").alias("v"))))
+        F.sort_array(F.collect_list(F.struct(F.col(CHUNK).alias("c"), F.col("_vals").alias("v"))))
         .alias("_parts"),
         F.max_by("_last", CHUNK).alias(last_value))
     path = F.array_join(F.flatten(F.transform("_parts", lambda x: x["v"])), ", ")

@@ -154,7 +154,7 @@ def tumble_path(spark: SparkSession, data_dir: str, size_ms: int = TEN_SECONDS)
         F.collect_list(F.when(F.col("url").isNotNull(),
                               F.struct(F.col("ingest_time"), F.col("arrival_seq"), F.col("url"))))
         .alias("_visits")])
-    path = F.array_join(F.transform(F.array_sort("_visits"), lambda v: v["url"]), ", ")
+    path = F.array_join(F.transform(F.sort_array("_visits"), lambda v: v["url"]), ", ")
     return out.select("uname", "window_start", "window_end", "cnt", path.alias("path"))
 
 
@@ -229,7 +229,7 @@ def session_stats(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES
                    F.struct(F.col("ts"), F.col("ingest_time"), F.col("arrival_seq"), F.col("url")))
     out = rows.groupBy("uname", "session_start").agg(
         F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("last_ts"), F.collect_list(visit).alias("_visits"))
-    urls = F.transform(F.array_sort("_visits"), lambda v: v["url"])
+    urls = F.transform(F.sort_array("_visits"), lambda v: v["url"])
     return out.select("uname", "session_start", "last_ts",
                       (F.col("last_ts") - F.col("session_start")).alias("duration_ms"), "cnt",
                       F.size(F.array_distinct(urls)).cast("bigint").alias("n_urls"),
