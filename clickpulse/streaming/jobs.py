@@ -311,3 +311,23 @@ def relay_click_topic(spark: SparkSession, records: DataFrame, out_dir: str, che
         return {"relayed": good, "quarantine": bad}
 
     run_available(records, out_dir, checkpoint, per_batch)
+
+
+def running_user_count_stream(spark: SparkSession, data_dir: str, source: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """After each click of the feed read as a stream, the user's click count so far, with one
+    counter per user in the state store; equal to ``running_user_count`` on the same rows.
+
+    Switches the session to the RocksDB state store, which this operator needs.
+    """
+    from clickpulse.streaming.stateful import ROCKSDB_PROVIDER, OUTPUT_SCHEMA, running_count_stream
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    base = stream_folder(spark, "running-count")
+    hits = read_stream_table(spark, source, "page_hits", max_files) if source \
+        else _source(spark, data_dir, "page_hits", max_files)
+    query = (running_count_stream(hits).writeStream.format("parquet")
+             .option("path", f"{base}/out").option("checkpointLocation", f"{base}/checkpoint")
+             .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{base}/out")
