@@ -1,0 +1 @@
+"""Column expressions: window bounds, record rendering, CSV fields, exact means, string hash."""

@@ -1,0 +1 @@
+"""Analytics operators over DataFrames: windows, ranking, scans, joins, sequences, lateness."""
