@@ -331,3 +331,27 @@ def running_user_count_stream(spark: SparkSession, data_dir: str, source: str |
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{base}/out")
+
+
+def user_count_upsert_stream(spark: SparkSession, data_dir: str, source: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Per-user counts of good click records from a topic stream, published as keyed upserts
+    (``msg_key`` user, ``msg_value`` ``'user,count'``); returns what a compacted topic holds at
+    the end, equal to ``user_count_upsert``.
+
+    Replays of a record are removed inside each micro-batch and across batches
+    by the stream's own de-duplication state on the record identity.
+    """
+    from clickpulse.sources.topics import RECORD_ID, parse_click_records
+
+    base = stream_folder(spark, "user-upserts")
+    records = read_stream_table(spark, source, "topic_records", max_files) if source \
+        else _source(spark, data_dir, "topic_records", max_files)
+    good = parse_click_records(records.dropDuplicates(RECORD_ID)).where("ok")
+    counts = good.groupBy("uname").count()
+    updates = counts.select(F.col("uname").alias("msg_key"),
+                            F.concat(F.col("uname"), F.lit(","), F.col("count").cast("string")).alias("msg_value"),
+                            F.col("count").alias("cnt"))
+    run_available(updates, f"{base}/out", f"{base}/checkpoint", output_mode="update")
+    published = read_output(spark, f"{base}/out", "main", "msg_key string, msg_value string, cnt bigint")
+    return latest_per_key(published, "msg_key", "batch_id").select("msg_key", "msg_value", "cnt")

@@ -127,3 +127,11 @@ def test_order_timeouts_stream(spark, scratch_dir):
                        bounds=bounds)
     streamed = S.stream_order_pay_timeouts(spark, data_dir, source=feed, max_files=1)
     _same(streamed, P.order_pay_timeouts(spark, data_dir), "stream_order_pay_timeouts")
+
+
+def test_user_count_upserts_stream(spark, scratch_dir):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    feed = split_table(spark, data_dir, "topic_records", ["timestamp", "partition", "offset"],
+                       os.path.join(scratch_dir, "feed-topic"))
+    streamed = S.user_count_upsert_stream(spark, data_dir, source=feed, max_files=1)
+    _same(streamed, I.user_count_upsert(spark, data_dir), "user_count_upsert_stream")
