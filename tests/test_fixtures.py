@@ -181,3 +181,17 @@ def test_word_counts(spark, scratch_dir):
     # The empty line gives one empty token, the blank line none, the double space one more.
     assert counts[""] == 2 and counts["a"] == 1 and counts["b"] == 1
     assert sum(counts.values()) == 14 + 2 + 2
+
+
+EMPTY_JOBS = [windowed.window_top_n, windowed.pv_uv, windowed.session_stats, windowed.dynamic_session_count,
+              windowed.hop_top_n, running.running_user_count, running.most_active_user, running.running_profile,
+              running.ttl_count, running.moving_avg, running.periodic_count, running.running_path,
+              lateness.watermark_audit, lateness.late_click_window_count]
+
+
+@pytest.mark.parametrize("job", EMPTY_JOBS, ids=[j.__name__ for j in EMPTY_JOBS])
+def test_empty_feed_gives_no_rows(spark, scratch_dir, job):
+    folder = os.path.join(scratch_dir, "fixture-empty")
+    if not os.path.exists(tables.table_path(folder, "page_hits")):
+        _write(spark, folder, "page_hits", [])
+    assert job(spark, folder).count() == 0
