@@ -236,6 +236,14 @@ def session_stats(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES
                       F.array_join(urls, ", ").alias("path"))
 
 
+def session_top_urls(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES, n: int = 3) -> DataFrame:
+    """The ``n`` most visited URLs of each user session (ties: smallest URL), with rank and visits."""
+    rows = _event_sessions(spark, data_dir, gap_ms).where("url IS NOT NULL")
+    visits = rows.groupBy("uname", "session_start", "url").agg(F.count(F.lit(1)).alias("cnt"))
+    top = ranking.top_n(visits, ["uname", "session_start"], "url", "cnt", n)
+    return top.select("uname", "session_start", F.col("rank").cast("int").alias("rank"), "url", "cnt")
+
+
 def ingest_day_count(spark: SparkSession, data_dir: str, size: str = "1 day",
                      offset: str = "-8 hours") -> DataFrame:
     """Clicks per user per arrival-time day, days starting at 16:00 UTC by default."""

@@ -149,3 +149,17 @@ SELECT uname, make_timestamp(start_us) AS window_start, make_timestamp(start_us
        count(*) AS cnt
 FROM b GROUP BY uname, start_us
 """
+
+SESSION_TOP_URLS_SQL = """
+WITH ordered AS (
+  SELECT *, lag(ts) OVER (PARTITION BY uname ORDER BY ts, ingest_time, arrival_seq) AS prev_ts
+  FROM page_hits WHERE uname IS NOT NULL AND ts IS NOT NULL),
+numbered AS (
+  SELECT *, max(CASE WHEN prev_ts IS NULL OR ts - prev_ts > 300000 THEN ts END)
+         OVER (PARTITION BY uname ORDER BY ts, ingest_time, arrival_seq ROWS UNBOUNDED PRECEDING) AS session_start
+  FROM ordered),
+visits AS (SELECT uname, session_start, url, count(*) AS cnt FROM numbered WHERE url IS NOT NULL GROUP BY 1, 2, 3)
+SELECT uname, session_start, CAST(r AS INTEGER) AS rank, url, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY uname, session_start ORDER BY cnt DESC, url) AS r FROM visits)
+WHERE r <= 3
+"""

@@ -28,6 +28,7 @@ CASES = [
     (W.session_count, S.SESSIONS_PER_USER_SQL),
     (W.session_stats, S.SESSION_STATS_SQL),
     (W.ingest_day_count, S.CLICKS_PER_USER_ARRIVAL_DAY_SQL),
+    (W.session_top_urls, S.SESSION_TOP_URLS_SQL),
 ]
 
 
