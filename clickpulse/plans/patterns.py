@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.functions.columns import window_start
 from clickpulse.operators import reconcile as rec
 from clickpulse.operators import sequences
 from clickpulse.sources.tables import read_table
@@ -101,3 +102,23 @@ def order_settlement_status(spark: SparkSession, data_dir: str, tolerance_ms: in
     in_time = (F.col("first_pay_ts") - F.col("first_create_ts")) < F.lit(pay_within_ms)
     return both.select("order_id", "first_create_ts", "first_pay_ts", n_pay.alias("n_pay"),
                        n_rec.alias("n_receipts"), state.alias("state"), in_time.alias("paid_in_time"))
+
+
+def hourly_conversion(spark: SparkSession, data_dir: str, size_ms: int = 3_600_000) -> DataFrame:
+    """Per hour: users with a click, those of them who also paid an order in the same hour,
+    and the share.
+
+    Both sides are first reduced to distinct (hour, user) pairs with partial
+    aggregation, then joined on them, so no hour's rows meet in one distinct set.
+    """
+    clickers = read_table(spark, data_dir, "page_hits").where("uname IS NOT NULL AND ts IS NOT NULL") \
+        .select(window_start("ts", size_ms).alias("window_start"), F.col("uname").alias("user")).distinct()
+    payers = read_table(spark, data_dir, "order_events").where(F.col("status") == "pay") \
+        .select(window_start("ts", size_ms).alias("window_start"), F.col("user_id").alias("user")).distinct() \
+        .withColumn("_paid", F.lit(True))
+    both = clickers.join(payers, ["window_start", "user"], "left")
+    out = both.groupBy("window_start").agg(F.count(F.lit(1)).alias("clicking_users"),
+                                           F.count("_paid").alias("paying_clickers"))
+    return out.select("window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
+                      "clicking_users", "paying_clickers",
+                      (F.col("paying_clickers") / F.col("clicking_users")).cast("double").alias("conversion"))

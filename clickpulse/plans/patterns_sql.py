@@ -96,3 +96,13 @@ CLICK_SCORE_HISTORY_SQL = """
 SELECT h.uname, h.arrival_seq, h.url, s.score_id, s.value
 FROM page_hits h JOIN user_scores s ON h.uname = s.uname
 """
+
+HOURLY_CONVERSION_SQL = """
+WITH c AS (SELECT DISTINCT ts - ((ts % 3600000) + 3600000) % 3600000 AS window_start, uname AS u
+           FROM page_hits WHERE uname IS NOT NULL AND ts IS NOT NULL),
+p AS (SELECT DISTINCT ts - ((ts % 3600000) + 3600000) % 3600000 AS window_start, user_id AS u
+      FROM order_events WHERE status = 'pay')
+SELECT c.window_start, c.window_start + 3600000 AS window_end, count(*) AS clicking_users,
+       count(p.u) AS paying_clickers, CAST(count(p.u) AS DOUBLE) / count(*) AS conversion
+FROM c LEFT JOIN p ON c.window_start = p.window_start AND c.u = p.u GROUP BY c.window_start
+"""

@@ -20,6 +20,7 @@ CASES = [
     (P.login_fail_timeouts, S.FAILED_SIGN_IN_OUTCOMES_SQL),
     (P.order_pay_timeouts, S.CREATE_THEN_PAY_SQL),
     (P.order_settlement_status, S.SETTLEMENT_STATE_SQL),
+    (P.hourly_conversion, S.HOURLY_CONVERSION_SQL),
     (J.window_join, S.CLICK_SCORE_SAME_WINDOW_SQL),
     (J.interval_join, S.CLICK_SCORE_INTERVAL_SQL),
     (J.history_join, S.CLICK_SCORE_HISTORY_SQL),
