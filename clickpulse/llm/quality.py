@@ -27,6 +27,9 @@ STOP_WORDS = (
 )
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines")
+
+
 class Rule(NamedTuple):
     """A text passes if ``low <= metric <= high``; an open end is None."""
 
@@ -98,48 +101,50 @@ def _passes(rules: Sequence[Rule], metrics: dict[str, Column]) -> Column:
     return met
 
 
-def judged(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, text: str = "text") -> DataFrame:
-    """``docs`` with one struct column ``quality`` of counts and verdicts.
+def quality(text: Column, rules: Sequence[Rule] = PROSE_RULES) -> Column:
+    """Counts and verdict of one text as a struct.
 
     Its fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``n_stop_words`` (all long), ``base_failed`` (a rule of
-    ``BASE_RULES`` is broken) and ``kept`` (no rule is broken).  A null text has
-    no words and fails, like an empty one.  Rows are judged one by one, so
-    repeated rows get equal verdicts; an existing column ``quality`` is replaced.
-    Rules may use those counts and ``mean_word_length``, ``symbol_ratio``,
-    ``stop_word_ratio`` and ``repeat_ratio`` (each per word) and
-    ``dup_line_ratio`` (per line).
+    ``n_repeat_words``, ``n_stop_words``, ``n_lines`` (all long), ``base_failed``
+    (a rule of ``BASE_RULES`` is broken) and ``kept`` (no rule is broken).  A null
+    text has no words and fails, like an empty one.  Rules may use the counts and
+    ``mean_word_length``, ``symbol_ratio``, ``stop_word_ratio`` and
+    ``repeat_ratio`` (each per word) and ``dup_line_ratio`` (per line).
+
+    Each step is bound to a name inside the expression, so a filter on the
+    verdict stays one evaluation however the optimizer moves it.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    own = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != "quality"), _words(F.col(text)).alias("_words"))
-    words = F.col("_words")
-    counts = own.withColumn("_n", F.struct(*(value.cast("long").alias(name) for name, value in {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.length(body) - F.length(F.regexp_replace(body, SYMBOLS, "")),
-        "n_dup_lines": _dup_lines(F.col(text)),
-        "n_repeat_words": _repeat_words(words),
-        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))),
-        "n_lines": F.length(body) - F.length(F.replace(body, F.lit("\n"), F.lit(""))) + 1,
-    }.items())))
-    metrics = {f: F.col(f"_n.{f}") for f in counts.schema["_n"].dataType.names}
-    n_words = F.greatest(metrics["n_words"], F.lit(1))
-    metrics |= {
-        "mean_word_length": metrics["word_chars"] / n_words,
-        "symbol_ratio": metrics["n_symbols"] / n_words,
-        "stop_word_ratio": metrics["n_stop_words"] / n_words,
-        "repeat_ratio": metrics["n_repeat_words"] / n_words,
-        "dup_line_ratio": metrics["n_dup_lines"] / metrics["n_lines"],
-    }
-    base = _passes(BASE_RULES, metrics)
-    return counts.withColumn("quality", F.struct(
-        *(metrics[m].alias(m) for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                        "n_stop_words")),
-        (~base).alias("base_failed"), (base & _passes(rules, metrics)).alias("kept"))).drop("_words", "_n")
+    body = F.coalesce(text, F.lit(""))
+
+    def counts(words: Column) -> Column:
+        return F.struct(*(value.cast("long").alias(name) for name, value in {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.length(body) - F.length(F.regexp_replace(body, SYMBOLS, "")),
+            "n_dup_lines": _dup_lines(text),
+            "n_repeat_words": _repeat_words(words),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))),
+            "n_lines": F.size(F.split(body, "\n")),
+        }.items()))
+
+    def verdict(n: Column) -> Column:
+        n_words = F.greatest(n["n_words"], F.lit(1))
+        metrics = {name: n[name] for name in COUNTS} | {
+            "mean_word_length": n["word_chars"] / n_words,
+            "symbol_ratio": n["n_symbols"] / n_words,
+            "stop_word_ratio": n["n_stop_words"] / n_words,
+            "repeat_ratio": n["n_repeat_words"] / n_words,
+            "dup_line_ratio": n["n_dup_lines"] / n["n_lines"],
+        }
+        base = _passes(BASE_RULES, metrics)
+        return F.struct(*(n[name].alias(name) for name in COUNTS), (~base).alias("base_failed"),
+                        (base & _passes(rules, metrics)).alias("kept"))
+
+    return _let(_let(_words(text), counts), verdict)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document: which are prose worth training on."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return judged(docs).select("doc_id", *(f"quality.{c}" for c in (
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")))
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", quality(F.col("text")).alias("quality")).select("doc_id", *(
+        f"quality.{c}" for c in (*COUNTS[:5], "base_failed", "kept")))
