@@ -28,7 +28,7 @@ PIECE = 1 << 15
 #: Characters on each side of a join that are encoded anew at first.
 WINDOW = 128
 #: Words that a task remembers, and the longest word worth remembering.
-REMEMBERED, LONGEST = 1 << 20, 256
+REMEMBERED, LONGEST = 1 << 18, 256
 
 # White space as tokenizers know it; Python also counts U+001C to U+001F.
 _SPACE, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
