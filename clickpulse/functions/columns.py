@@ -68,8 +68,7 @@ def exact_sum(c: ColumnOrName) -> Column:
 
 def truncated_div(num: Column, den: Column) -> Column:
     """Integer quotient truncated toward zero, as ``bigint``."""
-    q = F.abs(num) / F.abs(den)
-    return (F.signum(num) * F.signum(den) * F.floor(q)).cast("decimal(38,0)").cast("bigint")
+    return F.call_function("div", num, den)
 
 
 def int_mean(c: ColumnOrName) -> Column:
@@ -77,20 +76,6 @@ def int_mean(c: ColumnOrName) -> Column:
     return truncated_div(exact_sum(c), F.count(col(c)).cast("decimal(38,0)"))
 
 
-def epoch_ms_to_timestamp(ts: ColumnOrName) -> Column:
-    """Epoch milliseconds to a timestamp at millisecond precision."""
-    return F.timestamp_millis(col(ts))
-
-
-def epoch_ms_to_second_timestamp(ts: ColumnOrName) -> Column:
-    """Epoch milliseconds to a timestamp truncated to whole seconds."""
-    return F.timestamp_seconds(F.floor(col(ts) / 1000))
-
-
-def timestamp_to_epoch_ms(c: ColumnOrName) -> Column:
-    return F.unix_millis(col(c))
-
-
 def csv_field(c: ColumnOrName) -> Column:
     """One CSV field: wrapped in double quotes, quotes doubled, when it holds a comma or quote."""
     v = col(c).cast("string")

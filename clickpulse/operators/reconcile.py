@@ -141,7 +141,10 @@ def _as_record(order_id: str, item: tuple, tolerance_ms: int) -> tuple:
 
 def _pairing_partitions(tolerance_ms: int, watermark: int | None, full: bool):
     """mapInPandas body: walk a partition sorted by (order_id, ts, side, row_id), one key at a time."""
-    names = [f.name for f in ADVANCE_SCHEMA.fields]
+    def frame(records: list[tuple]) -> pd.DataFrame:
+        # Nullable integers: a float column would round long ids next to a missing one.
+        whole = {f.name: "Int64" for f in ADVANCE_SCHEMA.fields if isinstance(f.dataType, T.IntegralType)}
+        return pd.DataFrame(records, columns=ADVANCE_SCHEMA.names, dtype=object).astype(whole)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, acc = None, []
@@ -159,10 +162,10 @@ def _pairing_partitions(tolerance_ms: int, watermark: int | None, full: bool):
                 current = row.order_id
                 acc.append(row)
             if out:
-                yield pd.DataFrame(out, columns=names)
+                yield frame(out)
         if acc:
-            yield pd.DataFrame([_as_record(current, item, tolerance_ms)
-                                for item in _pair_key(acc, tolerance_ms, watermark, full)], columns=names)
+            yield frame([_as_record(current, item, tolerance_ms)
+                         for item in _pair_key(acc, tolerance_ms, watermark, full)])
     return run
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import exact_sum, truncated_div
-from clickpulse.operators.scan import CHUNK, frame_by_row_number, ordered_scan, quantile_splits, with_chunks
+from clickpulse.operators.scan import CHUNK, even_splits, frame_by_row_number, ordered_scan, with_chunks
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[Column], name: str = "cnt") -> DataFrame:
@@ -66,7 +66,7 @@ def leader_after_each(df: DataFrame, key: str, order: Sequence[Column], ids: Seq
     (a key's count through the chunk and its last position there), so the
     per-key counts are not computed twice.
     """
-    splits = quantile_splits(df, order[0])
+    splits = even_splits(df, order[0])
     position = F.struct(*order)
     counted = ordered_scan(df, [key], order, row_number="_cnt", splits=splits)
 
@@ -97,7 +97,7 @@ def _field_names(df: DataFrame, order: Sequence[Column]) -> list[str]:
 def ttl_running_count(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
                       ttl_us: int, name: str = "cnt") -> DataFrame:
     """Running count per key that restarts at 1 when the gap to the key's previous row reaches ``ttl``."""
-    splits = quantile_splits(df, order[0])
+    splits = even_splits(df, order[0])
     first = ordered_scan(df, [key], order, row_number="_rn",
                          lasts={"_prev_t": (F.col(time_col), False)}, splits=splits)
     gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_prev_t"))
@@ -111,7 +111,7 @@ def ttl_running_count(df: DataFrame, key: str, order: Sequence[Column], time_col
 def profile(df: DataFrame, key: str, item: str, order: Sequence[Column]) -> DataFrame:
     """Per row: the key's rows so far, the key's rows with the same ``item`` so far
     (nulls equal), and the previous row's ``item``."""
-    splits = quantile_splits(df, order[0])
+    splits = even_splits(df, order[0])
     first = ordered_scan(df, [key], order, row_number="user_cnt",
                          lasts={"_prev": (F.struct(F.col(item).alias("v")), False)}, splits=splits)
     keyed = first.withColumns({"_item_null": F.col(item).isNull(),

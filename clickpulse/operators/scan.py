@@ -7,8 +7,8 @@ runs the window inside each ``(key, chunk)`` piece, and adds a carry-in
 computed from a small table of per-piece summaries.  No task ever holds
 more than one chunk of a key, whatever the key distribution.
 
-Chunk boundaries are approximate quantiles of the leading order column,
-computed once and applied with a binary search (``Bucketizer``).  The chunk
+Chunk boundaries come from row counts per range of the leading order column;
+they are computed once and applied with a binary search (``Bucketizer``).  The chunk
 of a row is therefore a pure function of the row: every branch of the plan,
 and every retry after a lost executor, assigns the same chunk.
 
@@ -21,6 +21,7 @@ ordinary, partially aggregated ``groupBy``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -43,34 +44,50 @@ def _numeric_lead(df: DataFrame, lead: Column) -> Column:
     return lead.cast("double")
 
 
-def quantile_splits(df: DataFrame, lead: Column, chunks: int | None = None,
-                    relative_error: float = 0.001) -> list[float]:
-    """Chunk boundaries: ``chunks - 1`` approximate quantiles of ``lead`` (one aggregate pass).
+def even_splits(df: DataFrame, lead: Column, chunks: int | None = None, rounds: int = 8) -> list[float]:
+    """Boundaries that cut ``lead`` into at most ``chunks`` ranges of about equal row counts.
 
-    Compute them once and pass them to several scans that share the lead
-    order column, so a chained scan does not recompute its input to find them.
+    Rows are counted per narrow range with an ordinary ``groupBy``, which combines
+    before the shuffle; ranges that still hold too much are cut finer in the next
+    round, at most ``rounds`` times.  Usually one round is enough.  Each is a job
+    over one column, so compute the boundaries once and pass them to all scans that
+    share the lead order column.
     """
     n = chunks or default_chunks(df)
-    if n <= 1:
+    lead = _numeric_lead(df, lead)
+    low, high, total = df.select(lead.alias("x")).where("x is not null and not isnan(x)").agg(
+        F.min("x"), F.max("x"), F.count("x")).first()
+    if n <= 1 or not total or low == high:
         return []
-    # Enough accuracy that each boundary is placed well within its chunk.
-    accuracy = max(int(1 / relative_error), 10 * n)
-    qs = df.select(F.percentile_approx(_numeric_lead(df, lead), [i / n for i in range(1, n)], accuracy)) \
-        .first()[0]
-    return sorted({float(q) for q in (qs or []) if q is not None})
+    most, edges, heavy = total / n, [low, high], {0: total}
+    for _ in range(rounds):
+        finer = {edges[i] + (edges[i + 1] - edges[i]) * k / parts for i, rows in heavy.items()
+                 for parts in [4 * ceil(rows / most)] for k in range(1, parts)}
+        edges = sorted({*edges, *finer})
+        counts = dict(with_chunks(df.select(lead.alias("x")).where("x is not null and not isnan(x)"), F.col("x"),
+                                  splits=edges[1:-1]).groupBy(CHUNK).count().collect())
+        heavy = {i: rows for i, rows in counts.items() if rows > most}
+        if not heavy:
+            break
+    splits, held = [], 0
+    for i, edge in enumerate(edges[1:-1]):
+        held += counts.get(i, 0)
+        if held + counts.get(i + 1, 0) > most:
+            splits.append(edge)
+            held = 0
+    return splits
 
 
 def with_chunks(df: DataFrame, lead: Column, chunks: int | None = None,
                 splits: list[float] | None = None) -> DataFrame:
-    """Add ``_chunk``: the index of the quantile range of ``lead`` that holds each row.
+    """Add ``_chunk``: the index of the range of ``lead`` that holds each row.
 
     Chunks are contiguous in ascending ``lead`` order (nulls in chunk 0,
     where Spark sorts them), and hold about equal numbers of rows.  The
-    boundaries are ``splits`` when given, else ``quantile_splits``: a
-    bounded result of ``chunks - 1`` numbers.
+    boundaries are ``splits`` when given, else ``even_splits``.
     """
     if splits is None:
-        splits = quantile_splits(df, lead, chunks)
+        splits = even_splits(df, lead, chunks)
     if not splits:
         return df.withColumn(CHUNK, F.lit(0))
     # NaN goes to an extra last chunk, where Spark also sorts it.
@@ -102,7 +119,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
     * ``sums``: sum so far, nulls counted as 0.
 
     ``splits`` are precomputed chunk boundaries of ``order[0]`` (see
-    ``quantile_splits``).
+    ``even_splits``).
     """
     maxes, lasts, sums = maxes or {}, lasts or {}, sums or {}
     keys = list(keys)

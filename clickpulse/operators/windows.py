@@ -55,21 +55,6 @@ def cumulate_agg(df: DataFrame, keys: Sequence[str], ts: str, step_ms: int, max_
     return expanded.groupBy(*keys, "window_start", "window_end").agg(*aggs)
 
 
-def session_agg(df: DataFrame, keys: Sequence[str], time_col: Column, gap: str | Column,
-                aggs: Sequence[Column]) -> DataFrame:
-    """Aggregate per key and session window with Spark's merging session aggregate.
-
-    ``time_col`` is a timestamp; ``gap`` is a duration string or a per-row
-    duration column.  A row spans ``[t, t + gap)``; spans that overlap or
-    touch merge.  This is the form streams use.  On tables Spark merges the
-    sessions of a key after the shuffle, in one task per key, so for feeds
-    with very busy keys prefer ``operators.sessions``, which splits a key
-    over its sessions.
-    """
-    sess = F.session_window(time_col, gap).alias("session")
-    return df.groupBy(*keys, sess).agg(*aggs)
-
-
 def processing_time_window_agg(df: DataFrame, keys: Sequence[str], time_col: str,
                                size: str, offset: str, aggs: Sequence[Column]) -> DataFrame:
     """Aggregate per key and tumbling window on a timestamp column with an offset."""

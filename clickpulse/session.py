@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,11 +65,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the shared folder for one run."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Set ``spark.checkpoint.dir`` only when the session lacks one (tests)."""
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        os.makedirs(path, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)

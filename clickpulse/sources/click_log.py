@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import ColumnOrName, col
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"  # $ would also match before a last line break
+_RETURN = r"\r\z"
 
 
 def _fields(text: ColumnOrName) -> Column:
-    body = F.regexp_replace(col(text), "\r$", "")
+    body = F.regexp_replace(col(text), _RETURN, "")
     return F.split(body, ",", -1)
 
 
@@ -80,7 +81,7 @@ def read_click_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("ignoreTrailingWhiteSpace", "false")
            .option("mode", "PERMISSIVE")
            .csv(path))
-    ts_text = F.trim(F.regexp_replace("ts_text", "\r$", ""))
+    ts_text = F.trim(F.regexp_replace("ts_text", _RETURN, ""))
     ok = F.col("_extra").isNull() & F.col("ts_text").isNotNull() & ts_text.rlike(_INTEGER) \
         & ts_text.try_cast("bigint").isNotNull()
     return raw.where(ok).select("uname", "url", ts_text.try_cast("bigint").alias("ts"))

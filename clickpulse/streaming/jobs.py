@@ -13,6 +13,9 @@ batch job on the same rows.
   state lives in memory.
 * Late-row classification keeps the feed's high-water mark per batch id,
   so a replayed batch is classified the same way.
+* Every job takes the folder ``base`` that keeps its progress; passing the folder of
+  an earlier run resumes it.  Sign-in alerts, reconciliation and order timeouts
+  write rows that come more than ``delay_ms`` late to a side output (``late_rows``).
 * Sign-in alerts keep only the rows that can still take part in a match
   (those within the sequence time limit of the event-time watermark).
 """
@@ -35,9 +38,19 @@ def _source(spark: SparkSession, data_dir: str, name: str, max_files: int | None
     return read_stream_table(spark, table_path(data_dir, name), name, max_files)
 
 
-def word_count_stream(spark: SparkSession, data_dir: str, source: str | None = None, max_files: int | None = None) -> DataFrame:
+def _late(batch: DataFrame, watermark: int | None) -> DataFrame:
+    """Rows of a micro-batch that came after the watermark had passed them."""
+    return batch.where(F.lit(False) if watermark is None else F.col("ts") <= watermark)
+
+
+def late_rows(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """Rows that came too late to take part in the alerts or matches of the job kept in ``base``."""
+    return read_output(spark, f"{base}/out", "late", schema)
+
+
+def word_count_stream(spark: SparkSession, data_dir: str, source: str | None = None, max_files: int | None = None, base: str | None = None) -> DataFrame:
     """Running word counts over a feed of text lines; the final counts."""
-    base = stream_folder(spark, "word-count")
+    base = base or stream_folder(spark, "word-count")
     lines = read_stream_table(spark, source, "text_lines", max_files) if source else _source(spark, data_dir, "text_lines")
     counts = lines.select(F.explode(words.tokens("line")).alias("word")).groupBy("word").count()
     run_available(counts, f"{base}/out", f"{base}/checkpoint", output_mode="update")
@@ -60,8 +73,8 @@ def resumable_click_count(spark: SparkSession, data_dir: str, source: str | None
 
 
 def _windowed_partials(spark: SparkSession, stream: DataFrame, keys: list[str], size_ms: int,
-                       purpose: str) -> DataFrame:
-    base = stream_folder(spark, purpose)
+                       purpose: str, base: str | None = None) -> DataFrame:
+    base = base or stream_folder(spark, purpose)
 
     def per_batch(batch: DataFrame, batch_id: int):
         ws = window_start("ts", size_ms).alias("window_start")
@@ -74,22 +87,22 @@ def _windowed_partials(spark: SparkSession, stream: DataFrame, keys: list[str],
 
 
 def stream_window_top_n(spark: SparkSession, data_dir: str, size_ms: int = 10_000, n: int = 3,
-                        source: str | None = None, max_files: int | None = None) -> DataFrame:
+                        source: str | None = None, max_files: int | None = None, base: str | None = None) -> DataFrame:
     """Top ``n`` URLs per window of the click feed read as a stream."""
     hits = read_stream_table(spark, source, "page_hits", max_files) if source else _source(spark, data_dir, "page_hits")
     kept = hits.where("url IS NOT NULL AND ts IS NOT NULL AND uname IS NOT NULL").select("url", "ts")
-    counts = _windowed_partials(spark, kept, ["url"], size_ms, "window-top-n")
+    counts = _windowed_partials(spark, kept, ["url"], size_ms, "window-top-n", base)
     top = ranking.top_n(counts, ["window_start"], "url", "cnt", n)
     return top.select("window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
                       F.col("rank").cast("int").alias("rank"), "url", "cnt")
 
 
 def stream_pv_uv(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
-                 source: str | None = None, max_files: int | None = None) -> DataFrame:
+                 source: str | None = None, max_files: int | None = None, base: str | None = None) -> DataFrame:
     """Page views and exact distinct users per window on the click feed read as a stream."""
     hits = read_stream_table(spark, source, "page_hits", max_files) if source else _source(spark, data_dir, "page_hits")
     kept = hits.where("uname IS NOT NULL AND ts IS NOT NULL").select("uname", "ts")
-    per_user = _windowed_partials(spark, kept, ["uname"], size_ms, "pv-uv")
+    per_user = _windowed_partials(spark, kept, ["uname"], size_ms, "pv-uv", base)
     out = per_user.groupBy("window_start").agg(F.sum("cnt").alias("pv"), F.count(F.lit(1)).alias("uv"))
     return out.select("window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
                       "pv", "uv", (F.col("pv") / F.col("uv")).cast("double").alias("pv_per_uv"))
@@ -97,7 +110,7 @@ def stream_pv_uv(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
 
 def stream_late_click_count(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
                             delay_ms: int = 2_000, lateness_ms: int = 5_000,
-                            source: str | None = None, max_files: int | None = None) -> DataFrame:
+                            source: str | None = None, max_files: int | None = None, base: str | None = None) -> DataFrame:
     """Late-aware per-URL window counts on the click feed read as a stream; late clicks are
     written to a side output.
 
@@ -106,7 +119,7 @@ def stream_late_click_count(spark: SparkSession, data_dir: str, size_ms: int = 1
     and rows inside the batch are ordered by arrival.  Files must arrive in
     arrival order.
     """
-    base = stream_folder(spark, "late-clicks")
+    base = base or stream_folder(spark, "late-clicks")
     hits = read_stream_table(spark, source, "page_hits", max_files) if source else _source(spark, data_dir, "page_hits")
     kept = hits.where("url IS NOT NULL AND ts IS NOT NULL").select("arrival_seq", "url", "ts", "ingest_time")
 
@@ -139,7 +152,7 @@ def stream_late_click_count(spark: SparkSession, data_dir: str, size_ms: int = 1
 
 
 def stream_login_fail_alerts(spark: SparkSession, data_dir: str, within_ms: int = 10_000,
-                             delay_ms: int = 60_000, source: str | None = None, max_files: int | None = None) -> DataFrame:
+                             delay_ms: int = 60_000, source: str | None = None, max_files: int | None = None, base: str | None = None) -> DataFrame:
     """Three adjacent failed sign-ins within ``within``, detected on the attempts read as a stream.
 
     Rows may arrive up to ``delay`` behind the largest event time seen.  Each
@@ -147,7 +160,7 @@ def stream_login_fail_alerts(spark: SparkSession, data_dir: str, within_ms: int
     be part of a match, and emits the matches whose last row is now behind
     the watermark; the end of input releases the rest.
     """
-    base = stream_folder(spark, "login-alerts")
+    base = base or stream_folder(spark, "login-alerts")
     attempts = read_stream_table(spark, source, "login_attempts", max_files) if source \
         else _source(spark, data_dir, "login_attempts")
     cols = "attempt_id bigint, user_id string, ip string, status string, ts bigint"
@@ -161,12 +174,12 @@ def stream_login_fail_alerts(spark: SparkSession, data_dir: str, within_ms: int
         rows = batch.select(*[c.split()[0] for c in cols.split(", ")]).unionByName(kept)
         hwm = rows.agg(F.max("ts")).first()[0]
         wm = None if hwm is None else hwm - delay_ms
-        matches = _alerts(rows)
+        matches = _alerts(rows, within_ms)
         lower = F.lit(prev_wm if prev_wm is not None else -(1 << 62))
         upper = F.lit(wm if wm is not None else -(1 << 62))
         final = matches.where((F.col("third_ts") > lower) & (F.col("third_ts") <= upper))
         keep_from = (wm if wm is not None else -(1 << 62)) - within_ms
-        return {"alerts": final, "kept": rows.where(F.col("ts") > F.lit(keep_from)),
+        return {"late": _late(batch, prev_wm), "alerts": final, "kept": rows.where(F.col("ts") > F.lit(keep_from)),
                 "marks": session.createDataFrame([(wm,)], "hwm bigint"),
                 "open": matches.where(F.col("third_ts") > upper)}
 
@@ -180,10 +193,10 @@ def stream_login_fail_alerts(spark: SparkSession, data_dir: str, within_ms: int
     return done.drop("batch_id").unionByName(pending.drop("batch_id"))
 
 
-def _alerts(rows: DataFrame) -> DataFrame:
+def _alerts(rows: DataFrame, within_ms: int) -> DataFrame:
     failed = F.coalesce(F.col("status") == "fail", F.lit(False))
     runs = sequences.adjacent_matches(rows, "user_id", [F.col("ts"), F.col("attempt_id")], failed,
-                                      F.col("ts"), F.col("attempt_id"), 3, 10_000)
+                                      F.col("ts"), F.col("attempt_id"), 3, within_ms)
     return runs.select("user_id", F.col("first_id").alias("first_attempt_id"),
                        F.get("times", 0).alias("first_ts"), F.get("times", 1).alias("second_ts"),
                        F.get("times", 2).alias("third_ts"))
@@ -191,7 +204,7 @@ def _alerts(rows: DataFrame) -> DataFrame:
 
 def stream_reconcile(spark: SparkSession, data_dir: str, tolerance_ms: int = 10_000, delay_ms: int = 3_600_000,
                      pay_source: str | None = None, receipt_source: str | None = None,
-                     max_files: int | None = None) -> DataFrame:
+                     max_files: int | None = None, base: str | None = None) -> DataFrame:
     """Pay events matched with receipts within ``tolerance`` on both feeds read as streams,
     with warnings for sides left unmatched.
 
@@ -202,7 +215,7 @@ def stream_reconcile(spark: SparkSession, data_dir: str, tolerance_ms: int = 10_
     id, so a replayed batch starts from the same state.  The end of input
     releases whatever still waits.
     """
-    base = stream_folder(spark, "reconcile")
+    base = base or stream_folder(spark, "reconcile")
     pays = read_stream_table(spark, pay_source, "order_events", max_files) if pay_source \
         else _source(spark, data_dir, "order_events", max_files)
     receipts = read_stream_table(spark, receipt_source, "pay_receipts", max_files) if receipt_source \
@@ -232,7 +245,8 @@ def stream_reconcile(spark: SparkSession, data_dir: str, tolerance_ms: int = 10_
         rows = batch.select(F.lit("pending").alias("kind"), "order_id", "side", "row_id", "ts", "amount",
                             "platform").unionByName(carried)
         steps = pair_in_order(rows, tolerance_ms, watermark, full=False)
-        return {"steps": steps, "marks": session.createDataFrame([(hwm,)], "hwm bigint")}
+        return {"late": _late(batch, None if prior is None else prior - delay_ms), "steps": steps,
+                "marks": session.createDataFrame([(hwm,)], "hwm bigint")}
 
     run_available(sides, f"{base}/out", f"{base}/checkpoint", per_batch)
     last_id = read_output(spark, f"{base}/out", "marks", "hwm bigint").agg(F.max("batch_id")).first()[0]
@@ -245,7 +259,7 @@ def stream_reconcile(spark: SparkSession, data_dir: str, tolerance_ms: int = 10_
 
 def stream_order_pay_timeouts(spark: SparkSession, data_dir: str, within_ms: int = 900_000,
                               delay_ms: int = 60_000, source: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int | None = None, base: str | None = None) -> DataFrame:
     """For each order creation, the first later payment within ``within`` or a timeout alert,
     on order events read as a stream; equal to ``order_pay_timeouts`` on the same rows.
 
@@ -257,7 +271,7 @@ def stream_order_pay_timeouts(spark: SparkSession, data_dir: str, within_ms: int
     """
     from clickpulse.plans.patterns import order_timeouts_of
 
-    base = stream_folder(spark, "order-timeouts")
+    base = base or stream_folder(spark, "order-timeouts")
     events = read_stream_table(spark, source, "order_events", max_files) if source \
         else _source(spark, data_dir, "order_events", max_files)
     cols = "event_id bigint, order_id string, user_id string, status string, ts bigint"
@@ -279,7 +293,8 @@ def stream_order_pay_timeouts(spark: SparkSession, data_dir: str, within_ms: int
         is_create = F.col("status") == "create"
         # Keep creations still open and every row an open creation could still pay with.
         open_from = wm - within_ms
-        return {"final": decided.where(F.col("create_ts") + F.lit(within_ms) <= F.lit(wm)),
+        return {"late": _late(batch, None if prior is None else prior - delay_ms),
+                "final": decided.where(F.col("create_ts") + F.lit(within_ms) <= F.lit(wm)),
                 "open": decided.where(F.col("create_ts") + F.lit(within_ms) > F.lit(wm)),
                 "kept": rows.where((is_create & (F.col("ts") + F.lit(within_ms) > F.lit(wm)))
                                    | (~is_create & (F.col("ts") > F.lit(open_from)))
@@ -314,7 +329,7 @@ def relay_click_topic(spark: SparkSession, records: DataFrame, out_dir: str, che
 
 
 def running_user_count_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int | None = None, base: str | None = None) -> DataFrame:
     """After each click of the feed read as a stream, the user's click count so far, with one
     counter per user in the state store; equal to ``running_user_count`` on the same rows.
 
@@ -323,7 +338,7 @@ def running_user_count_stream(spark: SparkSession, data_dir: str, source: str |
     from clickpulse.streaming.stateful import ROCKSDB_PROVIDER, OUTPUT_SCHEMA, running_count_stream
 
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    base = stream_folder(spark, "running-count")
+    base = base or stream_folder(spark, "running-count")
     hits = read_stream_table(spark, source, "page_hits", max_files) if source \
         else _source(spark, data_dir, "page_hits", max_files)
     query = (running_count_stream(hits).writeStream.format("parquet")
@@ -334,7 +349,7 @@ def running_user_count_stream(spark: SparkSession, data_dir: str, source: str |
 
 
 def user_count_upsert_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                             max_files: int | None = None) -> DataFrame:
+                             max_files: int | None = None, base: str | None = None) -> DataFrame:
     """Per-user counts of good click records from a topic stream, published as keyed upserts
     (``msg_key`` user, ``msg_value`` ``'user,count'``); returns what a compacted topic holds at
     the end, equal to ``user_count_upsert``.
@@ -344,7 +359,7 @@ def user_count_upsert_stream(spark: SparkSession, data_dir: str, source: str | N
     """
     from clickpulse.sources.topics import RECORD_ID, parse_click_records
 
-    base = stream_folder(spark, "user-upserts")
+    base = base or stream_folder(spark, "user-upserts")
     records = read_stream_table(spark, source, "topic_records", max_files) if source \
         else _source(spark, data_dir, "topic_records", max_files)
     good = parse_click_records(records.dropDuplicates(RECORD_ID)).where("ok")

@@ -8,27 +8,16 @@ results across stops and restarts.
 
 from __future__ import annotations
 
-import os
-import tempfile
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.session import scratch_path
 
 
 def stream_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a stream's checkpoint and outputs under the shared folder.
-
-    On a local session without ``spark.checkpoint.dir`` a local scratch
-    folder is configured first; on a cluster the setting is required.
-    """
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        local = tempfile.mkdtemp(prefix="clickpulse-")
-        spark.conf.set("spark.checkpoint.dir", local)
-        spark.sparkContext.setCheckpointDir(local)
+    """A fresh folder for a stream's checkpoint and outputs under the cluster's shared folder."""
     return scratch_path(spark, purpose)
 
 
@@ -42,9 +31,13 @@ def run_available(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
     ``<sink_dir>/main``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        outputs = per_batch(batch, batch_id) if per_batch else {"main": batch}
-        for name, out in outputs.items():
-            out.write.mode("overwrite").parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
+        batch.persist()  # several outputs read it
+        try:
+            outputs = per_batch(batch, batch_id) if per_batch else {"main": batch}
+            for name, out in outputs.items():
+                out.write.mode("overwrite").parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     query = (stream.writeStream.outputMode(output_mode)
              .option("checkpointLocation", checkpoint_dir)
@@ -56,7 +49,10 @@ def run_available(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
 
 def read_output(spark: SparkSession, sink_dir: str, name: str, schema: str) -> DataFrame:
     """All micro-batch outputs of ``name`` (with ``batch_id``), or an empty frame."""
-    path = f"{sink_dir}/{name}"
-    if path.startswith("/") and not os.path.exists(path):
-        return spark.createDataFrame([], f"{schema}, batch_id int")
-    return spark.read.schema(f"{schema}, batch_id int").parquet(path)
+    schema = f"{schema}, batch_id int"
+    try:
+        return spark.read.schema(schema).parquet(f"{sink_dir}/{name}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch has ended yet

@@ -100,13 +100,13 @@ def test_reconcile_on_tables(spark, data_dir):
     assert_same_rows(rows_of_spark(out), model_reconcile(pays, receipts, 10_000), "reconcile")
 
 
-@pytest.mark.parametrize("max_hot_keys", [None, 3, 1000])
-def test_history_join_salting_keeps_every_pair(spark, small_dir, max_hot_keys):
+@pytest.mark.parametrize("busy", ["left", "right", "both"])
+def test_history_join_keeps_every_pair_of_busy_keys(spark, busy):
     from clickpulse.operators.joins import history_join
-    from clickpulse.sources.tables import read_table
-    hits = read_table(spark, small_dir, "page_hits").where("uname IS NOT NULL").select("uname", "arrival_seq")
-    scores = read_table(spark, small_dir, "user_scores").where("uname IS NOT NULL").select("uname", "score_id")
-    plain = rows_of_spark(hits.join(scores, "uname"))
-    salted = rows_of_spark(history_join(hits, scores, "uname", max_hot_keys=max_hot_keys, salt_buckets=7)
-                           .select("uname", "arrival_seq", "score_id"))
-    assert_same_rows(salted, plain, "history_join")
+    n_left, n_right = {"left": (500, 3), "right": (3, 500), "both": (120, 90)}[busy]
+    left = [("busy", i) for i in range(n_left)] + [("calm", -1), ("calm", -2), ("alone", -3), (None, -4)]
+    right = [("busy", i) for i in range(n_right)] + [("calm", -1), (None, -4)]
+    a = spark.createDataFrame(left, "uname string, click long").repartition(4)
+    b = spark.createDataFrame(right, "uname string, score long").repartition(4)
+    pairs = rows_of_spark(history_join(a, b, "uname", rows_per_task=40).select("uname", "click", "score"))
+    assert_same_rows(pairs, [(u, c, s) for u, c in left for v, s in right if u and u == v], "history_join")
