@@ -60,8 +60,13 @@ def example_findings(spark: SparkSession, n: int = 4000, seed: int = 7) -> DataF
     rng = random.Random(seed)
     hexa, alnum = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     syllables = "an er the in on st re en ti le la de ou ment que tion ing ble".split()
-    draw = lambda chars, k: "".join(rng.choices(chars, k=k))
-    words = lambda k: " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(k))
+
+    def draw(chars: str, k: int) -> str:
+        return "".join(rng.choices(chars, k=k))
+
+    def words(k: int) -> str:
+        return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(k))
+
     rows = []
     for i in range(n):
         label, before, path = i % 2, words(6), rng.choice(["src3", "app/main.py", "docs/guide.md", "deploy/env"])
