@@ -27,6 +27,10 @@ from clickpulse.sources.tables import read_table
 BLOCK_IDS = 1 << 20
 #: A pair that occurs less often stays as it is.
 FREQUENT = 64
+#: Words that a task remembers; it runs one Python process, so there is room for more.
+REMEMBERED = 1 << 20
+#: Cells that pairs are counted in first, a prime.
+CELLS = 1_048_573
 
 
 def compress(ids: np.ndarray, frequent: int = FREQUENT) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -38,7 +42,8 @@ def compress(ids: np.ndarray, frequent: int = FREQUENT) -> tuple[int, np.ndarray
     symbols, rules = ids.astype("i8"), [np.empty((0, 2), "i8")]
     while len(symbols) > 1:
         pairs = symbols[:-1] * top + symbols[1:]
-        kinds, counts = np.unique(pairs, return_counts=True)
+        cells = pairs % CELLS  # a pair cannot be frequent in a cell that is not
+        kinds, counts = np.unique(pairs[np.bincount(cells, minlength=CELLS)[cells] >= frequent], return_counts=True)
         kinds = kinds[counts >= frequent]
         if not len(kinds):
             break
@@ -107,7 +112,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         for batch in batches:
             for one, body in zip(batch["doc_id"].astype(object), batch["text"]):
                 held.append(None if pd.isna(one) else one)
-                ids.append(np.append(encoder(tokenizer).ids(body), np.int32(end_id)))
+                ids.append(np.append(encoder(tokenizer, REMEMBERED).ids(body), np.int32(end_id)))
                 size += len(ids[-1])
                 if size >= block_ids:
                     yield closed()
@@ -132,12 +137,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 ids, ends = decompress(row.base, row.left, row.right, row.symbols).astype("<i4"), np.cumsum(row.sizes)
-                yield pd.DataFrame({
-                    "doc_id": pd.Series(list(row.doc_ids), dtype=object), "part": row.part, "block": row.block,
-                    "before": ends - row.sizes, "ids": [i.tobytes() for i in np.split(ids, ends[:-1])]})
+                yield pd.DataFrame({"doc_id": pd.Series(list(row.doc_ids), dtype=object), "start": row.at + ends - row.sizes,
+                                    "ids": [i.tobytes() for i in np.split(ids, ends[:-1])]})
 
-    docs = files.mapInPandas(documents, T.StructType([T.StructField("doc_id", key), *T.StructType.fromDDL(
-        "part int, block int, before long, ids binary")]))
     sizes = files.select("part", "block", F.aggregate(
         "sizes", F.lit(0).cast("long"), lambda total, x: total + x).alias("size"))
     # First over the few parts, then inside each: no task sorts all blocks.
@@ -147,7 +149,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", F.coalesce(F.sum("size").over(earlier[0]), F.lit(0)).alias("part_start"))
     starts = (sizes.withColumn("block_start", F.coalesce(F.sum("size").over(earlier[1]), F.lit(0)))
               .join(parts, "part").select("part", "block", (F.col("part_start") + F.col("block_start")).alias("at")))
-    return docs.join(starts, ["part", "block"]).select("doc_id", (F.col("at") + F.col("before")).alias("start"), "ids")
+    # Starts meet the files while they are still compressed.
+    return files.join(starts, ["part", "block"]).mapInPandas(documents, T.StructType([
+        T.StructField("doc_id", key), T.StructField("start", T.LongType()), T.StructField("ids", T.BinaryType())]))
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

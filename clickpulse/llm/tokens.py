@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -37,12 +38,15 @@ _UNITS = re.compile(rf" ?{_SOLID}+|{_SPACE}+(?!{_SOLID})|{_SPACE}")
 #: Latin letters before punctuation are encoded apart from it; an apostrophe may bind them.
 _PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-&(-/:-@\[-`{-~]|\Z)|.+", re.S)
 _BLANK = re.compile(r"[ \t-\r]+")
+#: White space other than single spaces and line breaks between words; NUL marks cuts.
+_UNEVEN = re.compile(r"[ \n][ \n]|[\x00\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class WordEncoder:
     """Encodes text word by word and remembers the ids of each word."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self._remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
@@ -57,30 +61,36 @@ class WordEncoder:
         if not self._keeps_space:
             return _BLANK.split(text)
         if not any(t in text for t in self._special):
-            return _UNITS.findall(text)
+            if _UNEVEN.search(text):
+                return _UNITS.findall(text)
+            return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")  # the same units, but faster
         # White space before a special token is the end of its stretch of text.
         stretches = re.split(f"({'|'.join(map(re.escape, self._special))})", text)
         return [u for i, t in enumerate(stretches) for u in ([t] if i % 2 else _UNITS.findall(t))]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of new words; their parts are remembered too."""
+        known, fresh = self._known, {}
         parts = {w: _PARTS.findall(w) if len(w) <= LONGEST else [w] for w in words}
-        new = list({p for ps in parts.values() for p in ps if p not in self._known})
-        ids = {p: np.array(e.ids, "<i4").tobytes()
-               for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        known = {w: b"".join([ids[p] if p in ids else self._known[p] for p in ps]) for w, ps in parts.items()}
-        self._known.update((w, i) for w, i in (ids | known).items() if len(w) <= LONGEST)
-        return known
+        new = list({p for ps in parts.values() for p in ps if p not in known})
+        for part, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            fresh[part] = array("i", e.ids).tobytes()
+        for word, ps in parts.items():
+            if len(ps) != 1:
+                fresh[word] = b"".join([fresh[p] if p in fresh else known[p] for p in ps])
+        known.update(fresh if len(max(fresh, key=len, default="")) <= LONGEST else
+                     {w: i for w, i in fresh.items() if len(w) <= LONGEST})
+        return fresh
 
     def ids(self, text: str) -> np.ndarray:
         """Token ids of a text, without special tokens around it."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > self._remembered:
             self._known.clear()
         units = self._units(text)
         found = list(map(self._known.get, units))
         if None in found:
             new = self._learn({u for u, f in zip(units, found) if f is None})
-            found = [new[u] if f is None else f for u, f in zip(units, found)]
+            found = [(new[u] if u in new else self._known[u]) if f is None else f for u, f in zip(units, found)]
         return np.frombuffer(b"".join(found), "<i4")
 
     def _spans(self, text: str, at: int) -> list[tuple[int, int, int]]:
@@ -141,9 +151,9 @@ def _agreed(side: list[tuple[int, int, int]], over: list[tuple[int, int, int]],
 
 
 @cache
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> WordEncoder:
     """One encoder for each tokenizer file and Python process."""
-    return WordEncoder(path)
+    return WordEncoder(path, remembered)
 
 
 def _halves(text: str, piece: int) -> list[str]:
