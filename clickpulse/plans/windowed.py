@@ -204,7 +204,8 @@ def tumble_all_latest(spark: SparkSession, data_dir: str, size_ms: int = TEN_SEC
                       "_pick.arrival_seq")
 
 
-def _event_sessions(spark: SparkSession, data_dir: str, gap_ms: int) -> DataFrame:
+def event_sessions(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES) -> DataFrame:
+    """All clicks with a user and a time, each with the start of its session."""
     hits = _hits(spark, data_dir).where("uname IS NOT NULL AND ts IS NOT NULL") \
         .select("uname", "url", "ts", "ingest_time", "arrival_seq")
     order = [F.col("ts"), F.col("ingest_time"), F.col("arrival_seq")]
@@ -217,14 +218,14 @@ def session_count(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES
     Clicks exactly ``gap`` apart stay in one session; the session ends at the
     last click plus the gap.
     """
-    rows = _event_sessions(spark, data_dir, gap_ms)
+    rows = event_sessions(spark, data_dir, gap_ms)
     out = rows.groupBy("uname", "session_start").agg(F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("_last"))
     return out.select("uname", "session_start", (F.col("_last") + F.lit(gap_ms)).alias("session_end"), "cnt")
 
 
 def session_stats(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES) -> DataFrame:
     """Per user session: clicks, distinct URLs, duration and the path in event-time order."""
-    rows = _event_sessions(spark, data_dir, gap_ms)
+    rows = event_sessions(spark, data_dir, gap_ms)
     visit = F.when(F.col("url").isNotNull(),
                    F.struct(F.col("ts"), F.col("ingest_time"), F.col("arrival_seq"), F.col("url")))
     out = rows.groupBy("uname", "session_start").agg(
@@ -238,7 +239,7 @@ def session_stats(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES
 
 def session_top_urls(spark: SparkSession, data_dir: str, gap_ms: int = FIVE_MINUTES, n: int = 3) -> DataFrame:
     """The ``n`` most visited URLs of each user session (ties: smallest URL), with rank and visits."""
-    rows = _event_sessions(spark, data_dir, gap_ms).where("url IS NOT NULL")
+    rows = event_sessions(spark, data_dir, gap_ms).where("url IS NOT NULL")
     visits = rows.groupBy("uname", "session_start", "url").agg(F.count(F.lit(1)).alias("cnt"))
     top = ranking.top_n(visits, ["uname", "session_start"], "url", "cnt", n)
     return top.select("uname", "session_start", F.col("rank").cast("int").alias("rank"), "url", "cnt")
