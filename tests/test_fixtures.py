@@ -1,8 +1,7 @@
-"""Small hand-built inputs with known results, run through the jobs themselves.
+"""Small scenarios with known results, each built around one rule of the jobs.
 
-All rows here are made up for the test: nine clicks of four users, a few
-scores, orders, receipts and sign-in attempts, chosen to sit on window
-edges, interval-join bounds and sequence time limits.
+The visits to a tea shop below are made up for these tests: times on both sides
+of a window's edge, at both ends of a join's interval, and exactly at a limit.
 """
 
 from __future__ import annotations
@@ -12,13 +11,15 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpulse.plans import ingest, joins, lateness, patterns, running, windowed
+from clickpulse.sinks.files import layout
 from clickpulse.sources import tables
 
-CLICKS = [("Alice", "./home", 1000), ("Bob", "./cart", 2000), ("Bob", "./home", 3000),
-          ("Bob", "./prod?id=1", 4000), ("Bob", "./fav", 5000), ("Bob", "./home", 6000),
-          ("Cary", "./home", 8000), ("Mary", "./prod?id=1", 10000), ("Alice", "./home", 12000)]
+# The last moment of a window, the first of the next, and both sides of a half window.
+VISITS = [("ines", "./tea", 19_999), ("ines", "./tea", 20_000), ("oskar", "./cups", 20_000), ("yuki", "./cups", 24_999),
+          ("yuki", "./maps", 25_000), ("ines", "./cups", 29_999), ("oskar", "./tea", 41_000)]
 
 
 def _write(spark, folder, name, rows):
@@ -31,133 +32,120 @@ def _hits(clicks):
     return [(i, i, u, url, ts, base + dt.timedelta(seconds=i)) for i, (u, url, ts) in enumerate(clicks, start=1)]
 
 
+@pytest.fixture
+def folder(scratch_dir):
+    return os.path.join(scratch_dir, f"fixture-{uuid.uuid4().hex[:8]}")
+
+
 @pytest.fixture(scope="module")
-def click_dir(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, f"fixture-{uuid.uuid4().hex[:8]}")
-    _write(spark, folder, "page_hits", _hits(CLICKS))
-    _write(spark, folder, "user_scores", [(1, "Alice", 20, 2000), (2, "Bob", 25, 5000), (3, "Bob", 29, 6000),
-                                          (4, "Alice", 10, 11000), (5, "Cary", 15, 16000)])
-    return folder
+def shop(spark, scratch_dir):
+    path = os.path.join(scratch_dir, f"fixture-{uuid.uuid4().hex[:8]}")
+    _write(spark, path, "page_hits", _hits(VISITS))
+    return path
 
 
 def _rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_tumbling_counts_per_user(spark, click_dir):
-    got = _rows(windowed.user_window_count(spark, click_dir), "uname", "window_start", "cnt")
-    assert got == [("Alice", 0, 1), ("Alice", 10000, 1), ("Bob", 0, 5), ("Cary", 0, 1), ("Mary", 10000, 1)]
-
-
-def test_url_counts_and_top_n(spark, click_dir):
-    got = _rows(windowed.url_view_count(spark, click_dir), "window_start", "url", "cnt")
-    assert got == [(0, "./cart", 1), (0, "./fav", 1), (0, "./home", 4), (0, "./prod?id=1", 1),
-                   (10000, "./home", 1), (10000, "./prod?id=1", 1)]
-    top = _rows(windowed.window_top_n(spark, click_dir), "window_start", "rank", "url")
-    assert top == [(0, 1, "./home"), (0, 2, "./cart"), (0, 3, "./fav"), (10000, 1, "./home"),
-                   (10000, 2, "./prod?id=1")]
-
-
-def test_pv_uv(spark, click_dir):
-    got = _rows(windowed.pv_uv(spark, click_dir), "window_start", "pv", "uv", "pv_per_uv")
-    assert got == [(0, 7, 3, 7 / 3), (10000, 2, 2, 1.0)]
-
-
-def test_hop_and_cumulate(spark, click_dir):
-    hop = _rows(windowed.hop_count(spark, click_dir), "window_start", "uname", "cnt")
-    assert hop == [(-5000, "Alice", 1), (-5000, "Bob", 3), (0, "Alice", 1), (0, "Bob", 5), (0, "Cary", 1),
-                   (5000, "Alice", 1), (5000, "Bob", 2), (5000, "Cary", 1), (5000, "Mary", 1),
-                   (10000, "Alice", 1), (10000, "Mary", 1)]
-    cum = _rows(windowed.cumulate_count(spark, click_dir), "window_start", "window_end", "uname", "cnt")
-    assert cum == [(0, 5000, "Alice", 1), (0, 5000, "Bob", 3), (0, 10000, "Alice", 1), (0, 10000, "Bob", 5),
-                   (0, 10000, "Cary", 1), (10000, 15000, "Alice", 1), (10000, 15000, "Mary", 1),
-                   (10000, 20000, "Alice", 1), (10000, 20000, "Mary", 1)]
-
-
-def test_running_values(spark, click_dir):
-    avg = _rows(running.moving_avg(spark, click_dir), "arrival_seq", "avg_ts")
-    assert [a for _, a in avg] == [1000, 2000, 2500, 3000, 4000, 5000, 8000, 10000, 6500]
-    latest = _rows(running.latest_by_key(spark, click_dir), "uname", "arrival_seq")
-    assert latest == [("Alice", 9), ("Bob", 6), ("Cary", 7), ("Mary", 8)]
-    path = {r["uname"]: (r["path"], r["last_ts"]) for r in running.running_path(spark, click_dir).collect()}
-    assert path["Bob"] == ("./cart, ./home, ./prod?id=1, ./fav, ./home", 6000)
-    leaders = _rows(running.most_active_user(spark, click_dir), "arrival_seq", "leader", "leader_cnt")
-    assert [(l, c) for _, l, c in leaders] == [("Alice", 1), ("Bob", 1), ("Bob", 2), ("Bob", 3), ("Bob", 4),
-                                              ("Bob", 5), ("Bob", 5), ("Bob", 5), ("Bob", 5)]
-    counts = _rows(running.user_count(spark, click_dir), "uname", "cnt")
-    assert counts == [("Alice", 2), ("Bob", 5), ("Cary", 1), ("Mary", 1)]
-    ops = [r["op"] for r in running.user_count_changelog(spark, click_dir).collect()]
-    assert (len(ops), ops.count("+I"), ops.count("-U"), ops.count("+U")) == (14, 4, 5, 5)
-    blocks = _rows(running.count_window_avg(spark, click_dir), "uname", "block_no", "avg_ts")
-    assert blocks == [("Bob", 1, 4000)]
-
-
-def test_periodic_counts(spark, click_dir):
-    ticks = _rows(running.periodic_count(spark, click_dir), "uname", "tick_ts", "cnt")
-    assert ticks == [("Alice", 11000, 1), ("Bob", 12000, 5)]
-
-
-def test_window_and_interval_joins(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, f"fixture-{uuid.uuid4().hex[:8]}")
-    left = [("Alice", "./home", 1000), ("Bob", "./cart", 2000), ("Alice", "./home", 3000), ("Bob", "./fav", 5000),
-            ("Cary", "./home", 8000), ("Bob", "./cart", 10000), ("Cary", "./home", 12000),
-            ("Alice", "./home", 15000), ("Mary", "./home", 18000)]
-    _write(spark, folder, "page_hits", _hits(left))
-    _write(spark, folder, "user_scores", [(1, "Alice", 20, 2000), (2, "Bob", 25, 5000), (3, "Bob", 29, 6000),
-                                          (4, "Alice", 10, 11000), (5, "Cary", 15, 16000)])
-    both = {("Alice", 1000, 2000), ("Alice", 3000, 2000), ("Alice", 15000, 11000), ("Bob", 2000, 5000),
-            ("Bob", 5000, 5000), ("Bob", 5000, 6000)}
-    window = set(_rows(joins.window_join(spark, folder), "uname", "left_ts", "right_ts"))
-    interval = set(_rows(joins.interval_join(spark, folder), "uname", "left_ts", "right_ts"))
-    assert window == both | {("Bob", 2000, 6000), ("Cary", 12000, 16000)}
-    # Bob 2000/5000 sits on the upper bound and Bob 10000/5000 on the lower bound.
-    assert interval == both | {("Bob", 10000, 5000), ("Bob", 10000, 6000)}
-
-
-def test_reconcile_and_timeouts(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, f"fixture-{uuid.uuid4().hex[:8]}")
-    _write(spark, folder, "order_events", [
-        (1, "order-0001", "Alice", "create", 1000), (2, "order-0002", "Alice", "create", 2000),
-        (3, "order-0001", "Alice", "modify", 5000), (4, "order-0002", "Alice", "modify", 8000),
-        (5, "order-0001", "Alice", "pay", 10000), (6, "order-0003", "Bob", "create", 15000),
-        (7, "order-0003", "Bob", "pay", 18000)])
-    _write(spark, folder, "pay_receipts", [(1, "order-0001", 256.0, "walletpay", 12000),
-                                           (2, "order-0002", 89.0, "chatpay", 19000)])
-    got = _rows(patterns.reconcile(spark, folder), "order_id", "status", "alert_ts")
-    assert got == [("order-0001", "matched", None), ("order-0002", "missing_left", 29000),
-                   ("order-0003", "missing_right", 28000)]
+def test_a_window_holds_its_start_but_not_its_end(spark, shop):
+    assert _rows(windowed.user_window_count(spark, shop), "uname", "window_start", "cnt") == [
+        ("ines", 10_000, 1), ("ines", 20_000, 2), ("oskar", 20_000, 1), ("oskar", 40_000, 1), ("yuki", 20_000, 2)]
+    assert _rows(windowed.pv_uv(spark, shop), "window_start", "pv", "uv", "pv_per_uv") == [
+        (10_000, 1, 1, 1.0), (20_000, 5, 3, 5 / 3), (40_000, 1, 1, 1.0)]
+
+
+def test_equal_counts_rank_by_url(spark, shop):
+    assert _rows(windowed.window_top_n(spark, shop), "window_start", "rank", "url", "cnt") == [
+        (10_000, 1, "./tea", 1), (20_000, 1, "./cups", 3), (20_000, 2, "./maps", 1), (20_000, 3, "./tea", 1),
+        (40_000, 1, "./tea", 1)]
+
+
+def test_half_windows_overlap_or_grow(spark, shop):
+    hop = windowed.hop_count(spark, shop).where("uname = 'yuki'")
+    assert _rows(hop, "window_start", "cnt") == [(15_000, 1), (20_000, 2), (25_000, 1)]
+    grown = windowed.cumulate_count(spark, shop).where("uname = 'yuki'")
+    assert _rows(grown, "window_start", "window_end", "cnt") == [(20_000, 25_000, 1), (20_000, 30_000, 2)]
+
+
+def test_running_values_follow_arrivals(spark, shop):
+    leaders = _rows(running.most_active_user(spark, shop), "arrival_seq", "leader", "leader_cnt")
+    # After the fifth visit two users are level, and the one who came last leads.
+    assert [x[1:] for x in leaders] == [("ines", 1), ("ines", 2), ("ines", 2), ("ines", 2), ("yuki", 2), ("ines", 3), ("ines", 3)]
+    means = running.moving_avg(spark, shop).where("uname = 'ines'")
+    assert _rows(means, "arrival_seq", "avg_ts") == [(1, 19_999), (2, 19_999), (6, 23_332)]
+    assert _rows(running.latest_by_key(spark, shop), "uname", "arrival_seq") == [("ines", 6), ("oskar", 7), ("yuki", 5)]
+
+
+def test_ticks_go_on_until_the_last_time_of_the_feed(spark, folder):
+    _write(spark, folder, "page_hits", _hits([*VISITS, (None, "./tea", 45_000)]))
+    ticks = _rows(running.periodic_count(spark, folder), "uname", "tick_ts", "cnt")
+    # The click without a user has no ticks of its own but lets the third user's second one fall due.
+    assert ticks == [("ines", 29_999, 3), ("ines", 39_999, 3), ("oskar", 30_000, 1), ("oskar", 40_000, 1),
+                     ("yuki", 34_999, 2), ("yuki", 44_999, 2)]
+
+
+def test_both_ends_of_the_join_interval_count(spark, folder):
+    _write(spark, folder, "page_hits", _hits([("ines", "./tea", 50_000), ("oskar", "./tea", 50_000)]))
+    times = [44_999, 45_000, 49_999, 53_000, 53_001, 59_999, 60_000]
+    _write(spark, folder, "user_scores", [(i, "ines", 7, t) for i, t in enumerate(times)])
+    assert _rows(joins.interval_join(spark, folder), "uname", "right_ts") == [("ines", t) for t in (45_000, 49_999, 53_000)]
+    assert _rows(joins.window_join(spark, folder), "uname", "right_ts") == [("ines", t) for t in (53_000, 53_001, 59_999)]
+    assert joins.history_join(spark, folder).count() == len(times)
+
+
+def test_receipts_match_up_to_the_tolerance(spark, folder):
+    pays = {"exact": 100_000, "over": 200_000, "after": 309_000, "twice": 400_000}
+    receipts = [("exact", 110_000), ("over", 210_001), ("after", 300_000), ("twice", 400_500), ("twice", 400_900)]
+    _write(spark, folder, "order_events", [(i, o, "ines", "pay", t) for i, (o, t) in enumerate(pays.items())])
+    _write(spark, folder, "pay_receipts", [(i, o, 4.5, "cardlink", t) for i, (o, t) in enumerate(receipts)])
+    got = patterns.reconcile(spark, folder).select("order_id", "status", F.coalesce("alert_ts", F.lit(0)).alias("alert"))
+    assert _rows(got, "order_id", "status", "alert") == [
+        ("after", "matched", 0), ("exact", "matched", 0), ("over", "missing_left", 220_001), ("over", "missing_right", 210_000),
+        ("twice", "matched", 0), ("twice", "missing_left", 410_900)]
+
+
+def test_a_payment_after_a_quarter_of_an_hour_is_too_late(spark, folder):
     _write(spark, folder, "order_events", [
-        (1, "order_1", "user_1", "create", 1000), (2, "order_2", "user_2", "create", 2000),
-        (3, "order_1", "user_1", "modify", 10000), (4, "order_1", "user_1", "pay", 60000),
-        (5, "order_3", "user_2", "create", 600000), (6, "order_3", "user_2", "pay", 1200000)])
-    out = _rows(patterns.order_pay_timeouts(spark, folder), "order_id", "status", "timeout_ts")
-    assert out == [("order_1", "paid", None), ("order_2", "timeout", 902000), ("order_3", "paid", None)]
-
-
-def test_sign_in_sequences(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, f"fixture-{uuid.uuid4().hex[:8]}")
-    _write(spark, folder, "login_attempts", [
-        (1, "user_1", "192.168.0.1", "fail", 2000), (2, "user_1", "192.168.0.2", "fail", 3000),
-        (3, "user_2", "192.168.1.29", "fail", 4000), (4, "user_1", "171.56.23.10", "fail", 5000),
-        (5, "user_2", "192.168.1.29", "success", 6000), (6, "user_2", "192.168.1.29", "fail", 7000),
-        (7, "user_2", "192.168.1.29", "fail", 8000)])
-    alerts = _rows(patterns.login_fail_alerts(spark, folder), "user_id", "first_ts", "second_ts", "third_ts")
-    assert alerts == [("user_1", 2000, 3000, 5000)]
-    fates = _rows(patterns.login_fail_timeouts(spark, folder), "attempt_id", "outcome", "timeout_ts")
-    assert fates == [(1, "matched", None), (2, "timeout", 13000), (3, "broken", None), (4, "timeout", 15000),
-                     (6, "timeout", 17000), (7, "timeout", 18000)]
-
-
-def test_span_equal_to_limit_does_not_match(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, f"fixture-{uuid.uuid4().hex[:8]}")
-    _write(spark, folder, "login_attempts", [(1, "u", None, "fail", 0), (2, "u", None, "fail", 5000),
-                                             (3, "u", None, "fail", 10000), (4, "u", None, "fail", 10000)])
-    alerts = _rows(patterns.login_fail_alerts(spark, folder), "first_attempt_id", "third_ts")
-    assert alerts == [(2, 10000)]
-
-
-def test_late_clicks(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, f"fixture-{uuid.uuid4().hex[:8]}")
+        (1, "quick", "yuki", "create", 5_000), (2, "slow", "yuki", "create", 5_000), (3, "never", "yuki", "create", 7_000),
+        (4, "quick", "yuki", "pay", 904_999), (5, "slow", "yuki", "pay", 905_001)])
+    got = patterns.order_pay_timeouts(spark, folder).select("order_id", "status", F.coalesce("timeout_ts", F.lit(0)).alias("at"))
+    assert _rows(got, "order_id", "status", "at") == [("never", "timeout", 907_000), ("quick", "paid", 0), ("slow", "timeout", 905_000)]
+
+
+def test_three_failures_must_touch_and_be_quick(spark, folder):
+    tries = {"near": [(0, "fail"), (4_000, "fail"), (9_999, "fail")], "limit": [(0, "fail"), (4_000, "fail"), (10_000, "fail")],
+             "unknown": [(0, "fail"), (1, "fail"), (2, None), (3, "fail")], "four": [(5, "fail"), (6, "fail"), (7, "fail"), (8, "fail")]}
+    rows = [(u, t, s) for u, attempts in tries.items() for t, s in attempts]
+    _write(spark, folder, "login_attempts", [(i, u, None, s, t) for i, (u, t, s) in enumerate(rows)])
+    assert _rows(patterns.login_fail_alerts(spark, folder), "user_id", "first_ts", "third_ts") == [
+        ("four", 5, 7), ("four", 6, 8), ("near", 0, 9_999)]
+
+
+def test_merged_feeds_are_as_late_as_the_later_one(spark, folder):
+    start = dt.datetime(2026, 5, 4)
+    _write(spark, folder, "page_hits", [(i, i, "ines", "./tea", t, start + dt.timedelta(seconds=s))
+                                        for i, (s, t) in enumerate([(0, 50_000), (2, 40_000), (4, 90_000)])])
+    _write(spark, folder, "topic_records", [(None, f"yuki, ./tea, {t}".encode(), "clicks", 0, i, start + dt.timedelta(seconds=s), 0)
+                                            for i, (s, t) in enumerate([(1, 30_000), (3, 70_000)])])
+    got = lateness.union_progress(spark, folder, delay_ms=999).orderBy("arrival_time").collect()
+    assert [(r.hits_watermark, r.topic_watermark, r.watermark) for r in got] == [
+        (49_000, None, None), (49_000, 29_000, 29_000), (49_000, 29_000, 29_000), (49_000, 69_000, 49_000), (89_000, 69_000, 69_000)]
+
+
+@pytest.mark.parametrize("how, files", [("single", 1), ("even", 4), ("random", 4), ("key", 4)])
+def test_layouts_keep_all_rows(spark, how, files):
+    rows = spark.range(2000).withColumn("k", F.col("id") % 7)
+    placed = layout(rows, how, files, "k").withColumn("file", F.spark_partition_id())
+    sizes = [r["count"] for r in placed.groupBy("file").count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) <= files
+    if how in ("even", "random"):
+        assert len(sizes) == files and max(sizes) < (502 if how == "even" else 700)
+    if how == "key":
+        assert placed.select("k", "file").distinct().count() == 7
+
+
+def test_late_clicks(spark, folder):
     _write(spark, folder, "page_hits", _hits([("a", "./home", 1000), ("a", "./home", 12000),
                                               ("a", "./home", 8000), ("a", "./home", 17000),
                                               ("a", "./home", 9000)]))
@@ -171,16 +159,12 @@ def test_late_clicks(spark, scratch_dir):
     assert emitted == [(0, 1, 1, "close"), (0, 2, 2, "amendment")]
 
 
-def test_word_counts(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, f"fixture-{uuid.uuid4().hex[:8]}")
-    lines = ["hello world", "hello spark", "hello java", "how are you", "fine thank you", "and you",
-             "", "   ", "a  b "]
-    _write(spark, folder, "text_lines", [(i, "words.txt", line) for i, line in enumerate(lines)])
+def test_empty_words_between_spaces_count(spark, folder):
+    lines = ["green tea", "  tea", "", "    ", "tea  pot "]
+    _write(spark, folder, "text_lines", [(i, "menu.txt", line) for i, line in enumerate(lines)])
     counts = dict(_rows(ingest.word_count_batch(spark, folder), "word", "cnt"))
-    assert counts["hello"] == 3 and counts["you"] == 3
-    # The empty line gives one empty token, the blank line none, the double space one more.
-    assert counts[""] == 2 and counts["a"] == 1 and counts["b"] == 1
-    assert sum(counts.values()) == 14 + 2 + 2
+    # Two before the second line's word, one for the empty line, none for the blank one, one in the last.
+    assert counts == {"green": 1, "tea": 3, "pot": 1, "": 4}
 
 
 EMPTY_JOBS = [windowed.window_top_n, windowed.pv_uv, windowed.session_stats, windowed.dynamic_session_count,
