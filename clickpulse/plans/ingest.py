@@ -1,12 +1,14 @@
 """Ingest jobs: raw click logs, CSV readings, message-bus records and text lines.
 
 Jobs that write files put them in ``out_dir`` when given, otherwise under the
-session's shared folder (``spark.checkpoint.dir``); with neither they only
-return the rows they would write.
+session's shared folder (``spark.checkpoint.dir``), which must then be set.  Topic
+jobs store their messages there too and hand them to ``publish``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,22 +16,23 @@ from clickpulse.functions.columns import csv_line, render_click
 from clickpulse.operators import ranking, words
 from clickpulse.session import scratch_path
 from clickpulse.sinks import files
+from clickpulse.sinks.topics import deliver
 from clickpulse.sources import click_log, topics
 from clickpulse.sources.tables import read_table
 
 
-def _output_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str | None:
-    if out_dir:
-        return out_dir
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return scratch_path(spark, purpose)
-    return None
+Publish = Callable[[DataFrame], None]
+
 
+def parse_click_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and type every raw log line; bad lines keep null fields and ``ok = false``.
 
-def parse_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and type every raw log line; bad lines keep null fields and ``ok = false``."""
+    Good lines go to the output ``ok=true``, bad ones to the quarantine ``ok=false``, both
+    with the line itself and the reason why it is bad.
+    """
     parsed = click_log.parse_click_log(read_table(spark, data_dir, "access_lines"))
-    return parsed.select("line_id", "file_name", "ok", "uname", "url", "ts")
+    written = files.write_apart(parsed, out_dir or scratch_path(spark, "click-log"), "ok")
+    return written.select("line_id", "file_name", "ok", "uname", "url", "ts")
 
 
 def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +41,6 @@ def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where("NOT ok").select("line_id", "file_name", "line", "reason")
 
 
-def split_click_log(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
-    """Write good lines to a click table and bad lines, with the reason, to a quarantine table."""
-    parsed = click_log.parse_click_log(read_table(spark, data_dir, "access_lines")).cache()
-    good, bad = f"{out_dir}/clicks", f"{out_dir}/quarantine"
-    parsed.where("ok").select("line_id", "file_name", "uname", "url", "ts").write.mode("append").parquet(good)
-    files.write_quarantine(parsed.where("NOT ok").select("line_id", "file_name", "line", "reason"), bad)
-    parsed.unpersist()
-    return good, bad
-
-
 def click_log_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Render each good log line as a click record and archive the records as rolling text files.
 
@@ -55,11 +48,10 @@ def click_log_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     parsed = click_log.parse_click_log(read_table(spark, data_dir, "access_lines"))
     records = parsed.where("ok").select("line_id", render_click().alias("record"))
-    target = _output_dir(spark, out_dir, "click-archive")
-    if target:
-        files.write_rolling_text(records, "record", f"{target}/records")
-        files.write_quarantine(parsed.where("NOT ok").select("line_id", "file_name", "line", "reason"),
-                               f"{target}/quarantine")
+    target = out_dir or scratch_path(spark, "click-archive")
+    files.write_rolling_text(records, "record", f"{target}/records")
+    files.write_quarantine(parsed.where("NOT ok").select("line_id", "file_name", "line", "reason"),
+                           f"{target}/quarantine")
     return records
 
 
@@ -75,9 +67,8 @@ def click_csv_filter_insert(spark: SparkSession, data_dir: str, out_dir: str | N
     if busiest is None:
         return spark.createDataFrame([], "line_id bigint, url string, uname string")
     chosen = parsed.where(F.col("uname") == F.lit(busiest["value"])).select("line_id", "url", "uname")
-    target = _output_dir(spark, out_dir, "click-csv")
-    if target:
-        files.append_csv(chosen.select("url", "uname"), target)
+    target = out_dir or scratch_path(spark, "click-csv")
+    files.append_csv(chosen.select("url", "uname"), target)
     return chosen
 
 
@@ -95,14 +86,14 @@ def _good_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.parse_click_records(records).where("ok")
 
 
-def click_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_topic_relay(spark: SparkSession, data_dir: str, publish: Publish | None = None) -> DataFrame:
     """Parse click records from a topic and render them as text records for another topic."""
     good = _good_records(spark, data_dir)
-    return good.select("partition", "offset", F.col("key").alias("out_key"),
-                       render_click().alias("out_value"))
+    rows = good.select("partition", "offset", F.col("key").alias("out_key"), render_click().alias("out_value"))
+    return deliver(rows, scratch_path(spark, "click-relay"), "out_key", "out_value", publish)
 
 
-def click_topic_csv_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_topic_csv_filter(spark: SparkSession, data_dir: str, publish: Publish | None = None) -> DataFrame:
     """Keep the busiest user's click records and publish them as CSV messages."""
     good = _good_records(spark, data_dir)
     busiest = ranking.most_frequent(good, "uname").first()
@@ -110,17 +101,17 @@ def click_topic_csv_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "partition int, offset bigint, uname string, url string, ts bigint, "
                                          "out_value string")
     chosen = good.where(F.col("uname") == F.lit(busiest["value"]))
-    return chosen.select("partition", "offset", "uname", "url", "ts",
-                         csv_line("uname", "url", "ts").alias("out_value"))
+    rows = chosen.select("partition", "offset", "uname", "url", "ts", csv_line("uname", "url", "ts").alias("out_value"))
+    return deliver(rows, scratch_path(spark, "click-csv-topic"), None, "out_value", publish)
 
 
-def user_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_count_upsert(spark: SparkSession, data_dir: str, publish: Publish | None = None) -> DataFrame:
     """Each user's click-record count as an upsert message keyed by the user (final value per key)."""
     good = _good_records(spark, data_dir)
     counts = good.groupBy("uname").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.select(F.col("uname").alias("msg_key"),
-                         F.concat(F.col("uname"), F.lit(","), F.col("cnt").cast("string")).alias("msg_value"),
-                         "cnt")
+    rows = counts.select(F.col("uname").alias("msg_key"), F.concat(
+        F.col("uname"), F.lit(","), F.col("cnt").cast("string")).alias("msg_value"), "cnt")
+    return deliver(rows, scratch_path(spark, "user-counts"), "msg_key", "msg_value", publish)
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,11 +59,6 @@ def keyed_partition_write(spark: SparkSession, data_dir: str, n_files: int = 8,
     """
     hits = read_table(spark, data_dir, "page_hits") \
         .select("arrival_seq", "uname", "url", "ts", "ingest_time", "hit_id")
-    target = out_dir
-    if target is None and (spark.conf.get("spark.checkpoint.dir", None)
-                           or spark.sparkContext.getCheckpointDir()):
-        target = scratch_path(spark, "keyed-clicks")
-    if target is None:
-        return files.layout(hits, how, n_files, "uname")
+    target = out_dir or scratch_path(spark, "keyed-clicks")
     files.write_parquet_layout(hits, target, how, n_files, "uname")
     return spark.read.schema(hits.schema).parquet(target)

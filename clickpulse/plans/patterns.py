@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from clickpulse.functions.columns import window_start
 from clickpulse.operators import reconcile as rec
 from clickpulse.operators import sequences
+from clickpulse.session import scratch_path
+from clickpulse.sinks.files import write_apart
 from clickpulse.sources.tables import read_table
 
 TEN_SECONDS = 10_000
@@ -42,17 +44,23 @@ def login_fail_alerts(spark: SparkSession, data_dir: str, within_ms: int = TEN_S
                        F.get("fail_ts", 1).alias("second_ts"), F.get("fail_ts", 2).alias("third_ts"))
 
 
-def login_fail_timeouts(spark: SparkSession, data_dir: str, within_ms: int = TEN_SECONDS) -> DataFrame:
-    """Fate of every failed sign-in as the start of a triple: matched, broken or timed out."""
+def login_fail_timeouts(spark: SparkSession, data_dir: str, within_ms: int = TEN_SECONDS,
+                        out_dir: str | None = None) -> DataFrame:
+    """Fate of every failed sign-in as the start of a triple: matched, broken or timed out,
+    each fate written to its own output."""
     attempts = _attempts(spark, data_dir)
     out = sequences.attempt_outcomes(attempts, "user_id", [F.col("ts"), F.col("attempt_id")], _failed(),
                                      F.col("ts"), F.col("attempt_id"), 3, within_ms)
-    return out.select("user_id", F.col("row_id").alias("attempt_id"), "start_ts", "outcome", "timeout_ts")
+    fates = out.select("user_id", F.col("row_id").alias("attempt_id"), "start_ts", "outcome", "timeout_ts")
+    return write_apart(fates, out_dir or scratch_path(spark, "sign-ins"), "outcome")
 
 
-def order_pay_timeouts(spark: SparkSession, data_dir: str, within_ms: int = FIFTEEN_MINUTES) -> DataFrame:
-    """For each order creation, the first later payment within ``within``, or a timeout alert."""
-    return order_timeouts_of(read_table(spark, data_dir, "order_events"), within_ms)
+def order_pay_timeouts(spark: SparkSession, data_dir: str, within_ms: int = FIFTEEN_MINUTES,
+                       out_dir: str | None = None) -> DataFrame:
+    """For each order creation, the first later payment within ``within``, or a timeout alert;
+    payments and timeouts are written to outputs of their own."""
+    decided = order_timeouts_of(read_table(spark, data_dir, "order_events"), within_ms)
+    return write_apart(decided, out_dir or scratch_path(spark, "order-timeouts"), "status")
 
 
 def order_timeouts_of(events: DataFrame, within_ms: int = FIFTEEN_MINUTES) -> DataFrame:

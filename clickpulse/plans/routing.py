@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import text_or_null, url_ts_text
 from clickpulse.operators import ranking
+from clickpulse.session import scratch_path
+from clickpulse.sinks.files import write_apart
 from clickpulse.sources.tables import read_table
 
 HOME = "./home"
@@ -21,29 +23,27 @@ def _nth_busiest(hits: DataFrame, rank: int):
     return None if row is None else row["value"]
 
 
-def route_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each click's first matching route: ``hot`` (busiest user), ``home`` (the home page) or ``other``."""
+def route_first_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each click's first matching route: ``hot`` (busiest user), ``home`` (the home page) or ``other``;
+    each route is written to its own output."""
     hits = _hits(spark, data_dir)
     hot = _nth_busiest(hits, 1)
     route = F.when(F.col("uname") == F.lit(hot), "hot").when(F.col("url") == HOME, "home").otherwise("other")
-    return hits.select("arrival_seq", route.alias("route"), "uname", "url", "ts")
+    routed = hits.select("arrival_seq", route.alias("route"), "uname", "url", "ts")
+    return write_apart(routed, out_dir or scratch_path(spark, "routes"), "route")
 
 
-def write_routes(routed: DataFrame, path: str, route_col: str = "route") -> None:
-    """Write each route (or branch) to its own output folder ``<route_col>=<value>``."""
-    routed.write.mode("overwrite").partitionBy(route_col).parquet(path)
-
-
-def split_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_by_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Independent branches: ``hot`` (busiest user), ``home`` (the home page) and ``rest`` (neither);
-    a click may be in both ``hot`` and ``home``."""
+    a click may be in both ``hot`` and ``home``.  Each branch is written to its own output."""
     hits = _hits(spark, data_dir)
     hot = _nth_busiest(hits, 1)
     is_hot = F.coalesce(F.col("uname") == F.lit(hot), F.lit(False))
     is_home = F.coalesce(F.col("url") == HOME, F.lit(False))
     branches = F.filter(F.array(F.when(is_hot, F.lit("hot")), F.when(is_home, F.lit("home")),
                                 F.when(~is_hot & ~is_home, F.lit("rest"))), lambda b: b.isNotNull())
-    return hits.select(F.explode(branches).alias("branch"), "arrival_seq", "uname", "url", "ts")
+    split = hits.select(F.explode(branches).alias("branch"), "arrival_seq", "uname", "url", "ts")
+    return write_apart(split, out_dir or scratch_path(spark, "branches"), "branch")
 
 
 def conditional_expand(spark: SparkSession, data_dir: str) -> DataFrame:

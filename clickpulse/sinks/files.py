@@ -74,3 +74,9 @@ def write_parquet_layout(df: DataFrame, path: str, how: str, n_files: int, key:
                          mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet with one of the layouts of ``layout``."""
     layout(df, how, n_files, key).write.mode(mode).parquet(path)
+
+
+def write_apart(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write the rows of each value of ``column`` to an output of their own, ``<column>=<value>``, and read all back."""
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

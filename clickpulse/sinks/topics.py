@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,20 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
      .save())
 
 
+def deliver(rows: DataFrame, path: str, key: str | None, value: str,
+            publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Store messages under ``path``, publish what was stored, and return it.
+
+    ``publish`` takes ``key`` and ``value`` records, such as ``write_kafka`` with its
+    server and topic filled in; without it the stored rows are the delivery.
+    """
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if publish:
+        publish(as_records(stored, F.col(value), F.col(key) if key else None))
+    return stored
+
+
 def latest_per_key(updates: DataFrame, key: str, order: str) -> DataFrame:
     """What an upsert topic holds after compaction: the last update of every key."""
     cols = [c for c in updates.columns if c != key]

@@ -4,32 +4,62 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.plans import ingest, joins, routing
-from clickpulse.sources.tables import read_stream_table, read_table
+from clickpulse.sources.tables import SCHEMAS, read_stream_table, read_table
+from clickpulse.streaming import jobs
 from clickpulse.streaming.eventtime import interval_join_stream
 from clickpulse.streaming.jobs import relay_click_topic
 from compare import assert_same_rows, rows_of_spark
 
 
 def test_each_route_gets_its_own_output(spark, small_dir, scratch_dir):
-    routed = routing.route_first_match(spark, small_dir)
     target = os.path.join(scratch_dir, "routes")
-    routing.write_routes(routed, target)
-    folders = sorted(f for f in os.listdir(target) if f.startswith("route="))
-    assert folders == ["route=home", "route=hot", "route=other"]
-    back = spark.read.parquet(target)
-    assert_same_rows(rows_of_spark(back.select(*routed.columns)), rows_of_spark(routed), "routes")
-
-
-def test_log_split_into_clicks_and_quarantine(spark, small_dir, scratch_dir):
-    good, bad = ingest.split_click_log(spark, small_dir, os.path.join(scratch_dir, "log-split"))
-    parsed = ingest.parse_click_log(spark, small_dir)
-    assert spark.read.parquet(good).count() == parsed.where("ok").count()
-    quarantine = spark.read.parquet(bad)
-    assert quarantine.count() == parsed.where("NOT ok").count()
-    assert quarantine.where("reason IS NULL").count() == 0
+    routed = routing.route_first_match(spark, small_dir, target)
+    assert sorted(f for f in os.listdir(target) if "=" in f) == ["route=home", "route=hot", "route=other"]
+    assert routed.columns == ["arrival_seq", "route", "uname", "url", "ts"]
+    assert routed.count() == read_table(spark, small_dir, "page_hits").count()
+
+
+def test_bad_lines_go_to_a_quarantine_with_the_reason(spark, small_dir, scratch_dir):
+    target = os.path.join(scratch_dir, "log-split")
+    ingest.parse_click_log(spark, small_dir, target)
+    good, bad = (spark.read.parquet(f"{target}/ok={ok}") for ok in ("true", "false"))
+    assert good.where("reason IS NOT NULL OR ts IS NULL").isEmpty() and bad.where("reason IS NULL OR line IS NULL").isEmpty()
+    assert good.count() + bad.count() == read_table(spark, small_dir, "access_lines").count()
+
+
+def test_topic_messages_are_published_as_returned(spark, small_dir):
+    sent = []
+    counts = ingest.user_count_upsert(spark, small_dir, publish=lambda records: sent.extend(records.collect()))
+    assert sorted((bytes(r.key).decode(), bytes(r.value).decode()) for r in sent) == sorted(
+        (r.msg_key, r.msg_value) for r in counts.collect())
+
+
+STREAMS = [jobs.stream_window_top_n, jobs.stream_pv_uv, jobs.stream_login_fail_alerts, jobs.stream_late_click_count,
+           jobs.stream_reconcile, jobs.stream_order_pay_timeouts, jobs.user_count_upsert_stream]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=[j.__name__ for j in STREAMS])
+def test_streams_resume_from_any_store(spark, small_dir, scratch_dir, job):
+    base = f"file:{scratch_dir}/{job.__name__}"
+    first = rows_of_spark(job(spark, small_dir, base=base))
+    assert first
+    assert_same_rows(rows_of_spark(job(spark, small_dir, base=base)), first, "resumed without new rows")
+    assert_same_rows(first, rows_of_spark(job(spark, small_dir)), "plain path")
+
+
+def test_rows_behind_the_watermark_are_kept_aside(spark, scratch_dir):
+    folder = f"{scratch_dir}/late-attempts"
+    rows = [(1, "u", None, "fail", 1_000), (2, "u", None, "fail", 2_000), (3, "v", None, "fail", 900_000), (4, "u", None, "fail", 3_000)]
+    schema, base = SCHEMAS["login_attempts"], f"{scratch_dir}/late-base"
+    for part in (rows[:3], rows[3:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(folder)
+        jobs.stream_login_fail_alerts(spark, folder, source=folder, base=base)
+    late = jobs.late_rows(spark, base, schema.simpleString()[7:-1].replace(":", " "))
+    assert [r.attempt_id for r in late.collect()] == [4]
 
 
 def test_watermarked_interval_join_equals_table_join(spark, small_dir, scratch_dir):
