@@ -1,36 +1,65 @@
-"""Licences of files: TF-IDF similarity to known notices, else the nearest licence file above.
+"""Licences of files: TF-IDF similarity to known notices and whole texts, else the nearest licence file above.
 
 Only DataFrame functions are used.  A notice that many files share is scored once.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.storage import stored
 
-#: Usual notices of public licences; a licence may have several.
+_GNU_HEADER = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} as published by "
+    "the Free Software Foundation; either version {1} of the License, or (at your option) any later version. "
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. "
+    "You should have received a copy of the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>.")
+_GNU = (("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"))
+#: Usual short notices of public licences; a licence may have several.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Apache License Version 2.0, January 2004. Terms and conditions for use, reproduction, and distribution."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("GPL-2.0", "GNU General Public License, Version 2, June 1991."),
     ("GPL-3.0", "GNU General Public License, Version 3, 29 June 2007."),
+    ("ISC", "Released under the ISC License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((licence, f"This work is licensed under the GNU {name}, version {version}.") for licence, name, version in _GNU),
+    *((licence, _GNU_HEADER.format(name, version)) for licence, name, version in _GNU),
 )
+#: Whole licence texts, one file for each licence.
+TEXTS = Path(__file__).with_name("licence_texts")
+#: Notices from this many characters on are whole texts.  Legal texts share much of their wording, so these need a
+#: higher score: names and years leave the same licence above it, and other licences stay below.
+LONG_NOTICE, LEAST_WHOLE = 700, 0.75
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.(txt|md))?$"
 NOTICE_LINE = r"(?i)licen[cs]e|copyright|SPDX|permission is hereby granted|redistribution and use"
+#: A line of code: it has text and does not start with the mark of a comment.
+CODE_LINE = r"^\s*[^\s#/*;%<!-]"
+_SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?\)*"
+SPDX = rf"SPDX-License-Identifier:\s*({_SPDX_ID}(?: +(?:AND|OR|WITH) +{_SPDX_ID})*)"
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """Names and whole texts of the known licences."""
+    return [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """The notices to compare with: ``licence, notice``."""
-    return spark.createDataFrame(NOTICES, "licence string, notice string")
+    """The notices and whole texts to compare with: ``licence, notice``."""
+    return spark.createDataFrame([*NOTICES, *licence_texts()], "licence string, notice string")
 
 
 def _terms(text: str) -> Column:
@@ -38,49 +67,77 @@ def _terms(text: str) -> Column:
 
 
 def scored(texts: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """The most similar licence of each text: ``text, licence, score``, for scores of at least ``least``.
+    """The most similar licence of each text: ``key, licence, score``, for scores of at least ``least``.
 
-    ``texts`` has distinct ``text`` and ``copies``.  The weight of a term falls with
-    the number of texts that have it, copies included.  Ties go to the first name.
+    ``texts`` has ``key`` and ``text``; equal texts have equal keys.  The weight of a
+    term falls with the number of texts that have it, copies included.  Whole
+    licence texts need a score of ``LEAST_WHOLE``.  Ties go to the first name.
     """
-    total = texts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
-    counts = texts.select("text", "copies", _terms("text").alias("term")).groupBy("text", "copies", "term").agg(
-        F.count("*").alias("n"))
-    usual = known.select("licence", "notice", _terms("notice").alias("term")).groupBy("licence", "notice", "term").agg(
-        F.count("*").alias("n"))
+    total = texts.count()
+    distinct = texts.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    counts = stored(distinct.select("key", "copies", _terms("text").alias("term")).groupBy("key", "copies", "term").agg(
+        F.count("*").alias("n")), "licence-terms")
+    needed = F.when(F.length("notice") < LONG_NOTICE, least).otherwise(max(least, LEAST_WHOLE)).alias("needed")
+    notice = ["licence", "notice", "needed"]
+    usual = known.select("licence", F.xxhash64("notice").alias("notice"), needed, _terms("notice").alias("term")).groupBy(
+        *notice, "term").agg(F.count("*").alias("n"))
     found_in = counts.groupBy("term").agg(F.sum("copies").alias("df"))
     weight = F.log((total + 1) / (F.coalesce("df", F.lit(0)) + 1)) + 1
-    rows = counts.join(found_in, "term").select("text", "term", (F.col("n") * weight).alias("w"))
-    usual = usual.join(found_in, "term", "left").select("licence", "notice", "term", (F.col("n") * weight).alias("v"))
-    size = rows.groupBy("text").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"))
-    usual_size = usual.groupBy("licence", "notice").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("usual_size"))
-    dots = rows.join(usual, "term").groupBy("text", "licence", "notice").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    rows = counts.join(found_in, "term").select("key", "term", (F.col("n") * weight).alias("w"))
+    usual = stored(usual.join(found_in, "term", "left").select(*notice, "term", (F.col("n") * weight).alias("v")), "notices")
+    size = rows.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"))
+    usual_size = usual.groupBy(*notice).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("usual_size"))
+    dots = rows.join(F.broadcast(usual), "term").groupBy("key", *notice).agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
     score = F.col("dot") / (F.col("size") * F.col("usual_size"))
-    best = (dots.join(size, "text").join(usual_size, ["licence", "notice"])
-            .groupBy("text").agg(F.min(F.struct((-score).alias("less"), "licence")).alias("best")))
-    return best.select("text", "best.licence", (-F.col("best.less")).alias("score")).where(F.col("score") >= least)
+    best = (dots.join(size, "key").join(F.broadcast(usual_size), notice).where(score >= F.col("needed"))
+            .groupBy("key").agg(F.min(F.struct((-score).alias("less"), "licence")).alias("best")))
+    return best.select("key", "best.licence", (-F.col("best.less")).alias("score"))
+
+
+def _pieces(text: str, whole: Column) -> Column:
+    """What to compare of a file, as ``rank, text``: lower ranks say more about the licence.
+
+    Licence files are compared whole.  Of others, the comment at the top comes
+    first, then paragraphs, then single lines, as far as they mention a licence.
+    """
+    lines = F.split(text, "\n")
+    code = F.array_position(F.transform(lines, lambda x: x.rlike(CODE_LINE)), True)
+    top = F.array_join(F.when(code > 0, F.slice(lines, 1, (code - 1).cast("int"))).otherwise(lines), "\n")
+    paragraphs = F.filter(F.split(text, r"\n[^\p{L}\p{N}\n]*\n"), lambda x: x.contains("\n"))
+
+    def ranked(rank: int, texts: Column) -> Column:
+        return F.transform(F.filter(texts, lambda x: x.rlike(NOTICE_LINE)),
+                           lambda x: F.struct(F.lit(rank).alias("rank"), F.trim(x).alias("text")))
+
+    return F.when(whole, F.array(F.struct(F.lit(0).alias("rank"), F.col(text).alias("text")))).otherwise(
+        F.array_distinct(F.concat(ranked(0, F.array(top)), ranked(1, paragraphs), ranked(2, lines))))
 
 
 def file_licences(files: DataFrame, known: DataFrame, file_id: str = "file_id", path: str = "path",
                   text: str = "text", least: float = 0.6) -> DataFrame:
     """The licence of every file: ``file_id, path, licence, score, origin``.
 
-    ``origin`` is ``notice`` for a line in the file itself, ``licence file`` for a file
+    ``origin`` is ``notice`` for a notice in the file itself, ``licence file`` for a file
     that is one, and else the folder whose licence file applies, the nearest above.
-    Of several notices the most similar counts.  Null or empty texts have no
-    notice; a null path inherits nothing.  Without a licence the last three are
-    null.  Repeated rows get one row each.
+    An SPDX line names the licence, with a score of 1; ``-only`` and ``-or-later`` are
+    left out of its name.  Otherwise the comment at the top counts before a
+    paragraph and that before a line, and among equals the most similar.  Null or
+    empty texts have no notice; a null path inherits nothing.  Without a licence
+    the last three are null.  Repeated rows get one row each.
     """
     whole = F.coalesce(F.col(path).rlike(LICENCE_FILE), F.lit(False))
-    lines = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(NOTICE_LINE)), F.trim)
+    named = F.regexp_replace(F.regexp_extract(text, SPDX, 1), r"(-only|-or-later|(?<=\d)\+)(?![\w.-])", "")
     rows = stored(files.select(
         F.col(file_id).alias("file_id"), F.col(path).alias("path"), F.regexp_extract(path, "^(.*)/[^/]*$", 1).alias("folder"),
-        whole.alias("whole"), F.when(whole, F.array(text)).otherwise(lines).alias("texts"),
+        whole.alias("whole"), F.when(named != "", named).alias("named"), _pieces(text, whole).alias("pieces"),
         F.monotonically_increasing_id().alias("row")), "licences")
-    parts = rows.select("row", F.explode(F.array_distinct("texts")).alias("text")).where("text <> ''")
-    best = scored(parts.groupBy("text").agg(F.count("*").alias("copies")), known, least)
-    own = parts.join(best, "text").groupBy("row").agg(F.min(F.struct((-F.col("score")).alias("less"), "licence")).alias("own"))
-    own = stored(own.select("row", "own.licence", (-F.col("own.less")).alias("score")), "licences-own")
+    parts = rows.where("named is null").select("row", F.explode("pieces").alias("piece")).select(
+        "row", "piece.rank", "piece.text", F.xxhash64("piece.text").alias("key")).where("text <> ''")
+    own = parts.drop("text").join(scored(parts.select("key", "text"), known, least), "key").groupBy("row").agg(
+        F.min(F.struct("rank", (-F.col("score")).alias("less"), "licence")).alias("own"))
+    own = own.select("row", "own.licence", (-F.col("own.less")).alias("score")).unionByName(
+        rows.where("named is not null").select("row", F.col("named").alias("licence"), F.lit(1.0).alias("score")))
+    own = stored(own, "licences-own")
     folders = (rows.where("whole").join(own, "row").groupBy(F.col("folder").alias("above"))
                .agg(F.min(F.struct((-F.col("score")).alias("less"), "licence")).alias("found")))
     levels = F.split("folder", "/")

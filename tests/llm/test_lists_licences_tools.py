@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from clickpulse.llm.licences import file_licences, notices
+from clickpulse.llm.licences import file_licences, licence_texts, notices
 from clickpulse.llm.tool_calls import formatted
 from clickpulse.llm.url_lists import judged_captures
 
@@ -43,6 +43,29 @@ def test_licences_come_from_the_file_or_the_nearest_folder_above(spark):
     assert file_licences(files.limit(0), notices(spark)).count() == 0
 
 
+def test_whole_licence_texts_with_other_names_and_years(spark):
+    # Names and years are made up for this test.
+    rows = []
+    for name, text in licence_texts():
+        body = text.replace("<year>", "2019").replace("<copyright holders>", "Ada Example").replace("<owner>", "Example Labs")
+        body = body.replace("[yyyy]", "2021").replace("[name of copyright owner]", "B. Muster")
+        rows += [(f"/{name}/LICENSE", f"Copyright (c) 2017-2023 The {name[:2]} Sample Authors\n\n{body}", name, "licence file"),
+                 (f"/{name}/src/a.py", "x = 1", name, f"/{name}")]
+    bsd = dict(licence_texts())["BSD-2-Clause"].replace("<year> <owner>", "2020 Ada Example")
+    gnu = ("/* a.c: an example\n *\n * This program is free software; you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation; either version 2 of the License, or\n"
+           " * (at your option) any later version.\n */\nint a;\n")
+    rows += [("/s/a.c", gnu, "GPL-2.0", "notice"), ("/s/b.c", "// " + bsd.replace("\n", "\n// ") + "\nint b;", "BSD-2-Clause", "notice"),
+             ("/s/c.c", "// SPDX-License-Identifier: Apache-2.0\nint c;", "Apache-2.0", "notice"),
+             ("/s/d.c", "/* SPDX-License-Identifier: GPL-2.0-or-later OR MIT */", "GPL-2.0 OR MIT", "notice"),
+             ("/s/e.txt", "This work is licensed under the GNU General Public License, version 2.", "GPL-2.0", "notice"),
+             ("/t/LICENSE", "All rights are reserved. Nobody may copy, change or distribute this software without permission. " * 9, None, None)]
+    files = spark.createDataFrame([(p, p, t) for p, t, *_ in rows], "file_id string, path string, text string")
+    got = {r.path: (r.licence, r.origin) for r in file_licences(files, notices(spark)).collect()}
+    assert got == {p: (licence, origin) for p, _, licence, origin in rows}
+
+
 def test_results_follow_their_calls(spark):
     # Calls, arguments and answers are made up for this test.
     chat = [(1, 0, "user", "hi", None, None, None, None), (1, 3, "call", None, "b", "find", '{"q": "x", "n": 2}', "a"),
