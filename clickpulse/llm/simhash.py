@@ -161,11 +161,15 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
                             shingle: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one row of each near-duplicate component: the one with its smallest id.
 
-    Ids must be unique and not null; the columns stay as they are.
+    Ids may be null or repeated: null ids come last, and of rows with the same id
+    one is kept.  The columns stay as they are.
     """
-    kept = (near_duplicates(docs, doc_id, text, shingle, distance)
-            .where("doc_id = component_id").select(F.col("doc_id").alias("_kept")))
-    return docs.join(kept, F.col(doc_id) == F.col("_kept"), "left_semi")
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = stored(docs.select(whole.alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    order = F.struct(F.col("doc")[doc_id].isNull().alias("unnamed"), F.col("doc")[doc_id].alias("id"), "row")
+    found = near_duplicates(rows.select(order.alias("place"), F.col("doc")[text].alias("text")), "place", "text", shingle, distance)
+    kept = found.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

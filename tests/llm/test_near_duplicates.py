@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickpulse.llm.components import connected_components
 from clickpulse.llm.embeddings import near_duplicate_vectors
 from clickpulse.llm.simhash import _links, golay_keys, near_duplicates, without_near_duplicates
@@ -63,6 +64,18 @@ def test_texts_without_words_and_repeated_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_component_with_null_and_repeated_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (2, d), (2, e), (3, e), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("x"))
+    for stage in (without_near_duplicates, lambda docs: corpus_pipeline.keep_one_of_each(spark, docs, "")):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+            [(None, a), (None, b), (1, c), (2, d), (2, e)], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(260, 7), (5, 5), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(chain, "a long, b long")).collect())
