@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from math import acos, ceil, log, log1p, log2, pi
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,10 @@ from clickpulse.llm.components import connected_components
 from clickpulse.llm.storage import stored
 from clickpulse.sources.tables import read_table
 
-#: Orders to look at, and how many next neighbours to compare in each.
+#: Least number of orders to look at, and how many next neighbours to compare in each.
 PASSES, WINDOW = 10, 64
+#: Expected share of separate pairs at the threshold that some window holds, whatever the number of vectors.
+RECALL = 0.999
 #: Bits in a vector's string of hashes.
 BITS = 62
 #: Rows compared in one task, besides the window that reaches into the next block.
@@ -31,10 +34,24 @@ BLOCK = 2048
 COMPONENT_BLOCK = 1024
 
 
+def passes_for(largest: int, threshold: float) -> int:
+    """Passes that find a pair at the threshold among ``largest`` vectors with probability ``RECALL``.
+
+    Two vectors have one hash in common with probability ``p = 1 - angle / pi``.  They
+    stand within the window if about ``log2(largest / WINDOW)`` leading hashes agree.
+    This holds for vectors that are spread over all directions.
+    """
+    same = 1 - acos(max(-1.0, min(1.0, threshold))) / pi
+    if largest <= WINDOW or same == 1:
+        return PASSES
+    found = max(same, 1e-3) ** log2(largest / WINDOW)
+    return max(PASSES, ceil(log(1 - RECALL) / log1p(-found)))
+
+
 @cache
-def _directions(size: int) -> np.ndarray:
-    """Random directions for all passes, the same in every task."""
-    return np.random.default_rng(size).standard_normal((size, PASSES * BITS))
+def _directions(size: int, number: int) -> np.ndarray:
+    """Random directions for one pass, the same in every task."""
+    return np.random.default_rng((size, number)).standard_normal((size, BITS))
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -44,19 +61,26 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _keys(vectors: pd.Series) -> pd.Series:
+def _keys(vectors: pd.Series, passes: int) -> pd.Series:
     """One hash string for each pass, as a long whose order is the string's."""
-    out = pd.Series(index=vectors.index, dtype=object)
+    out, places = pd.Series(index=vectors.index, dtype=object), 1 << np.arange(BITS)[::-1]
     for size, part in vectors.groupby(vectors.map(len)):
-        bits = (_unit(part) @ _directions(size) > 0).reshape(len(part), PASSES, BITS)
-        out[part.index] = list(bits @ (1 << np.arange(BITS)[::-1]))
+        unit = _unit(part)
+        out[part.index] = list(np.stack([(unit @ _directions(size, n) > 0) @ places for n in range(passes)], axis=1))
     return out
 
 
 def _neighbours(vectors: DataFrame, threshold: float) -> DataFrame:
     """Links ``a, b`` from the windows of all passes; each block returns what joins its groups."""
     spark = vectors.sparkSession
-    hashed = vectors.select("uid", "kind", F.posexplode(F.pandas_udf(_keys, "array<long>")("vector")).alias("pass", "key"))
+    largest = vectors.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
+    passes = passes_for(largest, threshold)
+
+    @F.pandas_udf("array<long>")
+    def keys(rows: pd.Series) -> pd.Series:
+        return _keys(rows, passes)
+
+    hashed = vectors.select("uid", "kind", F.posexplode(keys("vector")).alias("pass", "key"))
     ordered = (hashed.repartitionByRange("pass", "kind", "key", "uid").sortWithinPartitions("pass", "kind", "key", "uid")
                .select("uid", "pass", F.monotonically_increasing_id().alias("at")))
     ordered = stored(ordered.select("uid", "pass", F.shiftright("at", 33).alias("part"),

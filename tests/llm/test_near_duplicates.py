@@ -100,3 +100,17 @@ def test_vectors_link_as_all_pairs_do(spark):
         assert row.n_links == sum(a == i for a, _ in linked) and row.component_id == roots.get(i, i)
         assert row.kept == (row.component_id == i)
     assert len(got) == len(rows) and near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_separate_pairs_are_found_among_many_vectors(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.standard_normal((8000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    first, aside = vectors[:600], rng.standard_normal((600, 64))
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors[600:1200] = 0.801 * first + (1 - 0.801 ** 2) ** 0.5 * aside
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(table, threshold=0.8).where("component_id = vec_id - 600 and n_links = 1").count()
+    assert found >= 0.99 * 600
