@@ -1,6 +1,7 @@
 """Credentials in text: pattern candidates, judged by a random forest.
 
-A pattern alone also finds commit hashes, identifiers, host names and card
+Candidates are long runs of the characters of keys, and whatever is assigned to
+the name of a credential or stands as the password in a URL.  A pattern alone also finds commit hashes, identifiers, host names and card
 numbers.  The forest learns from labelled findings which candidates are real
 credentials, by the shape of the candidate, its path and the words around it.
 """
@@ -20,12 +21,21 @@ from pyspark.sql import types as T
 
 from clickpulse.sources.tables import read_table
 
-#: Runs of characters that credentials are made of.  A candidate also has a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=.@-]{16,}")
+#: Runs of characters that credentials are made of, with the padding at their end.  A candidate also has a digit.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.@-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=.@-]))?+")
+_NAME = (r"(?:token|secret|passw(?:or)?d|passphrase|(?<![a-z])pass(?![a-z])|pwd|api.?key|access.?key|private.?key|"
+         r"auth(?!or(?!i))|credential)[\w.-]{0,24}+[\"'`\]]{0,2}[ \t]*(?::=|=>|==?|:)[ \t]*")
+_SCHEME = r"(?:(?:bearer|basic|token)[ \t]+)?"
+#: What is assigned to the name of a credential: all of a quoted text, else all up to white space.
+NAMED = re.compile(rf"""(?i){_NAME}{_SCHEME}(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|([^\s"'`]\S*))""")
+#: The end of a text in front of such a value.
+NAME_BEFORE = re.compile(rf"(?i){_NAME}{_SCHEME}[\"'`]?$")
+IN_QUERY = re.compile(r"[?&][\w.-]*$")
+URL_PASSWORD = re.compile(r"://[^\s/:@\"'<>]*:([^\s/@\"'<>]+)@")
 #: How much text on each side counts as the neighbourhood of a candidate.
 NEAR = 40
 CREDENTIAL_WORDS = re.compile(
-    r"(?i)token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|auth|bearer|credential")
+    r"(?i)token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|://[^\s/:@]*:$")
 HARMLESS_WORDS = re.compile(
     r"(?i)commit|revision|checksum|digest|sha-?\d*|md5|hash|uuid|guid|version|order|invoice|card|phone|serial|build")
 ASSIGNED = re.compile(r"[=:]\s*[\"'`]?$")
@@ -34,10 +44,12 @@ TEST_PATH = re.compile(r"(?i)test|example|sample|fixture|mock|demo|\.lock$|\.sum
 DICTIONARY = re.compile(
     r"(?i)example|sample|test|user|name|mail|http|www|com|net|org|file|path|data|value|config|index|page|image|"
     r"src|main|default|service|server|client|local|host|port|the|and|ing|tion|version|change|your|here|key|token")
+#: Values that stand for something else: placeholders, calls, variables and types.
+CODE = re.compile(r"(?i)^[$<{%*]|\w[(\[]|^(?:null|none|nil|true|false|str|string|undefined)\W*$|^(?:self|this|os|config|env|process)\.")
 #: What one step between neighbouring characters can be.
 STEPS = ("aa", "aA", "Aa", "AA", "a0", "0a", "00", "other")
 FEATURES = ("length", *(f"step_{s}" for s in STEPS), "dictionary", "test_path", "credential_word", "harmless_word",
-            "assigned")
+            "assigned", "named", "quoted", "code")
 
 
 def features(candidate: str, before: str, after: str, path: str) -> list[float]:
@@ -45,17 +57,19 @@ def features(candidate: str, before: str, after: str, path: str) -> list[float]:
     kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in candidate]
     steps = [a + b if "-" not in (a, b) else "other" for a, b in zip(kinds, kinds[1:])]
     steps = [{"A0": "a0", "0A": "0a"}.get(s, s) for s in steps]
-    return [float(len(candidate)), *(steps.count(s) / len(steps) for s in STEPS),
+    return [float(len(candidate)), *(steps.count(s) / max(1, len(steps)) for s in STEPS),
             sum(len(m[0]) for m in DICTIONARY.finditer(candidate)) / len(candidate),
             float(bool(TEST_PATH.search(path))), float(bool(CREDENTIAL_WORDS.search(before))),
-            float(bool(HARMLESS_WORDS.search(f"{before} {after}"))), float(bool(ASSIGNED.search(before)))]
+            float(bool(HARMLESS_WORDS.search(f"{before} {after}"))), float(bool(ASSIGNED.search(before))),
+            float(bool(NAME_BEFORE.search(before))), float(before[-1:] in ('"', "'", "`")), float(bool(CODE.search(candidate)))]
 
 
 def example_findings(spark: SparkSession, n: int = 4000, seed: int = 7) -> DataFrame:
     """``n`` labelled findings to train on where no reviewed ones exist: ``features, label``.
 
-    All are made up at random: credentials in assignments and headers on one side,
-    hashes, identifiers, numbers and addresses in their usual sentences on the other.
+    All are made up at random: keys and passwords in assignments, headers and URLs on
+    one side, hashes, identifiers, numbers, addresses, words and code in their usual
+    places on the other.
     """
     rng = random.Random(seed)
     hexa, alnum = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -70,11 +84,26 @@ def example_findings(spark: SparkSession, n: int = 4000, seed: int = 7) -> DataF
     rows = []
     for i in range(n):
         label, before, path = i % 2, words(6), rng.choice(["src3", "app/main.py", "docs/guide.md", "deploy/env"])
-        if label:
+        if label and rng.random() < 0.4:
+            value = rng.choice([draw(alnum + "!#$%&*?+-_", rng.randint(6, 16)) + draw("0123456789!#?", 1),
+                                words(1).title() + draw("0123456789!#?", rng.randint(1, 4)),
+                                words(1) + draw("0123456789!#?", rng.randint(1, 4)) + draw(alnum + "!#", rng.randint(0, 4))])
+            before += " " + rng.choice([*(name + sign for name in ("password", "DB_PASSWORD", "secret", "pwd", "API_TOKEN", "db_pass")
+                                          for sign in (' = "', "=", ": ", '": "', "='")), "postgres://user:", "https://admin:"])
+        elif label:
             value = rng.choice([draw(hexa, rng.choice([32, 40, 64])), draw(alnum, rng.randint(20, 64)),
                                 "AKIA" + draw(alnum[:26] + alnum[52:], 16), draw(alnum + "+/", 43) + "="])
-            name = rng.choice(["token", "secret", "api_key", "password", "auth_token", "access_key", "Bearer", "pwd"])
+            name = rng.choice(["token", "secret", "api_key", "password", "auth_token", "access_key", "Bearer", "pwd", "API_TOKEN"])
             before += " " + name + (" " if name == "Bearer" else rng.choice([' = "', "=", ": ", ' : "', "='"]))
+        elif rng.random() < 0.4:
+            name = rng.choice(["password", "token", "tokens", "secret", "auth", "DB_PASSWORD", "api_key"])
+            value, sign = rng.choice([
+                (words(1) + rng.choice(["", ".", ","]), rng.choice([": ", " = ", "="])), (draw("0123456789", rng.randint(1, 4)), ": "),
+                (rng.choice(["None", "null", "str", "string", "true", "self." + words(1), "os.environ[", "getpass()", words(1) + "("]),
+                 rng.choice([": ", " = ", "="])),
+                (rng.choice(["<secret>", "${" + words(1) + "}", "$" + words(1).upper(), "{{ " + words(1) + " }}", "********"]),
+                 rng.choice([": ", " = ", "=", ' = "', '": "']))])
+            before += f" {name}{sign}"
         else:
             value, name = rng.choice([
                 (draw(hexa, 40), "commit "), (draw(hexa, rng.choice([32, 64])), "checksum: "),
@@ -96,12 +125,37 @@ def train(findings: DataFrame, trees: int = 40, depth: int = 8, seed: int = 7) -
     return forest.fit(findings.select(array_to_vector("features").alias("features"), "label"))
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in a text, in order; a candidate may hold another."""
+    named = {m.start(1): m.end(1) for m in URL_PASSWORD.finditer(text)}
+    names = []
+    for m in NAMED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 4 and IN_QUERY.search(text, max(0, m.start() - NEAR), m.start()):
+            end = min([end, *(at for at in (text.find(c, start, end) for c in "&#") if at >= 0)])
+        if end > start:
+            named.setdefault(start, end)
+            names.append((m.start(), start))
+    found, values, name, value = set(named.items()), sorted(named.items()), 0, 0
+    for m in RUN.finditer(text):
+        start, end = m.span()
+        while name < len(names) and names[name][1] <= start:
+            name += 1
+        while value < len(values) and values[value][1] <= start:
+            value += 1
+        is_name = name < len(names) and names[name][0] < end <= names[name][1]
+        crosses = value < len(values) and values[value][0] <= start and (values[value][0] == start or end > values[value][1])
+        if not is_name and not crosses and any(c.isdigit() for c in m[0]):
+            found.add((start, end))
+    return sorted(found)
+
+
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(doc_id, key, m.start(), len(m[0]), features(m[0], text[max(0, m.start() - NEAR):m.start()],
-                                                             text[m.end():m.end() + NEAR], path or ""))
+        rows = [(doc_id, key, start, end - start, features(text[start:end], text[max(0, start - NEAR):start],
+                                                           text[end:end + NEAR], path or ""))
                 for doc_id, key, text, path in batch.itertuples(index=False, name=None) if text
-                for m in CANDIDATE.finditer(text) if any(c.isdigit() for c in m[0])]
+                for start, end in spans(text)]
         yield pd.DataFrame(rows, columns=["doc_id", "key", "start", "length", "features"])
 
 
@@ -142,8 +196,9 @@ def redacted(docs: DataFrame, findings: DataFrame, doc_id: str = "doc_id", text:
                 return None
             at, parts = 0, []
             for span in found:
-                parts += [body[at:span["start"]], mask]
-                at = span["start"] + span["length"]
+                if span["start"] >= at:
+                    parts += [body[at:span["start"]], mask]
+                at = max(at, span["start"] + span["length"])
             return "".join([*parts, body[at:]])
 
         return pd.Series([one(*x) for x in zip(texts, all_spans)], dtype=object)

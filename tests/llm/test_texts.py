@@ -58,6 +58,21 @@ def test_secret_scan_on_held_out_findings(spark):
     assert secrets.scan(docs.limit(0), model).count() == 0
 
 
+def test_secrets_in_settings_urls_and_short_passwords(spark):
+    # All credentials below are made up for this test.
+    key = "0123456789abcdef0123456789abcdef01234567"
+    texts = [(f"API_TOKEN={key}\nPORT=8080", "API_TOKEN=<secret>\nPORT=8080"), ('password = "hunter2!Xy9#"', 'password = "<secret>"'),
+             ("DB_PASSWORD=s3cr&t;Pw!\nDEBUG=1", "DB_PASSWORD=<secret>\nDEBUG=1"), (f"AWS_S3_SECRET_ACCESS_KEY={key}", "AWS_S3_SECRET_ACCESS_KEY=<secret>"),
+             ("see postgres://app:Tr0ub4dor!3@db1.example.org/x", "see postgres://app:<secret>@db1.example.org/x"),
+             (f"get https://example.org/v1?access_token={key}&page=2", "get https://example.org/v1?access_token=<secret>&page=2"),
+             ('{"user": "ada", "password": "pa55 w0rd!"}', '{"user": "ada", "password": "<secret>"}')]
+    texts += [(t, t) for t in ("The password: required for all", "password = getpass()", 'token = "<secret>"', "tokens: 512", f"commit {key}",
+                               "author: Ada", "DB_PASSWORD=${DB_PASSWORD}")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    clean = secrets.redacted(docs, secrets.scan(docs, secrets.train(secrets.example_findings(spark))))
+    assert {r.doc_id: r.text for r in clean.collect()} == {i: want for i, (_, want) in enumerate(texts)}
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     rng = random.Random(5)
     sizes = [rng.randint(0, 100) for _ in range(400)]
