@@ -95,17 +95,20 @@ def _field_names(df: DataFrame, order: Sequence[Column]) -> list[str]:
 
 
 def ttl_running_count(df: DataFrame, key: str, order: Sequence[Column], time_col: str,
-                      ttl_us: int, name: str = "cnt") -> DataFrame:
-    """Running count per key that restarts at 1 when the gap to the key's previous row reaches ``ttl``."""
+                      ttl_us: int, name: str = "cnt", start: str | None = None) -> DataFrame:
+    """Running count per key that restarts at 1 when the gap to the key's previous row reaches ``ttl``.
+
+    A restart on a row with a value in column ``start`` begins there instead.
+    """
     splits = even_splits(df, order[0])
     first = ordered_scan(df, [key], order, row_number="_rn",
                          lasts={"_prev_t": (F.col(time_col), False)}, splits=splits)
     gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_prev_t"))
     marked = first.withColumn("_reset", F.col("_prev_t").isNull() | (gap >= F.lit(ttl_us)))
-    second = ordered_scan(marked, [key], order,
-                          maxes={"_reset_rn": (F.when(F.col("_reset"), F.col("_rn")), True)}, splits=splits)
-    return second.withColumn(name, F.col("_rn") - F.col("_reset_rn") + 1).drop("_rn", "_prev_t", "_reset",
-                                                                               "_reset_rn")
+    begun = F.coalesce(F.col(start), F.lit(1)) if start else F.lit(1)
+    second = ordered_scan(marked, [key], order, lasts={"_before": (F.when(F.col("_reset"), F.col("_rn") - begun), True)},
+                          splits=splits)
+    return second.withColumn(name, F.col("_rn") - F.col("_before")).drop("_rn", "_prev_t", "_reset", "_before")
 
 
 def profile(df: DataFrame, key: str, item: str, order: Sequence[Column]) -> DataFrame:
@@ -186,9 +189,19 @@ def periodic_cumulative(df: DataFrame, key: str, ts: str, period_ms: int, horizo
     rows, so its size is bounded by the time span.
     """
     firsts = df.groupBy(key).agg(F.min(ts).alias("_first"))
-    with_first = df.join(firsts, key)
-    k = F.greatest(F.lit(1), F.ceil((F.col(ts) - F.col("_first")) / F.lit(period_ms))).cast("bigint")
-    steps = with_first.groupBy(key, "_first", k.alias("_k")).agg(F.count(F.lit(1)).alias("_add"))
+    steps = df.join(firsts, key).groupBy(key, "_first", first_tick(ts, "_first", period_ms).alias("_k")).agg(
+        F.count(F.lit(1)).alias("_add"))
+    return ticks_of_steps(steps, key, period_ms, horizon).drop("_first")
+
+
+def first_tick(ts: str | Column, first: str, period_ms: int) -> Column:
+    """Number of the first tick at or after ``ts`` for a key whose first time is ``first``; ticks begin with 1."""
+    time = F.col(ts) if isinstance(ts, str) else ts
+    return F.greatest(F.lit(1), F.ceil((time - F.col(first)) / F.lit(period_ms))).cast("bigint")
+
+
+def ticks_of_steps(steps: DataFrame, key: str, period_ms: int, horizon: int) -> DataFrame:
+    """Every tick up to ``horizon`` with the sum of ``_add`` so far, from a key's first step ``_k`` on."""
     cum = ordered_scan(steps, [key], [F.col("_k")], sums={"_cum": (F.col("_add"), True)})
     # Scanning backwards, the last step seen before a row is the next step after it.
     nxt = ordered_scan(cum, [key], [-F.col("_k")], lasts={"_next_k": (F.col("_k"), False)})
@@ -197,4 +210,4 @@ def periodic_cumulative(df: DataFrame, key: str, ts: str, period_ms: int, horizo
     ticks = nxt.where(F.col("_k") <= last_k).select(
         key, F.col("_first"), F.col("_cum"), F.explode(F.sequence(F.col("_k"), end_k)).alias("_tick"))
     return ticks.select(key, (F.col("_first") + F.col("_tick") * F.lit(period_ms)).alias("tick_ts"),
-                        F.col("_cum").alias("cnt"))
+                        F.col("_cum").alias("cnt"), "_first")

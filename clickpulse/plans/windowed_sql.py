@@ -163,3 +163,22 @@ SELECT uname, session_start, CAST(r AS INTEGER) AS rank, url, cnt FROM (
   SELECT *, row_number() OVER (PARTITION BY uname, session_start ORDER BY cnt DESC, url) AS r FROM visits)
 WHERE r <= 3
 """
+
+#: The first click, in arrival order, of any later window closes a window; clicks after it do not count.
+TOP3_URLS_AT_WINDOW_CLOSE_SQL = """
+WITH hits AS (
+  SELECT url, arrival_seq, CAST(floor(ts / 10000.0) AS BIGINT) * 10000 AS window_start,
+         row_number() OVER (ORDER BY ingest_time, arrival_seq) AS pos
+  FROM page_hits WHERE url IS NOT NULL AND ts IS NOT NULL),
+firsts AS (SELECT window_start, min(pos) AS pos FROM hits GROUP BY 1),
+closers AS (
+  SELECT window_start, min(pos) OVER (ORDER BY window_start ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS closer
+  FROM firsts),
+counts AS (
+  SELECT window_start, closer, url, count(*) AS cnt
+  FROM hits JOIN closers USING (window_start) WHERE closer IS NULL OR pos < closer GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, url) AS rank FROM counts)
+SELECT r.window_start, r.window_start + 10000 AS window_end, CAST(r.rank AS INT) AS rank, r.url, r.cnt, h.arrival_seq AS closed_by
+FROM ranked r LEFT JOIN hits h ON h.pos = r.closer WHERE r.rank <= 3
+"""

@@ -23,19 +23,23 @@ def stream_folder(spark: SparkSession, purpose: str) -> str:
 
 def run_available(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                   per_batch: Callable[[DataFrame, int], dict[str, DataFrame]] | None = None,
-                  output_mode: str = "append") -> None:
+                  output_mode: str = "append", filed_by: str | None = None) -> None:
     """Process all input available now, then stop.
 
     ``per_batch(batch, batch_id)`` returns named outputs; each is written to
     ``<sink_dir>/<name>/batch_id=<id>``.  Without it the batch itself goes to
-    ``<sink_dir>/main``.
+    ``<sink_dir>/main``.  Outputs with the column ``filed_by`` get a folder for
+    each of its values, so that later batches read only those they need.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # several outputs read it
         try:
             outputs = per_batch(batch, batch_id) if per_batch else {"main": batch}
             for name, out in outputs.items():
-                out.write.mode("overwrite").parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
+                writer = out.write.mode("overwrite")
+                if filed_by in out.columns:
+                    writer = writer.partitionBy(filed_by)
+                writer.parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -56,3 +60,10 @@ def read_output(spark: SparkSession, sink_dir: str, name: str, schema: str) -> D
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)  # no batch has ended yet
+
+
+def read_batch(spark: SparkSession, sink_dir: str, name: str, schema: str, batch_id: int) -> DataFrame:
+    """What one micro-batch wrote as ``name``; nothing for a negative id, before the first batch."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
