@@ -185,10 +185,11 @@ def audited(rows: DataFrame, fields: Sequence[str], group: str, order: str, now:
         return pd.Series([_folded(shape.block(d, k), c, left, right)
                           for d, c, k, left, right in zip(digests, changed, n, lefts, rights)])
 
-    met = _blocks(levels[0], shape, "id", "changed").join(ways, ["tree", "block"])
-    each = met.select("tree", F.explode(F.arrays_zip(
+    # The trees are few, so their roots join the blocks and not the rows.
+    met = _blocks(levels[0], shape, "id", "changed").join(ways.join(subroots.select("tree", "subroot"), "tree"), ["tree", "block"])
+    each = met.select("subroot", F.explode(F.arrays_zip(
         "nodes", folded("nodes.digest", "nodes.changed", "n", "lefts", "rights").alias("found"))).alias("one"))
-    return each.join(subroots.select("tree", "subroot"), "tree").select(
+    return each.select(
         F.col("one.nodes.id").alias(order), F.col("one.nodes.digest").alias("leaf"), "subroot",
         F.lit(root and root[0]).alias("root"), F.col("one.found.proof").alias("proof_sha256"),
         F.col("one.found.folded").alias("folded_root"), (F.col("one.found.folded") == F.lit(root and root[0])).alias("verified"))
