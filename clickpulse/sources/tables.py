@@ -121,3 +121,9 @@ def read_stream_table(spark: SparkSession, path: str, name: str,
         folder, _, file_name = path.rstrip("/").rpartition("/")
         return reader.option("basePath", folder or ".").parquet(f"{folder}/{file_name[:-1]}[{file_name[-1]}]")
     return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, source: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of ``data_dir`` as a stream, or the folder ``source`` of its files where given."""
+    return read_stream_table(spark, source or table_path(data_dir, name), name, max_files_per_trigger)

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.session import scratch_path
 
@@ -67,3 +68,21 @@ def read_batch(spark: SparkSession, sink_dir: str, name: str, schema: str, batch
     if batch_id < 0:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
+
+
+def newest_time(spark: SparkSession, sink_dir: str, batch_id: int) -> int | None:
+    """The largest event time up to the end of a micro-batch, as its ``time_mark`` says."""
+    row = read_batch(spark, sink_dir, "time", "newest bigint", batch_id).first()
+    return row and row[0]
+
+
+def time_mark(batch: DataFrame, before: int | None) -> tuple[int | None, DataFrame]:
+    """The largest ``ts`` of a micro-batch and all before it, and the output ``time`` that keeps it for the next."""
+    newest = max((t for t in (before, batch.agg(F.max("ts")).first()[0]) if t is not None), default=None)
+    return newest, batch.sparkSession.createDataFrame([(newest,)], "newest bigint")
+
+
+def last_batch(spark: SparkSession, sink_dir: str, name: str = "time") -> int:
+    """Id of the last micro-batch that wrote rows as ``name``, -1 if none did."""
+    last = read_output(spark, sink_dir, name, "newest bigint").agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
