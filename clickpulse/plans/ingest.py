@@ -18,7 +18,9 @@ from clickpulse.session import scratch_path
 from clickpulse.sinks import files
 from clickpulse.sinks.topics import deliver
 from clickpulse.sources import click_log, topics
-from clickpulse.sources.tables import read_table
+from clickpulse.sources.tables import read_table, stream_table
+from clickpulse.streaming.relay import relay_click_topic
+from clickpulse.streaming.runner import read_output, stream_folder
 
 
 Publish = Callable[[DataFrame], None]
@@ -86,11 +88,17 @@ def _good_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.parse_click_records(records).where("ok")
 
 
-def click_topic_relay(spark: SparkSession, data_dir: str, publish: Publish | None = None) -> DataFrame:
-    """Parse click records from a topic and render them as text records for another topic."""
-    good = _good_records(spark, data_dir)
-    rows = good.select("partition", "offset", F.col("key").alias("out_key"), render_click().alias("out_value"))
-    return deliver(rows, scratch_path(spark, "click-relay"), "out_key", "out_value", publish)
+def click_topic_relay(spark: SparkSession, data_dir: str, publish: Publish | None = None, source: str | None = None,
+                      max_files: int | None = None, base: str | None = None) -> DataFrame:
+    """Read click records from a topic as a stream and pass them on as text records for another topic.
+
+    Bad records go to ``quarantine`` beside the relayed ones in ``<base>/out``; passing the
+    ``base`` of an earlier run goes on from it.
+    """
+    base = base or stream_folder(spark, "click-relay")
+    relay_click_topic(spark, stream_table(spark, data_dir, "topic_records", source, max_files), f"{base}/out", f"{base}/checkpoint", publish)
+    relayed = read_output(spark, f"{base}/out", "relayed", "partition int, offset bigint, key binary, value string")
+    return relayed.select("partition", "offset", F.col("key").alias("out_key"), F.col("value").alias("out_value"))
 
 
 def click_topic_csv_filter(spark: SparkSession, data_dir: str, publish: Publish | None = None) -> DataFrame:

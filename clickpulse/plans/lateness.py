@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import lateness
 from clickpulse.operators.scan import ordered_scan
+from clickpulse.session import scratch_path
+from clickpulse.sinks.files import write_apart
 from clickpulse.sources import topics
 from clickpulse.sources.tables import read_table
 
@@ -36,9 +38,15 @@ def classified_clicks(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
 
 
 def late_click_window_count(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
-                            delay_ms: int = 2_000, lateness_ms: int = 5_000) -> DataFrame:
-    """Per URL and window: clicks counted on time or as amendments, and late clicks diverted."""
-    classified = classified_clicks(spark, data_dir, size_ms, delay_ms, lateness_ms)
+                            delay_ms: int = 2_000, lateness_ms: int = 5_000, out_dir: str | None = None) -> DataFrame:
+    """Per URL and window: clicks counted on time or as amendments, and late clicks diverted.
+
+    The clicks go to outputs of their own in ``out_dir`` (default: the shared folder), those
+    that came after their window expired to ``lateness_class=late``.  ``late_window_emissions``
+    gives the count again for each amendment.
+    """
+    classified = write_apart(classified_clicks(spark, data_dir, size_ms, delay_ms, lateness_ms),
+                             out_dir or scratch_path(spark, "click-lateness"), "lateness_class")
     cls = F.col("lateness_class")
     return classified.groupBy("url", "window_start", "window_end").agg(
         F.count(F.when(cls != "late", F.lit(1))).alias("cnt"),

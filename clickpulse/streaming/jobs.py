@@ -309,25 +309,6 @@ def stream_order_pay_timeouts(spark: SparkSession, data_dir: str, within_ms: int
     return done.drop("batch_id").unionByName(pending.drop("batch_id"))
 
 
-def relay_click_topic(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Relay click records from a topic stream: good records rendered as text records go to
-    ``<out_dir>/relayed`` (``partition, offset, key, value``), bad ones with the reason to
-    ``<out_dir>/quarantine``.  Replays of a record inside one micro-batch are dropped; the
-    per-batch-id overwrite keeps a replayed batch from adding rows twice.
-    """
-    from clickpulse.functions.columns import render_click
-    from clickpulse.sources.topics import RECORD_ID, parse_click_records
-
-    def per_batch(batch: DataFrame, batch_id: int):
-        parsed = parse_click_records(batch.dropDuplicates(RECORD_ID))
-        good = parsed.where("ok").select("topic", "partition", "offset", "key",
-                                         render_click().alias("value"))
-        bad = parsed.where("NOT ok").select("topic", "partition", "offset", "value", "reason")
-        return {"relayed": good, "quarantine": bad}
-
-    run_available(records, out_dir, checkpoint, per_batch)
-
-
 def running_user_count_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                               max_files: int | None = None, base: str | None = None) -> DataFrame:
     """After each click of the feed read as a stream, the user's click count so far, with one

@@ -7,12 +7,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.plans import ingest, joins, routing
+from clickpulse.operators.running import fold_changelog
+from clickpulse.plans import ingest, joins, lateness, routing, running
+from clickpulse.plans.ingest_sql import RELAYED_CLICK_RECORDS_SQL
+from clickpulse.plans.running_sql import FOLDED_COUNTS_SQL
 from clickpulse.sources.tables import SCHEMAS, read_stream_table, read_table
 from clickpulse.streaming import jobs
 from clickpulse.streaming.eventtime import interval_join_stream
-from clickpulse.streaming.jobs import relay_click_topic
-from compare import assert_same_rows, rows_of_spark
+from compare import assert_same_rows, rows_of_duck, rows_of_spark
+from conftest import duck_for
 
 
 def test_each_route_gets_its_own_output(spark, small_dir, scratch_dir):
@@ -78,13 +81,33 @@ def test_watermarked_interval_join_equals_table_join(spark, small_dir, scratch_d
 
 
 def test_topic_relay_stream(spark, small_dir, scratch_dir):
-    records = read_stream_table(spark, os.path.join(small_dir, "topic_records.parquet"), "topic_records")
-    out = os.path.join(scratch_dir, "relay")
-    relay_click_topic(spark, records, out, out + "-ckpt")
-    relayed = spark.read.parquet(os.path.join(out, "relayed"))
-    expected = ingest.click_topic_relay(spark, small_dir)
-    assert_same_rows(rows_of_spark(relayed.select("partition", "offset", F.col("value").alias("out_value"))),
-                     rows_of_spark(expected.select("partition", "offset", "out_value")), "relay")
-    bad = spark.read.parquet(os.path.join(out, "quarantine"))
-    total = read_table(spark, small_dir, "topic_records").dropDuplicates(["topic", "partition", "offset"]).count()
-    assert relayed.count() + bad.count() == total
+    """A record that comes again in a later file, with or without new ones, is relayed once."""
+    feed, base, sent = os.path.join(scratch_dir, "relay-feed"), os.path.join(scratch_dir, "relay"), []
+    records = read_table(spark, small_dir, "topic_records").withColumn("part", F.pmod(F.xxhash64("partition", "offset"), F.lit(3)))
+    for parts in ([0], [0, 1], [2, 1], [1]):
+        records.where(F.col("part").isin(parts)).drop("part").coalesce(1).write.mode("append").parquet(feed)
+        relayed = ingest.click_topic_relay(spark, small_dir, publish=lambda rows: sent.append(rows.count()), source=feed, base=base)
+    want = rows_of_duck(duck_for(small_dir), RELAYED_CLICK_RECORDS_SQL, relayed.columns)
+    assert_same_rows(rows_of_spark(relayed), want, "relay")
+    assert sum(sent) == len(want) and sent[-1] == 0
+    bad = spark.read.parquet(f"{base}/out/quarantine")
+    assert relayed.count() + bad.count() == records.dropDuplicates(["topic", "partition", "offset"]).count()
+    assert bad.where("reason is null").count() == 0
+
+
+def test_changelog_portions_are_merged_by_user(spark, small_dir, scratch_dir):
+    changes, folder = read_table(spark, small_dir, "count_changes"), os.path.join(scratch_dir, "folded")
+    for i, part in enumerate(["change_id % 3 = 1", "change_id % 3 < 2", "change_id % 3 = 2"]):
+        running.merge_count_changes(changes.where(part), f"{folder}-{i}", f"{folder}-{i - 1}" if i else None)
+    got = running.fold_count_changes(spark, small_dir, f"{folder}-3", f"{folder}-2")
+    for rows in (got, fold_changelog(spark.read.parquet(f"{folder}-2"), "uname", "change_id", "op", "cnt")):
+        assert_same_rows(rows_of_spark(rows), rows_of_duck(duck_for(small_dir), FOLDED_COUNTS_SQL, ["uname", "cnt"]), "folded")
+
+
+def test_late_clicks_have_an_output_of_their_own(spark, small_dir, scratch_dir):
+    folder = os.path.join(scratch_dir, "lateness")
+    counts = lateness.late_click_window_count(spark, small_dir, out_dir=folder)
+    aside = spark.read.parquet(f"{folder}/lateness_class=late")
+    want = lateness.late_clicks(spark, small_dir).select(*aside.columns)
+    assert_same_rows(rows_of_spark(aside), rows_of_spark(want), "late clicks")
+    assert counts.agg(F.sum("late_cnt")).first()[0] == aside.count() > 0
