@@ -116,16 +116,18 @@ def packed(docs: DataFrame, size: Column, source: Column, cluster: Column, doc_i
                     (-1 - F.xxhash64("row", "piece").bitwiseAND((1 << 62) - 1)).alias("bin_id"),
                     F.lit(0).cast("long").alias("bin_start")))
     shard = F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard")
-    tails = rows.select("doc_id", rest.alias("start"), (F.col("size") - rest).alias("length"), "source", "cluster", shard)
+    # As text, large numbers stay exact beside nulls in pandas.
+    exact = [F.col(c).cast("string").alias(c) for c in ("doc_id", "source", "cluster")]
+    tails = rows.select(*exact, rest.alias("start"), (F.col("size") - rest).alias("length"), shard)
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
-        groups = part[["source", "cluster"]].astype(object)
-        groups = groups.where(groups.notna(), None).itertuples(index=False, name=None)
+        groups = part[["source", "cluster"]].itertuples(index=False, name=None)
         bins = np.array(best_fit(part["length"].tolist(), list(groups), capacity), "i8").reshape(-1, 2)
         return part.assign(bin_id=part["shard"] * (1 << 32) + bins[:, 0], bin_start=bins[:, 1])[place]
 
-    schema = full.schema
-    return tails.groupBy("shard").applyInPandas(pack, schema).unionByName(full)
+    kind = full.schema["doc_id"].dataType
+    short = tails.groupBy("shard").applyInPandas(pack, full.withColumn("doc_id", F.lit(None).cast("string")).schema)
+    return short.withColumn("doc_id", F.col("doc_id").cast(kind)).unionByName(full)
 
 
 def text_cluster(text: Column) -> Column:

@@ -173,14 +173,15 @@ def scan(docs: DataFrame, model: RandomForestClassificationModel, doc_id: str =
     one half.  Null and empty texts have no candidates; texts are scanned whole.
     """
     where = F.lit("") if path is None else F.col(path).cast("string")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), _row_key(doc_id, text).alias("key"), F.col(text).alias("text"),
+    # As text, large ids stay exact beside nulls in pandas.
+    rows = docs.select(F.col(doc_id).cast("string").alias("doc_id"), _row_key(doc_id, text).alias("key"), F.col(text).alias("text"),
                        where.alias("path"))
     found = T.StructType([*rows.schema.fields[:2], *T.StructType.fromDDL(
         "start int, length int, features array<double>")])
     found = rows.mapInPandas(_candidates, found).withColumn("features", array_to_vector("features"))
     score = vector_to_array("probability")[1]
     return model.transform(found).select(
-        "doc_id", "key", "start", "length", score.alias("score"), (score > 0.5).alias("secret"))
+        F.col("doc_id").cast(docs.select(doc_id).schema[0].dataType).alias("doc_id"), "key", "start", "length", score.alias("score"), (score > 0.5).alias("secret"))
 
 
 def redacted(docs: DataFrame, findings: DataFrame, doc_id: str = "doc_id", text: str = "text",

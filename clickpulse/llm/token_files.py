@@ -10,7 +10,8 @@ that Spark writes to can hold.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,51 +34,53 @@ REMEMBERED = 1 << 20
 CELLS = 1_048_573
 
 
-def compress(ids: np.ndarray, frequent: int = FREQUENT) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """``(base, left, right, symbols)``: symbol ``base + i`` stands for ``left[i], right[i]``.
+class Block(NamedTuple):
+    """Compressed ids: symbol ``base + i`` stands for ``left[i], right[i]``, which are ``lengths[i]`` ids in all."""
 
-    Every round replaces all frequent pairs, from left to right where they overlap.
-    """
+    base: int
+    left: np.ndarray
+    right: np.ndarray
+    lengths: np.ndarray
+    symbols: np.ndarray
+
+
+def compress(ids: np.ndarray, frequent: int = FREQUENT) -> Block:
+    """Replace frequent pairs of neighbours by new symbols, round by round, from left to right where they overlap."""
     base = top = int(ids.max(initial=-1)) + 1
-    symbols, rules = ids.astype("i8"), [np.empty((0, 2), "i8")]
+    symbols, rules, sizes = ids.astype("i8"), [np.empty((0, 2), "i8")], np.ones(base, "i8")
     while len(symbols) > 1:
         pairs = symbols[:-1] * top + symbols[1:]
         cells = pairs % CELLS  # a pair cannot be frequent in a cell that is not
-        kinds, counts = np.unique(pairs[np.bincount(cells, minlength=CELLS)[cells] >= frequent], return_counts=True)
-        kinds = kinds[counts >= frequent]
-        if not len(kinds):
+        maybe = np.flatnonzero((np.bincount(cells, minlength=CELLS) >= frequent)[cells])
+        kinds, kind, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
+        often = counts[kind] >= frequent
+        at, kind = maybe[often], kind[often]
+        if not len(at):
             break
-        rule = np.searchsorted(kinds, pairs)
-        hit = kinds[np.minimum(rule, len(kinds) - 1)] == pairs
-        at = np.arange(len(pairs))
-        begun = np.maximum.accumulate(np.where(hit, -1, at))  # the last miss before each run of hits
-        hit &= (at - begun) % 2 == 1
-        places = np.flatnonzero(hit)
-        used, rule = np.unique(rule[places], return_inverse=True)
-        rules.append(np.stack([kinds[used] // top, kinds[used] % top], axis=1))
+        # In a run of overlapping pairs every other one is taken.
+        place = np.arange(len(at))
+        begun = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place, 0))
+        taken = (place - begun) % 2 == 0
+        places, (used, rule) = at[taken], np.unique(kind[taken], return_inverse=True)
+        pair = np.stack([kinds[used] // top, kinds[used] % top], axis=1)
+        rules.append(pair)
+        sizes = np.concatenate([sizes, sizes[pair].sum(axis=1)])
         symbols[places] = top + rule
         symbols = np.delete(symbols, places + 1)
         top += len(used)
     left, right = np.concatenate(rules).astype("i4").T
-    return base, left, right, symbols.astype("i4")
-
+    return Block(base, left, right, sizes[base:].astype("i4"), symbols.astype("i4"))
 
-def lengths(base: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many ids each symbol stands for."""
-    out = np.ones(base + len(left), "i8")
-    for i, (a, b) in enumerate(zip(left.tolist(), right.tolist()), base):
-        out[i] = out[a] + out[b]
-    return out
 
-
-def decompress(base: int, left: np.ndarray, right: np.ndarray, symbols: np.ndarray, start: int = 0,
-               stop: int | None = None) -> np.ndarray:
+def decompress(block: Block, start: int = 0, stop: int | None = None) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a block; only symbols that reach into them are expanded."""
-    size = lengths(base, left, right)
-    ends = np.cumsum(size[symbols])
+    base, left, right, lengths, out = block
+    size = np.ones(len(out), "i8")
+    size[out >= base] = lengths[out[out >= base] - base]
+    ends = np.cumsum(size)
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-    out = symbols[first:last]
+    out = out[first:last]
     skipped = start - (int(ends[first - 1]) if first else 0)
     while (wide := out >= base).any():
         places = np.cumsum(1 + wide) - 1 - wide
@@ -93,25 +96,24 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     """Encode every whole text, add ``end_id`` to each, and write the ids to a new folder in order of ``doc_id``.
 
     A null text is an empty one, so it has only its end id.  Null ids come first
-    and rows with equal ids are in order of their texts.
+    and rows with equal ids are in order of their texts' hashes.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     key = rows.schema["doc_id"].dataType
-    block = T.StructType([T.StructField("doc_ids", T.ArrayType(key)), *T.StructType.fromDDL(
-        "part int, block int, sizes array<int>, base int, left array<int>, right array<int>, symbols array<int>")])
+    block = T.StructType([T.StructField("doc_ids", T.ArrayType(T.StringType())), *T.StructType.fromDDL(
+        "part int, block int, sizes array<int>, base int, left array<int>, right array<int>, lengths array<int>, symbols array<int>")])
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number, held, ids = TaskContext.get().partitionId(), 0, [], []
 
         def closed() -> pd.DataFrame:
-            base, left, right, symbols = compress(np.concatenate(ids))
-            return pd.DataFrame({"doc_ids": [held], "part": part, "block": number, "sizes": [[len(i) for i in ids]],
-                                 "base": base, "left": [left], "right": [right], "symbols": [symbols]})
+            columns = {name: [value] for name, value in compress(np.concatenate(ids))._asdict().items()}
+            return pd.DataFrame({"doc_ids": [held], "part": part, "block": number, "sizes": [[len(i) for i in ids]], **columns})
 
         size = 0
         for batch in batches:
-            for one, body in zip(batch["doc_id"].astype(object), batch["text"]):
-                held.append(None if pd.isna(one) else one)
+            for one, body in zip(batch["doc_id"], batch["text"]):
+                held.append(one)
                 ids.append(np.append(encoder(tokenizer, REMEMBERED).ids(body), np.int32(end_id)))
                 size += len(ids[-1])
                 if size >= block_ids:
@@ -120,8 +122,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         if held:
             yield closed()
 
-    (rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
-     .mapInPandas(blocks, block).write.parquet(path))
+    # As text, large ids stay exact beside nulls in pandas.
+    (rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
+     .select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(blocks, block)
+     .withColumn("doc_ids", F.col("doc_ids").cast(T.ArrayType(key))).write.parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -136,7 +140,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                ids, ends = decompress(row.base, row.left, row.right, row.symbols).astype("<i4"), np.cumsum(row.sizes)
+                ids, ends = decompress(_block(row)).astype("<i4"), np.cumsum(row.sizes)
                 yield pd.DataFrame({"doc_id": pd.Series(list(row.doc_ids), dtype=object), "start": row.at + ends - row.sizes,
                                     "ids": [i.tobytes() for i in np.split(ids, ends[:-1])]})
 
@@ -150,8 +154,35 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = (sizes.withColumn("block_start", F.coalesce(F.sum("size").over(earlier[1]), F.lit(0)))
               .join(parts, "part").select("part", "block", (F.col("part_start") + F.col("block_start")).alias("at")))
     # Starts meet the files while they are still compressed.
-    return files.join(starts, ["part", "block"]).mapInPandas(documents, T.StructType([
-        T.StructField("doc_id", key), T.StructField("start", T.LongType()), T.StructField("ids", T.BinaryType())]))
+    named = files.join(starts, ["part", "block"]).withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    return named.mapInPandas(documents, "doc_id string, start long, ids binary").withColumn("doc_id", F.col("doc_id").cast(key))
+
+
+def _block(row: NamedTuple) -> Block:
+    return Block(*(getattr(row, name) for name in Block._fields))
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence) -> DataFrame:
+    """Token ids of some documents in a folder of token files: ``doc_id, ids``.
+
+    Only the blocks that hold them are sent to a task, and there only the stretch of
+    each document is decoded.
+    """
+    files = spark.read.parquet(path)
+    key = files.schema["doc_ids"].dataType.elementType
+    wanted = F.array(*(F.lit(i).cast(key) for i in doc_ids)).cast(T.ArrayType(key))
+
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                ends = np.cumsum(row.sizes)
+                found = [(row.doc_ids[i], decompress(_block(row), int(ends[i] - row.sizes[i]), int(ends[i]))) for i in row.places]
+                yield pd.DataFrame(found, columns=["doc_id", "ids"])
+
+    places = F.filter(F.sequence(F.lit(0), F.size("doc_ids") - 1), lambda i: F.array_contains(wanted, F.get("doc_ids", i)))
+    held = files.where(F.arrays_overlap("doc_ids", wanted)).withColumn("places", places)
+    return (held.withColumn("doc_ids", F.col("doc_ids").cast("array<string>")).mapInPandas(stretches, "doc_id string, ids array<int>")
+            .withColumn("doc_id", F.col("doc_id").cast(key)))
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -55,7 +55,9 @@ class WordEncoder:
         #: No special token that a cut goes through reaches further than this.
         self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._reach = max(map(len, self._special), default=0)
+        #: Words met lately, and those met before them; the latter go when the former fill up.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _units(self, text: str) -> list[str]:
         if not self._keeps_space:
@@ -70,7 +72,11 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of new words; their parts are remembered too."""
-        known, fresh = self._known, {}
+        known, older, fresh = self._known, self._older, {}
+        for word in [w for w in words if w in older]:
+            fresh[word] = older.pop(word)
+        known.update(fresh)
+        words = words - fresh.keys()
         parts = {w: _PARTS.findall(w) if len(w) <= LONGEST else [w] for w in words}
         new = list({p for ps in parts.values() for p in ps if p not in known})
         for part, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
@@ -84,8 +90,8 @@ class WordEncoder:
 
     def ids(self, text: str) -> np.ndarray:
         """Token ids of a text, without special tokens around it."""
-        if len(self._known) > self._remembered:
-            self._known.clear()
+        if len(self._known) > self._remembered // 2:
+            self._known, self._older = {}, self._known
         units = self._units(text)
         found = list(map(self._known.get, units))
         if None in found:
@@ -196,12 +202,15 @@ def encoded(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
         return pd.DataFrame({"doc_id": parts["doc_id"].iloc[:1], "ids": [ids]})
 
     long = F.length("text") > piece
-    pieces = (rows.where(long).withColumn("row", F.monotonically_increasing_id())
-              .mapInPandas(cut, T.StructType([*rows.schema.fields, T.StructField("row", T.LongType()),
+    # As text, large ids stay exact beside nulls in pandas.
+    named = rows.where(long).withColumn("doc_id", F.col("doc_id").cast("string"))
+    pieces = (named.withColumn("row", F.monotonically_increasing_id())
+              .mapInPandas(cut, T.StructType([*named.schema.fields, T.StructField("row", T.LongType()),
                                               T.StructField("part", T.IntegerType())]))
               .repartition("row", "part"))
     ids = F.pandas_udf(lambda texts: pd.Series([encoder(tokenizer).ids(t) for t in texts]), "array<int>")
-    joined = pieces.withColumn("ids", ids("text")).groupBy("row").applyInPandas(join, out)
+    joined = pieces.withColumn("ids", ids("text")).groupBy("row").applyInPandas(
+        join, "doc_id string, ids array<int>").withColumn("doc_id", F.col("doc_id").cast(out["doc_id"].dataType))
     return rows.where(~long).mapInArrow(whole, out).unionByName(joined)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import packing, secrets
 from clickpulse.llm.quality import quality
-from clickpulse.llm.token_files import compress, decompress, read_token_files, write_token_files
+from clickpulse.llm.token_files import compress, decompress, read_documents, read_token_files, write_token_files
 from clickpulse.llm.tokens import _halves, encoded, encoder
 
 ODD = ["", None, " \n\t ", "a", "a b", "a b a b a b", "x\n\nx\n x\nx", "# * $ % & | < >", "über ñ 日本語 の 漢字 " * 9,
@@ -138,6 +138,23 @@ def test_any_stretch_of_a_block_decodes_alone():
     for n, kinds in [(0, 1), (1, 1), (2, 1), (300, 1), (300, 3), (3000, 40)]:
         ids = rng.integers(0, kinds, n).astype("i4")
         block = compress(ids, frequent=2)
-        assert (decompress(*block) == ids).all() and len(block[3]) <= n
+        assert (decompress(block) == ids).all() and len(block.symbols) <= n
         for a, b in rng.integers(0, n + 1, (20, 2)):
-            assert (decompress(*block, min(a, b), max(a, b)) == ids[min(a, b):max(a, b)]).all()
+            assert (decompress(block, min(a, b), max(a, b)) == ids[min(a, b):max(a, b)]).all()
+
+
+def test_large_ids_stay_exact_beside_null(spark, scratch_dir):
+    path, first = token_file("byte_bpe_50k.json"), (1 << 60) + 1
+    rows = [(None if i == 3 else first + i, f"document {i}: password = 'made up {i}' " * (1 + 40 * (i == 5))) for i in range(9)]
+    docs, ids = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), {i for i, _ in rows}
+    tokenizer = encoder(path).tokenizer
+    want = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in rows}
+    assert {r.doc_id: r.ids for r in encoded(docs, path, piece=100).collect()} == want
+    write_token_files(docs, path, f"{scratch_dir}/large-ids", block_ids=100)
+    assert {r.doc_id for r in read_token_files(spark, f"{scratch_dir}/large-ids").collect()} == ids
+    some = read_documents(spark, f"{scratch_dir}/large-ids", [first + 1, first + 5, 77]).collect()
+    assert {r.doc_id: r.ids for r in some} == {i: [*want[i], 0] for i in (first + 1, first + 5)}
+    places = packing.packed(docs, F.length("text"), F.lit(None).cast("string"), F.when(F.col("doc_id") > 0, F.col("doc_id")), capacity=500)
+    assert {r.doc_id for r in places.collect()} == ids
+    found = secrets.scan(docs, secrets.train(secrets.example_findings(spark)))
+    assert {r.doc_id for r in found.collect()} == ids
