@@ -8,9 +8,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from clickpulse.llm import components
 from clickpulse.llm.components import connected_components
 from clickpulse.llm.embeddings import near_duplicate_vectors
 from clickpulse.llm.simhash import _links, golay_keys, near_duplicates, without_near_duplicates
+from clickpulse.llm.storage import stored
 
 
 def smallest_reachable(nodes, linked):
@@ -83,6 +85,15 @@ def test_components_of_chains_and_stars(spark):
     assert set(found) == {*range(100, 161), 7, *range(200, 261)}
 
 
+def test_long_chain_in_order_of_its_ids_takes_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, purpose: written.append(purpose) or stored(df, purpose))
+    chain = spark.range(10_000).select("id", (F.col("id") + 1).alias("next"))
+    found = components.connected_components(chain, "id", "next")
+    assert found.agg(F.count("*"), F.count_distinct("node"), F.max("root")).first() == (10_001, 10_001, 0)
+    assert written.count("hooks") < 30
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     rng = np.random.default_rng(3)
     seeds = rng.standard_normal((40, 16))
