@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import math
+import random
+from collections import Counter
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from clickpulse.llm.licences import file_licences, licence_texts, notices
+from clickpulse.llm.licences import file_licences, licence_texts, notices, scored
 from clickpulse.llm.tool_calls import formatted
 from clickpulse.llm.url_lists import judged_captures
 
@@ -66,6 +69,54 @@ def test_whole_licence_texts_with_other_names_and_years(spark):
     assert got == {p: (licence, origin) for p, _, licence, origin in rows}
 
 
+def test_licences_of_unusual_files_and_folders(spark):
+    # Files and names are made up for this test.
+    texts = dict(licence_texts())
+    over_network = ("If you change the program, your version must offer its source to all users who interact with it remotely "
+                    "through a computer network, at no charge, from a network server. ") * 3
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero General "
+              "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n"
+              "# (at your option) any later version.\nx = 1")
+    rows = [("LICENSE", texts["MIT"], "MIT", "licence file"), ("src/x.py", "x", "MIT", "."), ("./y.py", "", "MIT", "."), ("/abs.py", "x", None, None),
+            ("lib/COPYING", texts["GPL-3.0"], "GPL-3.0", "licence file"), ("lib/COPYING.LESSER", texts["LGPL-3.0"], "LGPL-3.0", "licence file"),
+            ("lib/a/b.c", "int b;", "LGPL-3.0", "lib"), ("two/LICENSE-MIT", texts["MIT"], "MIT", "licence file"),
+            ("two/LICENSE-APACHE-2.0.txt", texts["Apache-2.0"], "Apache-2.0", "licence file"), ("two/z.rs", None, "Apache-2.0 OR MIT", "two"),
+            ("two/license.py", "def check(): pass", "Apache-2.0 OR MIT", "two"),
+            ("net/COPYING", texts["AGPL-3.0"] + over_network, "AGPL-3.0", "licence file"), ("net/a.py", header, "AGPL-3.0", "notice"),
+            ("a.txt", "Licensed under the EUPL License.", "unknown", "notice"), ("b.txt", "Released under CC0 1.0 Universal.", "CC0-1.0", "notice"),
+            ("c.txt", "Released under the Sample License.", "unknown", "notice"), ("d.txt", "Licensed under the MIT License.", "MIT", "notice"),
+            ("e.txt", "Licensed under the terms found in the LICENSE file.", "MIT", "."),
+            ("f.txt", "She was released under the watch of two friends.", "MIT", ".")]
+    files = spark.createDataFrame([(p, p, t) for p, t, *_ in rows], "file_id string, path string, text string")
+    got = {r.path: (r.licence, r.origin) for r in file_licences(files, notices(spark)).collect()}
+    assert got == {p: (licence, origin) for p, _, licence, origin in rows}
+
+
+def test_scores_equal_a_plain_model(spark):
+    words = "apache licence mit free software 2.0 use copy public under terms".split()
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 12))) for _ in range(60)] * 2
+    known = [("A", "apache licence 2.0 terms", "apache", False), ("B", "free software under mit", "", False),
+             ("C", "public use under apache terms", "public apache", True)]
+    df = Counter(w for t in texts for w in set(t.split()))
+
+    def vector(text):
+        return {w: n * (math.log((len(texts) + 1) / (df[w] + 1)) + 1) for w, n in Counter(text.split()).items()}
+
+    want = {}
+    for text in texts:
+        x = vector(text)
+        for licence, notice, names, whole in known:
+            y = vector(notice)
+            score = sum(v * y.get(w, 0) for w, v in x.items()) / math.hypot(*x.values()) / math.hypot(*y.values())
+            if set(names.split()) <= set(x) and score >= (0.75 if whole else 0.5) and score > want.get(text, (0,))[0] + 1e-12:
+                want[text] = score, licence
+    rows = spark.createDataFrame([(t, t) for t in texts], "key string, text string")
+    got = scored(rows, spark.createDataFrame(known, "licence string, notice string, names string, whole boolean"), 0.5).collect()
+    assert len(want) > 5 and {r.key: r.licence for r in got} == {t: licence for t, (_, licence) in want.items()}
+    assert all(math.isclose(r.score, want[r.key][0]) for r in got)
+
+
 def test_results_follow_their_calls(spark):
     # Calls, arguments and answers are made up for this test.
     chat = [(1, 0, "user", "hi", None, None, None, None), (1, 3, "call", None, "b", "find", '{"q": "x", "n": 2}', "a"),
