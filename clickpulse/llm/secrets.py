@@ -23,8 +23,15 @@ from clickpulse.sources.tables import read_table
 
 #: Runs of characters that credentials are made of, with the padding at their end.  A candidate also has a digit.
 RUN = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.@-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=.@-]))?+")
-_NAME = (r"(?:token|secret|passw(?:or)?d|passphrase|(?<![a-z])pass(?![a-z])|pwd|api.?key|access.?key|private.?key|"
-         r"auth(?!or(?!i))|credential)[\w.-]{0,24}+[\"'`\]]{0,2}[ \t]*(?::=|=>|==?|:)[ \t]*")
+#: What credentials are called in English, German, French and Spanish.
+_CREDENTIAL = (
+    r"token|secret|passw(?:or)?d|passphrase|(?<![a-z])pass(?![a-z])|pwd|(?:api|access|private).?key|auth(?!or(?!i))|credential|"
+    r"passwort|kennwort|geheimnis|(?:api|zugangs|zugriffs)[ _-]?schl(?:ü|ue)ssel|"
+    r"mot[ _-]?de[ _-]?passe|jeton|cl(?:é|e)[ _-](?:api|priv(?:é|e)e|secr(?:è|e)te|d['’]acc(?:è|e)s)|"
+    r"contrase(?:ñ|n)a|(?<![a-z])clave(?![a-z])")
+#: Such a word anywhere in a name, and the sign that assigns.  A name is read once from its start, however long it is.
+_NAME = (rf"(?<![\w.-])(?>[\w.-]*?(?:{_CREDENTIAL}))[\w.-]*+[\"'`\]]{{0,2}}"
+         r"[ \t\xa0\u202f]*(?::=|=>|==?|:)[ \t\xa0\u202f]*")
 _SCHEME = r"(?:(?:bearer|basic|token)[ \t]+)?"
 #: What is assigned to the name of a credential: all of a quoted text, else all up to white space.
 NAMED = re.compile(rf"""(?i){_NAME}{_SCHEME}(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|([^\s"'`]\S*))""")
@@ -34,8 +41,7 @@ IN_QUERY = re.compile(r"[?&][\w.-]*$")
 URL_PASSWORD = re.compile(r"://[^\s/:@\"'<>]*:([^\s/@\"'<>]+)@")
 #: How much text on each side counts as the neighbourhood of a candidate.
 NEAR = 40
-CREDENTIAL_WORDS = re.compile(
-    r"(?i)token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|://[^\s/:@]*:$")
+CREDENTIAL_WORDS = re.compile(rf"(?i){_CREDENTIAL}|bearer|://[^\s/:@]*:$")
 HARMLESS_WORDS = re.compile(
     r"(?i)commit|revision|checksum|digest|sha-?\d*|md5|hash|uuid|guid|version|order|invoice|card|phone|serial|build")
 ASSIGNED = re.compile(r"[=:]\s*[\"'`]?$")
@@ -73,6 +79,7 @@ def example_findings(spark: SparkSession, n: int = 4000, seed: int = 7) -> DataF
     """
     rng = random.Random(seed)
     hexa, alnum = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    foreign = ("Passwort", "Kennwort", "mot de passe", "jeton", "contraseña", "clave")
     syllables = "an er the in on st re en ti le la de ou ment que tion ing ble".split()
 
     def draw(chars: str, k: int) -> str:
@@ -88,15 +95,15 @@ def example_findings(spark: SparkSession, n: int = 4000, seed: int = 7) -> DataF
             value = rng.choice([draw(alnum + "!#$%&*?+-_", rng.randint(6, 16)) + draw("0123456789!#?", 1),
                                 words(1).title() + draw("0123456789!#?", rng.randint(1, 4)),
                                 words(1) + draw("0123456789!#?", rng.randint(1, 4)) + draw(alnum + "!#", rng.randint(0, 4))])
-            before += " " + rng.choice([*(name + sign for name in ("password", "DB_PASSWORD", "secret", "pwd", "API_TOKEN", "db_pass")
-                                          for sign in (' = "', "=", ": ", '": "', "='")), "postgres://user:", "https://admin:"])
+            before += " " + rng.choice([*(name + sign for name in ("password", "DB_PASSWORD", "secret", "pwd", "API_TOKEN", "db_pass", *foreign)
+                                          for sign in (' = "', "=", ": ", " : ", '": "', "='")), "postgres://user:", "https://admin:"])
         elif label:
             value = rng.choice([draw(hexa, rng.choice([32, 40, 64])), draw(alnum, rng.randint(20, 64)),
                                 "AKIA" + draw(alnum[:26] + alnum[52:], 16), draw(alnum + "+/", 43) + "="])
             name = rng.choice(["token", "secret", "api_key", "password", "auth_token", "access_key", "Bearer", "pwd", "API_TOKEN"])
             before += " " + name + (" " if name == "Bearer" else rng.choice([' = "', "=", ": ", ' : "', "='"]))
         elif rng.random() < 0.4:
-            name = rng.choice(["password", "token", "tokens", "secret", "auth", "DB_PASSWORD", "api_key"])
+            name = rng.choice(["password", "token", "tokens", "secret", "auth", "DB_PASSWORD", "api_key", *foreign])
             value, sign = rng.choice([
                 (words(1) + rng.choice(["", ".", ","]), rng.choice([": ", " = ", "="])), (draw("0123456789", rng.randint(1, 4)), ": "),
                 (rng.choice(["None", "null", "str", "string", "true", "self." + words(1), "os.environ[", "getpass()", words(1) + "("]),
@@ -125,8 +132,11 @@ def train(findings: DataFrame, trees: int = 40, depth: int = 8, seed: int = 7) -
     return forest.fit(findings.select(array_to_vector("features").alias("features"), "label"))
 
 
-def spans(text: str) -> list[tuple[int, int]]:
-    """Start and end of every candidate in a text, in order; a candidate may hold another."""
+def spans(text: str) -> list[tuple[int, int, int]]:
+    """Start and end of every candidate in a text, in order, and where its name starts.
+
+    A candidate without a name in front starts there itself; a candidate may hold another.
+    """
     named = {m.start(1): m.end(1) for m in URL_PASSWORD.finditer(text)}
     names = []
     for m in NAMED.finditer(text):
@@ -147,15 +157,16 @@ def spans(text: str) -> list[tuple[int, int]]:
         crosses = value < len(values) and values[value][0] <= start and (values[value][0] == start or end > values[value][1])
         if not is_name and not crosses and any(c.isdigit() for c in m[0]):
             found.add((start, end))
-    return sorted(found)
+    since = {value: name for name, value in names}
+    return [(start, end, since.get(start, start)) for start, end in sorted(found)]
 
 
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(doc_id, key, start, end - start, features(text[start:end], text[max(0, start - NEAR):start],
-                                                           text[end:end + NEAR], path or ""))
+        rows = [(doc_id, key, start, end - start, features(
+            text[start:end], text[max(0, min(start - NEAR, since)):start], text[end:end + NEAR], path or ""))
                 for doc_id, key, text, path in batch.itertuples(index=False, name=None) if text
-                for start, end in spans(text)]
+                for start, end, since in spans(text)]
         yield pd.DataFrame(rows, columns=["doc_id", "key", "start", "length", "features"])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,13 +67,24 @@ def test_secrets_in_settings_urls_and_short_passwords(spark):
              ("see postgres://app:Tr0ub4dor!3@db1.example.org/x", "see postgres://app:<secret>@db1.example.org/x"),
              (f"get https://example.org/v1?access_token={key}&page=2", "get https://example.org/v1?access_token=<secret>&page=2"),
              ('{"user": "ada", "password": "pa55 w0rd!"}', '{"user": "ada", "password": "<secret>"}')]
-    texts += [(t, t) for t in ("The password: required for all", "password = getpass()", 'token = "<secret>"', "tokens: 512", f"commit {key}",
+    texts += [("Passwort: Geheim12!", "Passwort: <secret>"), ("mot de passe : s3cret!9x", "mot de passe : <secret>"),
+              ('contraseña = "Rio#2024x"', 'contraseña = "<secret>"'), ("API-Schlüssel: " + key, "API-Schlüssel: <secret>"),
+              ("PASSWORD_OF_THE_ACCOUNT_THAT_WRITES_REPORTS_AT_NIGHT=Xy9#abc1", "PASSWORD_OF_THE_ACCOUNT_THAT_WRITES_REPORTS_AT_NIGHT=<secret>")]
+    texts += [(t, t) for t in ("La clave: trabajar juntos", "Das Passwort: bitte nie weitergeben", "The password: required for all", "password = getpass()", 'token = "<secret>"', "tokens: 512", f"commit {key}",
                                "author: Ada", "DB_PASSWORD=${DB_PASSWORD}")]
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
     clean = secrets.redacted(docs, secrets.scan(docs, secrets.train(secrets.example_findings(spark))))
     assert {r.doc_id: r.text for r in clean.collect()} == {i: want for i, (_, want) in enumerate(texts)}
 
 
+def test_long_names_are_read_in_linear_time():
+    text = "token_pass." * 200_000
+    started = time.monotonic()
+    assert secrets.spans(text + "=a1") == [(len(text) + 1, len(text) + 3, 0)]
+    assert not [s for s in secrets.spans("secret-" * 200_000) if s[1] - s[0] < 100]
+    assert time.monotonic() - started < 20
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     rng = random.Random(5)
     sizes = [rng.randint(0, 100) for _ in range(400)]
