@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -35,6 +36,8 @@ _NAME = (rf"(?<![\w.-])(?>[\w.-]*?(?:{_CREDENTIAL}))[\w.-]*+[\"'`\]]{{0,2}}"
 _SCHEME = r"(?:(?:bearer|basic|token)[ \t]+)?"
 #: What is assigned to the name of a credential: all of a quoted text, else all up to white space.
 NAMED = re.compile(rf"""(?i){_NAME}{_SCHEME}(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|([^\s"'`]\S*))""")
+#: The start of a line that assigns something; others hold no such value.
+ASSIGNING_LINE = re.compile(r"(?m)^[^\n:=]*+[:=]")
 #: The end of a text in front of such a value.
 NAME_BEFORE = re.compile(rf"(?i){_NAME}{_SCHEME}[\"'`]?$")
 IN_QUERY = re.compile(r"[?&][\w.-]*$")
@@ -139,7 +142,8 @@ def spans(text: str) -> list[tuple[int, int, int]]:
     """
     named = {m.start(1): m.end(1) for m in URL_PASSWORD.finditer(text)}
     names = []
-    for m in NAMED.finditer(text):
+    lines = ((m.start(), text.find("\n", m.end())) for m in ASSIGNING_LINE.finditer(text))
+    for m in chain.from_iterable(NAMED.finditer(text, at, end if end >= 0 else len(text)) for at, end in lines):
         start, end = m.span(m.lastindex)
         if m.lastindex == 4 and IN_QUERY.search(text, max(0, m.start() - NEAR), m.start()):
             end = min([end, *(at for at in (text.find(c, start, end) for c in "&#") if at >= 0)])
