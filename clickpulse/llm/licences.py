@@ -134,8 +134,10 @@ def _pieces(text: str, whole: Column) -> Column:
         return F.transform(F.filter(texts, lambda x: x.rlike(NOTICE_LINE)),
                            lambda x: F.struct(F.lit(rank).alias("rank"), F.trim(x).alias("text")))
 
-    return F.when(whole, F.array(F.struct(F.lit(0).alias("rank"), F.col(text).alias("text")))).otherwise(
-        F.array_distinct(F.concat(ranked(0, F.array(top)), ranked(1, paragraphs), ranked(2, lines))))
+    # Most texts never mention a licence; one look at them is enough.
+    return F.when(whole, F.array(F.struct(F.lit(0).alias("rank"), F.col(text).alias("text")))).when(
+        F.col(text).rlike(NOTICE_LINE),
+        F.array_distinct(F.concat(ranked(0, F.array(top)), ranked(1, paragraphs), ranked(2, lines)))).otherwise(F.array())
 
 
 def _folders_above(folder: str) -> Column:
@@ -178,13 +180,15 @@ def file_licences(files: DataFrame, known: DataFrame, file_id: str = "file_id",
         F.col(file_id).alias("file_id"), F.col(path).alias("path"),
         F.regexp_extract(F.regexp_replace(path, r"^(\./+)+", ""), "^(.*/)?[^/]*$", 1).alias("folder"),
         whole.alias("whole"), F.when(named != "", named).alias("named"), _pieces(text, whole).alias("pieces"),
-        (F.col(text).rlike(GRANT) & ~F.col(text).rlike(ELSEWHERE)).alias("granted"), F.monotonically_increasing_id().alias("row")), "licences")
+        F.monotonically_increasing_id().alias("row")), "licences")
     parts = rows.where("named is null").select("row", F.explode("pieces").alias("piece")).select(
         "row", "piece.rank", "piece.text", F.xxhash64("piece.text").alias("key")).where("text <> ''")
     best = parts.drop("text").join(scored(parts.select("key", "text"), known, least), "key").groupBy("row").agg(
         F.min(F.struct("rank", (-F.col("score")).alias("less"), "licence")).alias("best"))
-    own = rows.select("row", "folder", "whole", "named", "granted").join(best, "row", "left").select(
-        "row", "folder", "whole", F.coalesce("named", "best.licence", F.when(F.col("granted"), UNKNOWN)).alias("licence"),
+    granted = F.exists("pieces", lambda x: x["text"].rlike(GRANT)) & ~F.exists("pieces", lambda x: x["text"].rlike(ELSEWHERE))
+    # Only files that mention a licence can have one of their own.
+    own = rows.where("named is not null or size(pieces) > 0").join(best, "row", "left").select(
+        "row", "folder", "whole", F.coalesce("named", "best.licence", F.when(granted, UNKNOWN)).alias("licence"),
         F.when(F.col("named").isNotNull(), 1.0).otherwise(-F.col("best.less")).alias("score")).where("licence is not null")
     own = stored(own, "licences-own")
     nearest = (rows.where("path is not null").select("folder").distinct()
