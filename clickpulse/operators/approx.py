@@ -3,23 +3,16 @@
 ``pv_uv_sketch`` keeps one HyperLogLog++ sketch per window (a fixed number
 of registers, merged across tasks by Spark's partial aggregation).
 
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity``
-counters per window in every task, merges the task summaries with a
-``groupBy`` and one more reduction, and reports each surviving URL with
-``count + total decrement``.  With ``N`` rows in a window the decrement is
-at most ``N / (capacity + 1)``, so every estimate lies within
-``[true, true + N / (capacity + 1)]`` and every URL with more than
-``N/n + N/(capacity+1)`` views is among the reported ``n``.
+``heavy_hitters`` keeps one of Spark's frequent-items sketches per window,
+also merged by partial aggregation, sized from the error that is allowed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickpulse.functions.columns import window_start
 
@@ -33,71 +26,18 @@ def pv_uv_sketch(df: DataFrame, ts: str, user: str, size_ms: int, rsd: float = 0
                       F.greatest(F.col("_uv").cast("bigint"), F.lit(1).cast("bigint")).alias("uv_est"))
 
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.LongType()),
-    T.StructField("item", T.StringType()),
-    T.StructField("cnt", T.LongType()),
-])
-
-
-def _reduce(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
-    if len(counts) <= capacity:
-        return counts, 0
-    cut = int(counts.nlargest(capacity + 1).iloc[-1])
-    kept = counts - cut
-    return kept[kept > 0], cut
-
-
-def _summarize_partition(size_ms: int, capacity: int):
-    """Per task: one Misra-Gries summary per window, plus one row (item null) with its decrement."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[int, pd.Series] = {}
-        decrements: dict[int, int] = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            starts = batch["ts"] - (batch["ts"] % size_ms)
-            grouped = batch.assign(window_start=starts).groupby(["window_start", "item"]).size()
-            for start, counts in grouped.groupby(level=0):
-                counts = counts.droplevel(0)
-                prev = summaries.get(start)
-                merged = counts if prev is None else prev.add(counts, fill_value=0)
-                merged, cut = _reduce(merged.astype("int64"), capacity)
-                summaries[start] = merged
-                decrements[start] = decrements.get(start, 0) + cut
-        for start, counts in summaries.items():
-            yield pd.DataFrame({"window_start": start, "item": counts.index.astype(str),
-                                "cnt": counts.values.astype("int64")})
-            yield pd.DataFrame({"window_start": [start], "item": [None], "cnt": [decrements[start]]})
-    return run
-
-
-def heavy_hitters(df: DataFrame, ts: str, item: str, size_ms: int, n: int,
-                  capacity: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, ts: str, item: str, size_ms: int, n: int, error: float = 0.001) -> DataFrame:
     """Top ``n`` items per tumbling window with over-estimated counts from bounded summaries.
 
-    Returns ``window_start, window_end, url, cnt_est`` (the item column is
-    named ``url`` in the output).  Rows with a null item or time are ignored.
+    With ``N`` rows in a window, every estimate lies within ``[true, true + error * N]``
+    and every item with more than ``N/n + error * N`` rows is reported.  Returns
+    ``window_start, window_end, url, cnt_est`` (the item column is named ``url`` in
+    the output).  Rows with a null item or time are ignored.
     """
-    rows = df.where(F.col(ts).isNotNull() & F.col(item).isNotNull()) \
-        .select(F.col(ts).alias("ts"), F.col(item).alias("item"))
-    per_task = rows.mapInPandas(_summarize_partition(size_ms, capacity), _SUMMARY_SCHEMA)
-    # Summing merges the task summaries; the null item sums the task decrements.
-    merged = per_task.groupBy("window_start", "item").agg(F.sum("cnt").alias("cnt"))
-    dec = merged.where(F.col("item").isNull()).select("window_start", F.col("cnt").alias("_dec"))
-    counters = merged.where(F.col("item").isNotNull())
-    # Reduce the merged summary back to `capacity` counters: subtract the
-    # (capacity+1)-th largest count.  The estimate count - cut + (decrements + cut)
-    # simplifies to count + decrements.
-    w = Window.partitionBy("window_start").orderBy(F.col("cnt").desc(), F.col("item").asc())
-    ranked = counters.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= capacity + 1)
-    cut = ranked.groupBy("window_start").agg(
-        F.coalesce(F.max(F.when(F.col("_r") == capacity + 1, F.col("cnt"))), F.lit(0)).alias("_cut"))
-    kept = ranked.where(F.col("_r") <= capacity).join(cut, "window_start").join(dec, "window_start") \
-        .where(F.col("cnt") > F.col("_cut")) \
-        .withColumn("cnt_est", F.col("cnt") + F.col("_dec"))
-    wt = Window.partitionBy("window_start").orderBy(F.col("cnt_est").desc(), F.col("item").asc())
-    top = kept.withColumn("_t", F.row_number().over(wt)).where(F.col("_t") <= n)
-    return top.select("window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
-                      F.col("item").alias("url"), F.col("cnt_est").cast("bigint").alias("cnt_est"))
+    # A sketch with room for m items is off by at most 3.5 N / m, and has room for 4/3 of the items it tracks.
+    tracked = max(n, math.ceil(3.5 / error * 0.75))
+    rows = df.where(F.col(ts).isNotNull() & F.col(item).isNotNull())
+    top = rows.groupBy(window_start(ts, size_ms).alias("window_start")).agg(
+        F.call_function("approx_top_k", F.col(item), F.lit(n), F.lit(tracked)).alias("top"))
+    return top.select("window_start", F.inline("top").alias("url", "cnt_est")).select(
+        "window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"), "url", "cnt_est")

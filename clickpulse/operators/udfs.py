@@ -31,49 +31,7 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
     """Call ``fn(group_key, rows)`` with all rows of each (key, window); ``group_key`` ends
     with the window start.  ``fn`` returns rows of ``schema``."""
     framed = df.withColumn("window_start", F.col(ts) - F.pmod(F.col(ts), F.lit(size_ms)))
-    return grouped_map(framed, [*keys, "window_start"], fn, schema)
-
-
-def grouped_map(df: DataFrame, group: Sequence[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
-                schema) -> DataFrame:
-    """Call ``fn(group_key, rows)`` once per group, like ``applyInPandas``, but walking each
-    task's groups in one pass.
-
-    Rows are hash-partitioned on the group columns and sorted within each
-    partition, so a task sees its groups one after another; pandas splits
-    every Arrow batch into groups, and a group that spans two batches is
-    carried into the next one.  With many small groups this avoids Spark's
-    per-group set-up.  The exchange is keyed on a hash expression no input
-    can already claim, so it is never elided.
-    """
-    group = list(group)
-    prepared = df.repartition(F.xxhash64(*group)).sortWithinPartitions(*group)
-
-    def call(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        for key, rows in frame.groupby(group, sort=False, dropna=False):
-            out = fn(key if isinstance(key, tuple) else (key,), rows.reset_index(drop=True))
-            if out is not None and len(out):
-                yield out
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for batch in batches:
-            if carry is not None and len(carry):
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if batch.empty:
-                continue
-            last = batch[group].iloc[-1]
-            tail = (batch[group] == last).all(axis=1) | (batch[group].isna() & last.isna()).all(axis=1)
-            carry, done = batch[tail], batch[~tail]
-            outs = list(call(done))
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-        if carry is not None and len(carry):
-            outs = list(call(carry))
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-
-    return prepared.mapInPandas(run, schema)
+    return framed.groupBy(*keys, "window_start").applyInPandas(lambda key, rows: fn(key, rows), schema)
 
 
 def partition_map(df: DataFrame, fn: Callable[[pd.DataFrame, int, object], pd.DataFrame], schema,

@@ -26,14 +26,14 @@ def test_pv_uv_estimate_bounds(spark, sf):
     assert all(r["uv"] / 2 <= r["uv_est"] <= 2 * r["uv"] and r["uv_est"] >= 1 for r in rows)
 
 
-def _check_heavy_hitters(spark, df, size_ms, n, capacity):
-    est = heavy_hitters(df, "ts", "url", size_ms, n, capacity).collect()
+def _check_heavy_hitters(spark, df, size_ms, n, error):
+    est = heavy_hitters(df, "ts", "url", size_ms, n, error).collect()
     kept = df.where("url IS NOT NULL AND ts IS NOT NULL") \
         .withColumn("window_start", F.col("ts") - F.pmod("ts", F.lit(size_ms)))
     exact = {(r["window_start"], r["url"]): r["c"]
              for r in kept.groupBy("window_start", "url").agg(F.count(F.lit(1)).alias("c")).collect()}
     totals = {r["window_start"]: r["n"] for r in kept.groupBy("window_start").agg(F.count(F.lit(1)).alias("n")).collect()}
-    slack = {w: t / (capacity + 1) for w, t in totals.items()}
+    slack = {w: t * error for w, t in totals.items()}
     reported = {}
     for r in est:
         true = exact[(r["window_start"], r["url"])]
@@ -47,10 +47,10 @@ def _check_heavy_hitters(spark, df, size_ms, n, capacity):
 
 def test_heavy_hitters_bounds_on_feed(spark, data_dir):
     hits = read_table(spark, data_dir, "page_hits")
-    _check_heavy_hitters(spark, hits, 3_600_000, 10, 1000)
+    _check_heavy_hitters(spark, hits, 3_600_000, 10, 1 / 1001)
 
 
 def test_heavy_hitters_bounds_with_small_summaries(spark, data_dir):
-    """A capacity far below the distinct URLs forces decrements and merges."""
+    """Sketches far smaller than the number of URLs must drop some and be merged."""
     hits = read_table(spark, data_dir, "page_hits").repartition(4)
-    _check_heavy_hitters(spark, hits, 3_600_000, 3, 20)
+    _check_heavy_hitters(spark, hits, 3_600_000, 3, 1 / 21)
