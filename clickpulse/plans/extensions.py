@@ -37,18 +37,19 @@ def custom_window_aggregate(spark: SparkSession, data_dir: str, size_ms: int = 1
     return out.select("uname", "window_start", "window_end", *chosen)
 
 
-def window_summary(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def window_summary(rows: pd.DataFrame) -> pd.DataFrame:
     """Whole-window function equal to the default aggregates, for ``custom_window_apply``."""
-    uname, start = key
-    return pd.DataFrame({"uname": [uname], "window_start": [start], "cnt": [len(rows)],
-                         "n_urls": [rows["url"].dropna().nunique()],
-                         "first_ts": [rows["ts"].min()], "last_ts": [rows["ts"].max()]})
+    windows = rows.groupby(["uname", "window_start"], sort=False)
+    return windows.agg(cnt=("ts", "size"), n_urls=("url", "nunique"), first_ts=("ts", "min"), last_ts=("ts", "max")).reset_index()
 
 
 def custom_window_apply(spark: SparkSession, data_dir: str, size_ms: int = 10_000, fn=window_summary,
                         schema: str = "uname string, window_start long, cnt long, n_urls long, "
                                       "first_ts long, last_ts long") -> DataFrame:
-    """Apply a caller-supplied whole-window pandas function to each user's clicks per window."""
+    """Apply a caller-supplied whole-window pandas function to each user's clicks per window.
+
+    ``fn`` gets many whole windows at a time, see ``udfs.window_apply``.
+    """
     hits = read_table(spark, data_dir, "page_hits").where("uname IS NOT NULL AND ts IS NOT NULL") \
         .select("uname", "url", "ts")
     return udfs.window_apply(hits, ["uname"], "ts", size_ms, fn, schema)

@@ -165,3 +165,16 @@ def test_union_progress_is_lowest_feed_watermark(spark, small_dir):
             assert r["watermark"] is None
         else:
             assert r["watermark"] == min(r["hits_watermark"], r["topic_watermark"])
+
+
+def test_window_apply_gives_many_whole_windows_to_a_call(spark):
+    import pandas as pd
+
+    from clickpulse.operators.udfs import each_window, window_apply
+    rows = spark.createDataFrame([(f"user{i % 50}", i * 100) for i in range(5_000)], "uname string, ts long")
+    sizes = window_apply(rows, ["uname"], "ts", 10_000, lambda part: pd.DataFrame(
+        {"n": [len(part)], "windows": [len(part.groupby(["uname", "window_start"]))]}), "n long, windows long", 1_000).collect()
+    assert len(sizes) <= 5 and sum(r["n"] for r in sizes) == 5_000 and sum(r["windows"] for r in sizes) == 2_500
+    counted = window_apply(rows, ["uname"], "ts", 10_000, each_window(["uname"], lambda key, part: pd.DataFrame(
+        {"uname": [key[0]], "start": [key[1]], "n": [len(part)]})), "uname string, start long, n long", 1_000).collect()
+    assert len({(r["uname"], r["start"]) for r in counted}) == len(counted) == 2_500 and {r["n"] for r in counted} == {2}
