@@ -110,3 +110,12 @@ def test_history_join_keeps_every_pair_of_busy_keys(spark, busy):
     b = spark.createDataFrame(right, "uname string, score long").repartition(4)
     pairs = rows_of_spark(history_join(a, b, "uname", rows_per_task=40).select("uname", "click", "score"))
     assert_same_rows(pairs, [(u, c, s) for u, c in left for v, s in right if u and u == v], "history_join")
+
+
+def test_history_join_spreads_the_pairs_of_a_busy_key(spark):
+    from pyspark.sql import functions as F
+
+    from clickpulse.operators.joins import history_join
+    one = lambda name: spark.range(400).select(F.lit("busy").alias("uname"), F.col("id").alias(name))
+    tasks = history_join(one("click"), one("score"), "uname", rows_per_task=40).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 160_000 and max(r["count"] for r in tasks) < 40_000
