@@ -54,3 +54,12 @@ def test_scan_independent_of_chunking(spark, small_dir):
         results.append(sorted(rows_of_spark(out.select("arrival_seq", "rn", "m")),
                               key=lambda r: r[0]))
     assert results[0] == results[1] == results[2]
+
+
+def test_ticks_of_few_clicks_are_made_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from clickpulse.operators.running import periodic_cumulative
+    clicks = spark.createDataFrame([(f"user{i}", i) for i in range(100)], "uname string, ts long")
+    tasks = periodic_cumulative(clicks, "uname", "ts", 10, 10_000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) / 2
