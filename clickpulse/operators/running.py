@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import exact_sum, truncated_div
-from clickpulse.operators.scan import CHUNK, default_chunks, even_splits, frame_by_row_number, ordered_scan, with_chunks
+from clickpulse.operators.scan import CHUNK, default_chunks, even_splits, frame_by_row_number, ordered_scan, with_chunks, with_key_chunks
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[Column], name: str = "cnt") -> DataFrame:
@@ -68,7 +68,7 @@ def leader_after_each(df: DataFrame, key: str, order: Sequence[Column], ids: Seq
     """
     splits = even_splits(df, order[0])
     position = F.struct(*order)
-    counted = ordered_scan(df, [key], order, row_number="_cnt", splits=splits)
+    counted = ordered_scan(df, [key], order, row_number="_cnt")
 
     per_key = with_chunks(df, order[0], splits=splits).groupBy(key, CHUNK).agg(
         F.count(F.lit(1)).alias("_n"), F.max(position).alias("_last"))
@@ -100,28 +100,24 @@ def ttl_running_count(df: DataFrame, key: str, order: Sequence[Column], time_col
 
     A restart on a row with a value in column ``start`` begins there instead.
     """
-    splits = even_splits(df, order[0])
-    first = ordered_scan(df, [key], order, row_number="_rn",
-                         lasts={"_prev_t": (F.col(time_col), False)}, splits=splits)
+    first = ordered_scan(with_key_chunks(df, [key], order[0]), [key], order, row_number="_rn",
+                         lasts={"_prev_t": (F.col(time_col), False)})
     gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_prev_t"))
     marked = first.withColumn("_reset", F.col("_prev_t").isNull() | (gap >= F.lit(ttl_us)))
     begun = F.coalesce(F.col(start), F.lit(1)) if start else F.lit(1)
-    second = ordered_scan(marked, [key], order, lasts={"_before": (F.when(F.col("_reset"), F.col("_rn") - begun), True)},
-                          splits=splits)
-    return second.withColumn(name, F.col("_rn") - F.col("_before")).drop("_rn", "_prev_t", "_reset", "_before")
+    second = ordered_scan(marked, [key], order, lasts={"_before": (F.when(F.col("_reset"), F.col("_rn") - begun), True)})
+    return second.withColumn(name, F.col("_rn") - F.col("_before")).drop("_rn", "_prev_t", "_reset", "_before", CHUNK)
 
 
 def profile(df: DataFrame, key: str, item: str, order: Sequence[Column]) -> DataFrame:
     """Per row: the key's rows so far, the key's rows with the same ``item`` so far
     (nulls equal), and the previous row's ``item``."""
-    splits = even_splits(df, order[0])
-    first = ordered_scan(df, [key], order, row_number="user_cnt",
-                         lasts={"_prev": (F.struct(F.col(item).alias("v")), False)}, splits=splits)
+    first = ordered_scan(with_key_chunks(df, [key], order[0]), [key], order, row_number="user_cnt",
+                         lasts={"_prev": (F.struct(F.col(item).alias("v")), False)})
     keyed = first.withColumns({"_item_null": F.col(item).isNull(),
                                "_item_key": F.coalesce(F.col(item), F.lit(""))})
-    second = ordered_scan(keyed, [key, "_item_null", "_item_key"], order, row_number="url_cnt",
-                          splits=splits)
-    return second.withColumn("prev_url", F.col("_prev.v")).drop("_prev", "_item_null", "_item_key")
+    second = ordered_scan(keyed, [key, "_item_null", "_item_key"], order, row_number="url_cnt")
+    return second.withColumn("prev_url", F.col("_prev.v")).drop("_prev", "_item_null", "_item_key", CHUNK)
 
 
 def count_changelog(df: DataFrame, key: str, order: Sequence[Column], ids: Sequence[str]) -> DataFrame:

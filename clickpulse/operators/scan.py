@@ -2,10 +2,10 @@
 
 A plain ``Window.partitionBy(user).orderBy(t)`` sends all rows of a user to
 one task, and one user may hold a third of a feed.  ``ordered_scan`` instead
-cuts the input into *chunks* that are contiguous ranges of the scan order,
-runs the window inside each ``(key, chunk)`` piece, and adds a carry-in
-computed from a small table of per-piece summaries.  No task ever holds
-more than one chunk of a key, whatever the key distribution.
+cuts the rows of busy keys into *chunks* that are contiguous ranges of the scan
+order, runs the window inside each ``(key, chunk)`` piece, and adds a carry-in
+computed from a small table of per-piece summaries.  Other keys are one piece
+each and need no carry-in.
 
 Chunk boundaries come from row counts per range of the leading order column;
 they are computed once and applied with a binary search (``Bucketizer``).  The chunk
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK = "_chunk"
+#: Keys with more rows than this are cut into chunks.
+BUSY_ROWS = 500_000
 _LRN = "_local_rn"
 
 
@@ -98,12 +100,30 @@ def with_chunks(df: DataFrame, lead: Column, chunks: int | None = None,
         .drop("_chunk_lead", "_chunk_idx")
 
 
+def with_key_chunks(df: DataFrame, keys: Sequence[str], lead: Column, chunks: int | None = None) -> DataFrame:
+    """Add ``_chunk``: for rows of busy keys the index of their range of ``lead``, -1 for all others.
+
+    Busy keys have over ``BUSY_ROWS`` rows, or one of ``chunks`` equal parts of the input where given.
+    """
+    most = BUSY_ROWS if chunks is None else df.count() // chunks
+    busy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).collect()
+    if not busy:
+        return df.withColumn(CHUNK, F.lit(-1))
+    # There are at most as many busy keys as such parts in the input.
+    known = df.sparkSession.createDataFrame([tuple(r)[:-1] for r in busy], df.select(*keys).schema)
+    marked = df.join(F.broadcast(known.withColumn("_busy", F.lit(True))), list(keys), "left")
+    parts = ceil(sum(r["_rows"] for r in busy) / max(most, 1))
+    splits = even_splits(marked.where("_busy"), lead, parts)
+    return with_chunks(marked, lead, splits=splits).withColumn(
+        CHUNK, F.when(F.col("_busy"), F.col(CHUNK)).otherwise(-1)).select(*df.columns, CHUNK)
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
                  row_number: str | None = None,
                  maxes: dict[str, tuple[Column, bool]] | None = None,
                  lasts: dict[str, tuple[Column, bool]] | None = None,
                  sums: dict[str, tuple[Column, bool]] | None = None,
-                 chunks: int | None = None, splits: list[float] | None = None) -> DataFrame:
+                 chunks: int | None = None) -> DataFrame:
     """Add running values per key in a total order.
 
     ``keys`` are grouping columns that must not be null (filter first); an
@@ -118,12 +138,15 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
     * ``lasts``: last non-null value so far;
     * ``sums``: sum so far, nulls counted as 0.
 
-    ``splits`` are precomputed chunk boundaries of ``order[0]`` (see
-    ``even_splits``).
+    Scans that follow each other in the same order share one shuffle if ``df`` has
+    the column ``_chunk`` of ``with_key_chunks`` for these keys or some of them.
     """
     maxes, lasts, sums = maxes or {}, lasts or {}, sums or {}
     keys = list(keys)
-    ranged = with_chunks(df, order[0], chunks, splits)
+    if CHUNK in df.columns:
+        ranged = df
+    else:
+        ranged = with_key_chunks(df, keys, order[0], chunks) if keys else with_chunks(df, order[0], chunks)
 
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -140,7 +163,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
                                      F.lit(0)).alias(f"_ls_{name}"))
     local = ranged.select("*", *local_cols)
 
-    # One summary row per (key, chunk); a hot key has at most one per chunk.
+    # One summary row per (key, chunk) of the busy keys.
     # It is aggregated from the chunked input with partial aggregation, so
     # only the summaries are shuffled.
     position = F.struct(*order)
@@ -151,7 +174,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
         summary_aggs.append(F.max_by(expr, F.when(expr.isNotNull(), position)).alias(f"_cl_{name}"))
     for name, (expr, _) in sums.items():
         summary_aggs.append(F.sum(F.coalesce(expr, F.lit(0))).alias(f"_cs_{name}"))
-    summary = ranged.groupBy(*keys, CHUNK).agg(*summary_aggs)
+    summary = ranged.where(F.col(CHUNK) >= 0).groupBy(*keys, CHUNK).agg(*summary_aggs)
 
     wc = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))) \
         .orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -167,16 +190,16 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
         # At most one row per chunk, so broadcasting it is bounded.
         carry = F.broadcast(carry)
 
-    joined = local.join(carry, on=[*keys, CHUNK], how="inner")
+    joined = local.join(carry, on=[*keys, CHUNK], how="left")
     out = []
     if row_number:
-        out.append((F.col(_LRN) + F.col("_kc")).alias(row_number))
+        out.append((F.col(_LRN) + F.coalesce("_kc", F.lit(0))).alias(row_number))
     for name in maxes:
         out.append(F.greatest(F.col(f"_lm_{name}"), F.col(f"_km_{name}")).alias(name))
     for name in lasts:
         out.append(F.coalesce(F.col(f"_ll_{name}"), F.col(f"_kl_{name}")).alias(name))
     for name in sums:
-        out.append((F.col(f"_ls_{name}") + F.col(f"_ks_{name}")).alias(name))
+        out.append((F.col(f"_ls_{name}") + F.coalesce(f"_ks_{name}", F.lit(0))).alias(name))
     return joined.select(*df.columns, *out)
 
 

@@ -6,11 +6,9 @@ touching spans share a session.  Gap sessions are spans ``[ts, ts + gap]``
 (rows exactly ``gap`` apart stay together); arrival-time sessions with a
 per-row idle gap are spans ``[t, t + gap_r]``.
 
-The rows are cut into chunks of the order (as in ``operators.scan``) and
-shuffled once, by (key, chunk).  Two small carries fix the chunk borders:
-the largest span end of the key's earlier chunks, which decides whether a
-chunk's first rows open sessions, and the last session start of the earlier
-chunks, which rows before the chunk's first own start belong to.  Sessions
+Two scans of ``operators.scan`` over rows that are shuffled once find the
+sessions: the largest span end before a row decides whether it opens one,
+and the last row that did so gives the start of its session.  Sessions
 are then ordinary ``groupBy(key, session_start)`` groups, aggregated
 partially before the shuffle, so a busy key spreads over as many groups as
 it has sessions.
@@ -20,41 +18,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.scan import CHUNK, with_chunks
+from clickpulse.operators.scan import ordered_scan, with_key_chunks
 
 
 def span_sessions(df: DataFrame, key: str, order: Sequence[Column], start: Column, end: Column,
                   name: str = "session_start", chunks: int | None = None) -> DataFrame:
     """Add the start of each row's session.  ``order`` must sort rows by ``start`` first
     and end with a unique id; ``key`` must not be null."""
-    staged = df.withColumns({"_span_start": start, "_span_end": end})
-    ranged = with_chunks(staged, order[0], chunks)
-    w = Window.partitionBy(key, CHUNK).orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_chunks = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-
-    # Carry 1: the largest span end in the key's earlier chunks.
-    reach_carry = ranged.groupBy(key, CHUNK).agg(F.max("_span_end").alias("_chunk_reach")) \
-        .select(key, CHUNK, F.max("_chunk_reach").over(earlier_chunks).alias("_carry_reach"))
-    local = ranged.withColumn("_local_reach", F.max("_span_end").over(before))
-    flagged = local.join(reach_carry, [key, CHUNK]).withColumn(
-        "_own_start",
-        F.when(F.greatest("_local_reach", "_carry_reach").isNull()
-               | (F.col("_span_start") > F.greatest("_local_reach", "_carry_reach")), F.col("_span_start")))
-
-    # Carry 2: the last session start in the key's earlier chunks.
-    position = F.struct(*order)
-    start_carry = flagged.groupBy(key, CHUNK).agg(
-        F.max_by("_own_start", F.when(F.col("_own_start").isNotNull(), position)).alias("_chunk_start")) \
-        .select(key, CHUNK, F.last("_chunk_start", ignorenulls=True).over(earlier_chunks).alias("_carry_start"))
-    located = flagged.withColumn("_local_start", F.last("_own_start", ignorenulls=True).over(upto)) \
-        .join(start_carry, [key, CHUNK])
-    out = located.withColumn(name, F.coalesce("_local_start", "_carry_start"))
-    return out.select(*df.columns, name)
+    staged = with_key_chunks(df.withColumns({"_span_start": start, "_span_end": end}), [key], order[0], chunks)
+    reached = ordered_scan(staged, [key], order, maxes={"_reach": (F.col("_span_end"), False)})
+    opens = F.when(F.col("_reach").isNull() | (F.col("_span_start") > F.col("_reach")), F.col("_span_start"))
+    return ordered_scan(reached, [key], order, lasts={name: (opens, True)}).select(*df.columns, name)
 
 
 def gap_sessions(df: DataFrame, key: str, order: Sequence[Column], ts: str, gap: int,
