@@ -161,18 +161,27 @@ def sliding_count(df: DataFrame, key: str, order: Sequence[Column], size: int, s
 
 
 def moving_mean(df: DataFrame, key: str, order: Sequence[Column], value: str, rows: int,
-                carry: Sequence[str]) -> DataFrame:
+                carry: Sequence[str], chunks: int | None = None) -> DataFrame:
     """Truncated integer mean of ``value`` over each row and up to ``rows - 1`` rows before it.
 
-    Returns the ``carry`` columns of the row itself, the key and ``avg_<value>``.
+    Returns the ``carry`` columns of the row itself, the key and ``avg_<value>``.  The first rows
+    of a busy key's chunk also need the last ones of its earlier chunks, which come from a small table.
     """
-    counted = running_count(df, key, order, "_rn")
-    anchor = F.max(F.when(F.col("_is_anchor"), F.struct(*[F.col(c) for c in carry]))).alias("_row")
-    framed = frame_by_row_number(counted, [key], "_rn", 1 - rows, 0,
-                                 [anchor, exact_sum(value).alias("_sum"), F.count(value).alias("_n")])
-    mean = truncated_div(F.col("_sum"), F.col("_n").cast("decimal(38,0)"))
-    return framed.select(*[F.col(f"_row.{c}").alias(c) for c in carry if c != key], key,
-                         mean.alias(f"avg_{value}"))
+    ranged = with_key_chunks(df, [key], order[0], chunks)
+    piece = Window.partitionBy(key, CHUNK)
+    frame = piece.orderBy(*order).rowsBetween(1 - rows, 0)
+    local = ranged.select("*", exact_sum(value).over(frame).alias("_sum"), F.count(value).over(frame).alias("_n"),
+                          F.row_number().over(piece.orderBy(*order)).alias("_at"))
+    newest = F.row_number().over(piece.orderBy(*[o.desc() for o in order]))
+    tails = ranged.where(F.col(CHUNK) >= 0).withColumn("_back", newest).where(F.col("_back") < rows).groupBy(key, CHUNK).agg(
+        F.sort_array(F.collect_list(F.struct("_back", F.col(value).cast("decimal(38,0)").alias("v")))).alias("_tail"))
+    earlier = Window.partitionBy(key).orderBy(F.desc(CHUNK)).rowsBetween(1, max(rows - 1, 1))
+    tails = tails.select(key, CHUNK, F.flatten(F.collect_list("_tail").over(earlier)).alias("_earlier"))
+    missing = F.slice("_earlier", 1, F.greatest(F.lit(rows) - F.col("_at"), F.lit(0)))
+    found = F.filter(F.coalesce(missing, F.array().cast(tails.schema["_earlier"].dataType)), lambda x: x["v"].isNotNull())
+    total = F.aggregate(found, F.coalesce("_sum", F.lit(0)).cast("decimal(38,0)"), lambda a, x: (a + x["v"]).cast("decimal(38,0)"))
+    mean = truncated_div(total, (F.col("_n") + F.size(found)).cast("decimal(38,0)"))
+    return local.join(tails, [key, CHUNK], "left").select(*[c for c in carry if c != key], key, mean.alias(f"avg_{value}"))
 
 
 def periodic_cumulative(df: DataFrame, key: str, ts: str, period_ms: int, horizon: int) -> DataFrame:
