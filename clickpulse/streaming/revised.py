@@ -103,8 +103,10 @@ def stream_session_count(spark: SparkSession, data_dir: str, gap_ms: int = 300_0
         first = batch.agg(F.min("ts")).first()[0]
         old = standing(out, None if first is None else (first - gap_ms) // DAY_MS, batch_id).join(
             batch.select("uname").distinct(), "uname", "left_semi")
-        new = batch.groupBy("uname", "ts").agg(F.count("*").alias("cnt")).select(
-            "uname", F.col("ts").alias("from_ts"), F.col("ts").alias("last_ts"), "cnt", F.lit(-1).alias("given_in"))
+        # Clicks in the same span of one gap always belong together.
+        new = batch.groupBy("uname", window_start("ts", gap_ms)).agg(
+            F.min("ts").alias("from_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("cnt")).select(
+            "uname", "from_ts", "last_ts", "cnt", F.lit(-1).alias("given_in"))
         spans = new.unionByName(old.select("uname", F.col("session_start").alias("from_ts"), "last_ts", "cnt", "given_in"))
         joined = span_sessions(spans, "uname", [F.col("from_ts"), F.col("given_in")], F.col("from_ts"), F.col("last_ts") + gap_ms)
         merged = joined.groupBy("uname", "session_start").agg(
