@@ -51,14 +51,15 @@ def last_click_store(spark: SparkSession, data_dir: str, client_factory=None,
     return rows
 
 
-def keyed_partition_write(spark: SparkSession, data_dir: str, n_files: int = 8,
+def keyed_partition_write(spark: SparkSession, data_dir: str, n_files: int | None = None,
                           out_dir: str | None = None, how: str = "key") -> DataFrame:
     """Write the click feed with all rows of a user (nulls included) in one file, and read it back.
 
-    ``how`` also offers ``single``, ``random`` and ``even`` layouts.
+    ``n_files`` is one for each million clicks, at least 8, unless given.  ``how`` also offers ``single``, ``random`` and ``even`` layouts.
     """
     hits = read_table(spark, data_dir, "page_hits") \
         .select("arrival_seq", "uname", "url", "ts", "ingest_time", "hit_id")
     target = out_dir or scratch_path(spark, "keyed-clicks")
+    n_files = n_files or max(8, hits.count() // 1_000_000)
     files.write_parquet_layout(hits, target, how, n_files, "uname")
     return spark.read.schema(hits.schema).parquet(target)
