@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -159,7 +160,7 @@ def stream_moving_avg(spark: SparkSession, data_dir: str, rows: int = 3, delay_m
     """
     base = base or stream_folder(spark, "moving-avg")
     out, click = f"{base}/out", "arrival_seq bigint, uname string, ts bigint"
-    mean, columns = f"{click}, avg_ts bigint", ["arrival_seq", "uname", "ts"]
+    mean, columns, kept = f"{click}, avg_ts bigint", ["arrival_seq", "uname", "ts"], []
 
     def per_batch(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         session = batch.sparkSession
@@ -168,18 +169,21 @@ def stream_moving_avg(spark: SparkSession, data_dir: str, rows: int = 3, delay_m
         done = F.coalesce(F.col("ts") < F.lit(newest).cast("bigint") - delay_ms, F.lit(False))
         seen = max_before(batch, [F.col(c) for c in ARRIVAL], "ts").where("uname is not null and ts is not null")
         late = F.coalesce(F.greatest("max_prev_ts", F.lit(before).cast("bigint")) > F.col("ts") + delay_ms, F.lit(False))
-        waiting = read_batch(session, out, "held", mean, batch_id - 1).select(*columns).unionByName(seen.where(~late).select(*columns))
+        # The feed is put in order once, and each user's clicks once, for all outputs.
+        seen = seen.select(*columns, late.alias("late")).persist(StorageLevel.DISK_ONLY)
+        waiting = read_batch(session, out, "held", mean, batch_id - 1).select(*columns).unionByName(seen.where("not late").select(*columns))
         given = read_batch(session, out, "last", click, batch_id - 1)
         both = waiting.withColumn("given", F.lit(False)).unionByName(given.withColumn("given", F.lit(True)))
-        means = moving_mean(both, "uname", [F.col("ts"), F.col("arrival_seq")], "ts", rows, [*columns, "given"]).where("not given")
+        means = moving_mean(both, "uname", [F.col("ts"), F.col("arrival_seq")], "ts", rows, [*columns, "given"]).persist(StorageLevel.DISK_ONLY)
+        kept.extend([seen, means])
         latest = Window.partitionBy("uname").orderBy(F.desc("ts"), F.desc("arrival_seq"))
-        last = waiting.where(done).unionByName(given).withColumn("nth", F.row_number().over(latest)).where(F.col("nth") < rows)
-        means = means.select(*columns, "avg_ts")
+        last = means.where(done | F.col("given")).withColumn("nth", F.row_number().over(latest)).where(F.col("nth") < rows)
+        means = means.where("not given").select(*columns, "avg_ts")
         return {"means": means.where(done), "held": means.where(~done), "last": last.select(*columns),
-                "behind": seen.where(late).select(*columns), "time": time}
+                "behind": seen.where("late").select(*columns), "time": time}
 
     clicks = stream_table(spark, data_dir, "page_hits", source, max_files).select("uname", "ts", *ARRIVAL)
-    run_available(clicks, out, f"{base}/checkpoint", per_batch)
+    run_available(clicks, out, f"{base}/checkpoint", per_batch, kept=kept)
     return read_output(spark, out, "means", mean).drop("batch_id").unionByName(read_batch(spark, out, "held", mean, last_batch(spark, out)))
 
 

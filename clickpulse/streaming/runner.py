@@ -24,13 +24,15 @@ def stream_folder(spark: SparkSession, purpose: str) -> str:
 
 def run_available(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                   per_batch: Callable[[DataFrame, int], dict[str, DataFrame]] | None = None,
-                  output_mode: str = "append", filed_by: str | None = None) -> None:
+                  output_mode: str = "append", filed_by: str | None = None, kept: list[DataFrame] | None = None) -> None:
     """Process all input available now, then stop.
 
     ``per_batch(batch, batch_id)`` returns named outputs; each is written to
     ``<sink_dir>/<name>/batch_id=<id>``.  Without it the batch itself goes to
     ``<sink_dir>/main``.  Outputs with the column ``filed_by`` get a folder for
     each of its values, so that later batches read only those they need.
+    ``per_batch`` may persist what several outputs are made from and add it to
+    ``kept``; it is released when the batch is written.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # several outputs read it
@@ -42,7 +44,10 @@ def run_available(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                     writer = writer.partitionBy(filed_by)
                 writer.parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            for frame in (batch, *(kept or [])):
+                frame.unpersist()
+            if kept:
+                kept.clear()
 
     query = (stream.writeStream.outputMode(output_mode)
              .option("checkpointLocation", checkpoint_dir)

@@ -72,3 +72,20 @@ def test_moving_mean_of_clicks_that_are_not_behind(spark, clicks, scratch_dir):
     assert_same_rows(rows_of_spark(resumed), want, "five batches and a stop")
     aside = read_output(spark, f"{base}/out", "behind", "arrival_seq bigint")
     assert sorted(r["arrival_seq"] for r in aside.collect()) == sorted(behind)
+
+
+def test_moving_means_are_taken_once_for_all_outputs(spark, clicks, monkeypatch):
+    taken, mean = spark.sparkContext.accumulator(0), revised.moving_mean
+
+    def counting(*args, **kwargs):
+        found = mean(*args, **kwargs)
+
+        def count(batches):
+            for batch in batches:
+                taken.add(len(batch))
+                yield batch
+        return found.mapInPandas(count, found.schema)
+
+    monkeypatch.setattr(revised, "moving_mean", counting)
+    rows = revised.stream_moving_avg(spark, clicks[0]).count()
+    assert taken.value == rows
