@@ -100,8 +100,8 @@ def ttl_running_count(df: DataFrame, key: str, order: Sequence[Column], time_col
 
     A restart on a row with a value in column ``start`` begins there instead.
     """
-    first = ordered_scan(with_key_chunks(df, [key], order[0]), [key], order, row_number="_rn",
-                         lasts={"_prev_t": (F.col(time_col), False)})
+    ranged, deal = with_key_chunks(df, [key], order[0])
+    first = ordered_scan(ranged, [key], order, row_number="_rn", lasts={"_prev_t": (F.col(time_col), False)}, deal=deal)
     gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_prev_t"))
     marked = first.withColumn("_reset", F.col("_prev_t").isNull() | (gap >= F.lit(ttl_us)))
     begun = F.coalesce(F.col(start), F.lit(1)) if start else F.lit(1)
@@ -112,8 +112,9 @@ def ttl_running_count(df: DataFrame, key: str, order: Sequence[Column], time_col
 def profile(df: DataFrame, key: str, item: str, order: Sequence[Column]) -> DataFrame:
     """Per row: the key's rows so far, the key's rows with the same ``item`` so far
     (nulls equal), and the previous row's ``item``."""
-    first = ordered_scan(with_key_chunks(df, [key], order[0]), [key], order, row_number="user_cnt",
-                         lasts={"_prev": (F.struct(F.col(item).alias("v")), False)})
+    ranged, deal = with_key_chunks(df, [key], order[0])
+    first = ordered_scan(ranged, [key], order, row_number="user_cnt",
+                         lasts={"_prev": (F.struct(F.col(item).alias("v")), False)}, deal=deal)
     keyed = first.withColumns({"_item_null": F.col(item).isNull(),
                                "_item_key": F.coalesce(F.col(item), F.lit(""))})
     second = ordered_scan(keyed, [key, "_item_null", "_item_key"], order, row_number="url_cnt")
@@ -167,10 +168,10 @@ def moving_mean(df: DataFrame, key: str, order: Sequence[Column], value: str, ro
     Returns the ``carry`` columns of the row itself, the key and ``avg_<value>``.  The first rows
     of a busy key's chunk also need the last ones of its earlier chunks, which come from a small table.
     """
-    ranged = with_key_chunks(df, [key], order[0], chunks)
+    ranged, deal = with_key_chunks(df, [key], order[0], chunks)
     piece = Window.partitionBy(key, CHUNK)
     frame = piece.orderBy(*order).rowsBetween(1 - rows, 0)
-    local = ranged.select("*", exact_sum(value).over(frame).alias("_sum"), F.count(value).over(frame).alias("_n"),
+    local = (ranged.repartition(*deal) if deal else ranged).select("*", exact_sum(value).over(frame).alias("_sum"), F.count(value).over(frame).alias("_n"),
                           F.row_number().over(piece.orderBy(*order)).alias("_at"))
     newest = F.row_number().over(piece.orderBy(*[o.desc() for o in order]))
     tails = ranged.where(F.col(CHUNK) >= 0).withColumn("_back", newest).where(F.col("_back") < rows).groupBy(key, CHUNK).agg(

@@ -100,22 +100,28 @@ def with_chunks(df: DataFrame, lead: Column, chunks: int | None = None,
         .drop("_chunk_lead", "_chunk_idx")
 
 
-def with_key_chunks(df: DataFrame, keys: Sequence[str], lead: Column, chunks: int | None = None) -> DataFrame:
+def with_key_chunks(df: DataFrame, keys: Sequence[str], lead: Column,
+                    chunks: int | None = None) -> tuple[DataFrame, tuple]:
     """Add ``_chunk``: for rows of busy keys the index of their range of ``lead``, -1 for all others.
 
     Busy keys have over ``BUSY_ROWS`` rows, or one of ``chunks`` equal parts of the input where given.
+    Also returns how to ``repartition`` the rows for scans so that each task sorts about ``BUSY_ROWS``
+    of them: a number of tasks and columns, or nothing where the session has as many cores.
     """
     most = BUSY_ROWS if chunks is None else df.count() // chunks
-    busy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).collect()
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total, busy = sizes.agg(F.sum("_rows"), F.collect_list(F.when(F.col("_rows") > most, F.struct(*keys, "_rows")))).first()
+    tasks = ceil((total or 0) / BUSY_ROWS)
+    deal = (tasks, *keys) if tasks > df.sparkSession.sparkContext.defaultParallelism else ()
     if not busy:
-        return df.withColumn(CHUNK, F.lit(-1))
+        return df.withColumn(CHUNK, F.lit(-1)), deal
     # There are at most as many busy keys as such parts in the input.
     known = df.sparkSession.createDataFrame([tuple(r)[:-1] for r in busy], df.select(*keys).schema)
     marked = df.join(F.broadcast(known.withColumn("_busy", F.lit(True))), list(keys), "left")
     parts = ceil(sum(r["_rows"] for r in busy) / max(most, 1))
     splits = even_splits(marked.where("_busy"), lead, parts)
     return with_chunks(marked, lead, splits=splits).withColumn(
-        CHUNK, F.when(F.col("_busy"), F.col(CHUNK)).otherwise(-1)).select(*df.columns, CHUNK)
+        CHUNK, F.when(F.col("_busy"), F.col(CHUNK)).otherwise(-1)).select(*df.columns, CHUNK), deal and (*deal, CHUNK)
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
@@ -123,7 +129,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
                  maxes: dict[str, tuple[Column, bool]] | None = None,
                  lasts: dict[str, tuple[Column, bool]] | None = None,
                  sums: dict[str, tuple[Column, bool]] | None = None,
-                 chunks: int | None = None) -> DataFrame:
+                 chunks: int | None = None, deal: tuple = ()) -> DataFrame:
     """Add running values per key in a total order.
 
     ``keys`` are grouping columns that must not be null (filter first); an
@@ -139,14 +145,17 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
     * ``sums``: sum so far, nulls counted as 0.
 
     Scans that follow each other in the same order share one shuffle if ``df`` has
-    the column ``_chunk`` of ``with_key_chunks`` for these keys or some of them.
+    the column ``_chunk`` of ``with_key_chunks`` for these keys or some of them.  The first
+    one then takes what else that returns as ``deal``.
     """
     maxes, lasts, sums = maxes or {}, lasts or {}, sums or {}
     keys = list(keys)
     if CHUNK in df.columns:
         ranged = df
+    elif keys:
+        ranged, deal = with_key_chunks(df, keys, order[0], chunks)
     else:
-        ranged = with_key_chunks(df, keys, order[0], chunks) if keys else with_chunks(df, order[0], chunks)
+        ranged = with_chunks(df, order[0], chunks)
 
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -161,7 +170,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
     for name, (expr, inclusive) in sums.items():
         local_cols.append(F.coalesce(F.sum(F.coalesce(expr, F.lit(0))).over(incl if inclusive else excl),
                                      F.lit(0)).alias(f"_ls_{name}"))
-    local = ranged.select("*", *local_cols)
+    local = (ranged.repartition(*deal) if deal else ranged).select("*", *local_cols)
 
     # One summary row per (key, chunk) of the busy keys.
     # It is aggregated from the chunked input with partial aggregation, so

@@ -28,8 +28,8 @@ def span_sessions(df: DataFrame, key: str, order: Sequence[Column], start: Colum
                   name: str = "session_start", chunks: int | None = None) -> DataFrame:
     """Add the start of each row's session.  ``order`` must sort rows by ``start`` first
     and end with a unique id; ``key`` must not be null."""
-    staged = with_key_chunks(df.withColumns({"_span_start": start, "_span_end": end}), [key], order[0], chunks)
-    reached = ordered_scan(staged, [key], order, maxes={"_reach": (F.col("_span_end"), False)})
+    staged, deal = with_key_chunks(df.withColumns({"_span_start": start, "_span_end": end}), [key], order[0], chunks)
+    reached = ordered_scan(staged, [key], order, maxes={"_reach": (F.col("_span_end"), False)}, deal=deal)
     opens = F.when(F.col("_reach").isNull() | (F.col("_span_start") > F.col("_reach")), F.col("_span_start"))
     return ordered_scan(reached, [key], order, lasts={name: (opens, True)}).select(*df.columns, name)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from clickpulse.operators import scan
 from clickpulse.plans import running as R
 from clickpulse.plans import running_sql as S
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -63,3 +64,11 @@ def test_ticks_of_few_clicks_are_made_by_many_tasks(spark):
     clicks = spark.createDataFrame([(f"user{i}", i) for i in range(100)], "uname string, ts long")
     tasks = periodic_cumulative(clicks, "uname", "ts", 10, 10_000).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 4 and max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) / 2
+
+
+def test_tasks_of_a_scan_grow_with_its_rows(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("cast(id % 500 as string) as user", "id")
+    monkeypatch.setattr(scan, "BUSY_ROWS", 200)
+    counted = scan.ordered_scan(rows, ["user"], [rows["id"]], row_number="n")
+    assert counted.rdd.getNumPartitions() == 100
+    assert counted.where("n != id div 500 + 1").count() == 0
