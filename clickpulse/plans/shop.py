@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import window_start
@@ -121,13 +121,24 @@ def suspicious_orders(spark: SparkSession, data_dir: str, quick_ms: int = 10_000
 
 
 def related_products(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """For each product page, the ``n`` others most often viewed in the same user session."""
-    seen = (event_sessions(spark, data_dir).where(F.col("url").startswith("./prod?"))
-            .select("uname", "session_start", "url").distinct())
-    other = seen.withColumnRenamed("url", "related_url")
-    pairs = (seen.join(other, ["uname", "session_start"]).where("url < related_url")
-             .groupBy("url", "related_url").agg(F.count(F.lit(1)).alias("sessions")))
-    both = pairs.unionByName(pairs.select(F.col("related_url").alias("url"), F.col("url").alias("related_url"), "sessions"))
+    """For each product page, the ``n`` others most often viewed in the same user session.
+
+    Pages are numbered, since there are far more pairs than clicks and numbers are counted much faster than names.
+    """
+    product = F.col("url").startswith("./prod?")
+    urls = read_table(spark, data_dir, "page_hits").where(product).select("url").distinct()
+    pages = ordered_scan(urls, [], [F.xxhash64("url"), F.col("url")], row_number="page").select("url", F.col("page").cast("int").alias("page"))
+    seen = event_sessions(spark, data_dir).where(product).join(pages, "url").groupBy("uname", "session_start").agg(
+        F.collect_set("page").alias("pages"))
+    firsts = seen.select(F.sort_array("pages").alias("pages")).select("pages", F.posexplode("pages").alias("place", "first"))
+    pairs = firsts.select("first", F.explode(F.slice("pages", F.col("place") + 2, F.size("pages"))).alias("second")).groupBy(
+        "first", "second").agg(F.count(F.lit(1)).alias("sessions"))
+    ways = F.explode(F.array(F.struct(F.col("first").alias("page"), F.col("second").alias("related")),
+                             F.struct(F.col("second").alias("page"), F.col("first").alias("related"))))
+    # Names only decide between equal counts, so they are needed for the first places alone.
+    most = Window.partitionBy("page").orderBy(F.desc("sessions"))
+    ahead = pairs.select("sessions", ways.alias("way")).select("sessions", "way.*").withColumn("place", F.rank().over(most)).where(F.col("place") <= n)
+    both = ahead.join(pages, "page").join(pages.select(F.col("url").alias("related_url"), F.col("page").alias("related")), "related")
     return ranking.top_n(both, ["url"], "related_url", "sessions", n).select(
         "url", F.col("rank").cast("int").alias("rank"), "related_url", "sessions")
 

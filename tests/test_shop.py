@@ -45,3 +45,8 @@ def test_click_table_is_the_same_in_portions(spark, small_dir, scratch_dir):
     assert_same_rows(clicks[2], clicks[3])
     unusable = [spark.read.parquet(f"{f}/unusable") for f in folders]
     assert unusable[2].count() == unusable[3].count() > 0 and unusable[3].where("reason = ''").isEmpty()
+
+
+def test_related_products_do_not_join_sessions_with_themselves(spark, small_dir):
+    plan = shop.related_products(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "session_start" in line]
