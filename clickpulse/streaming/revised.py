@@ -143,7 +143,7 @@ def stream_running_profile(spark: SparkSession, data_dir: str, source: str | Non
         last = batch.groupBy("uname").agg(F.count("*").alias("more"), F.max_by(F.struct("url"), F.struct(*ARRIVAL)).alias("now"))
         users = users.join(last, "uname", "full").select("uname", (F.coalesce("total", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("total"),
                                                          F.when(F.col("now").isNull(), F.col("last_url")).otherwise(F.col("now.url")).alias("last_url"))
-        views = pages.unionByName(batch.groupBy("uname", "url").agg(F.count("*").alias("views")))
+        views = pages.unionByName(batch.select("uname", "url", F.lit(1).cast("bigint").alias("views")))
         return {"rows": rows, "users": users, "pages": views.groupBy("uname", "url").agg(F.sum("views").alias("views"))}
 
     clicks = stream_table(spark, data_dir, "page_hits", source, max_files).where("uname is not null").select("uname", "url", *ARRIVAL)

@@ -89,3 +89,18 @@ def test_moving_means_are_taken_once_for_all_outputs(spark, clicks, monkeypatch)
     monkeypatch.setattr(revised, "moving_mean", counting)
     rows = revised.stream_moving_avg(spark, clicks[0]).count()
     assert taken.value == rows
+
+
+def test_profile_counts_pages_in_one_shuffle(spark, clicks, monkeypatch):
+    plans, run = [], revised.run_available
+
+    def watched(stream, out, checkpoint, per_batch):
+        def seen(batch, batch_id):
+            outputs = per_batch(batch, batch_id)
+            plans.append(outputs["pages"]._jdf.queryExecution().optimizedPlan().toString())
+            return outputs
+        run(stream, out, checkpoint, seen)
+
+    monkeypatch.setattr(revised, "run_available", watched)
+    revised.stream_running_profile(spark, clicks[0])
+    assert [p.count("Aggregate [") for p in plans] == [1]
