@@ -11,16 +11,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpulse.llm.tokens import encoder
+from clickpulse.llm.tokens import encoder, stretches
 from clickpulse.session import scratch_path
 from clickpulse.sources.tables import read_table
 
@@ -28,10 +31,14 @@ from clickpulse.sources.tables import read_table
 BLOCK_IDS = 1 << 20
 #: A pair that occurs less often stays as it is.
 FREQUENT = 64
+#: Bytes of text that are encoded at once.
+PORTION = 8 << 20
 #: Words that a task remembers; it runs one Python process, so there is room for more.
 REMEMBERED = 1 << 20
-#: Cells that pairs are counted in first, a prime.
-CELLS = 1_048_573
+#: Cells that pairs are counted in first, a power of two.
+CELLS = 1 << 20
+#: Spreads pairs over the cells; odd, so that every bit of a symbol counts.
+SPREAD = np.int32(0x1E3779B1)
 
 
 class Block(NamedTuple):
@@ -47,48 +54,77 @@ class Block(NamedTuple):
 def compress(ids: np.ndarray, frequent: int = FREQUENT) -> Block:
     """Replace frequent pairs of neighbours by new symbols, round by round, from left to right where they overlap."""
     base = top = int(ids.max(initial=-1)) + 1
-    symbols, rules, sizes = ids.astype("i8"), [np.empty((0, 2), "i8")], np.ones(base, "i8")
-    while len(symbols) > 1:
-        pairs = symbols[:-1] * top + symbols[1:]
-        cells = pairs % CELLS  # a pair cannot be frequent in a cell that is not
-        maybe = np.flatnonzero((np.bincount(cells, minlength=CELLS) >= frequent)[cells])
-        kinds, kind, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
-        often = counts[kind] >= frequent
-        at, kind = maybe[often], kind[often]
+    symbols, rules, sizes = ids.astype("i4"), [np.empty((0, 2), "i8")], np.ones(base, "i8")
+    at = np.arange(len(symbols) - 1)
+    while len(at):
+        cells = (symbols[:-1] * SPREAD + symbols[1:] & CELLS - 1)[at].astype(np.intp)
+        at = at[(np.bincount(cells, minlength=CELLS) >= frequent)[cells]]  # a pair cannot be frequent in a cell that is not
+        kind, kinds = pd.factorize(symbols[at].astype("i8") << 32 | symbols[at + 1])
+        often = (np.bincount(kind, minlength=len(kinds)) >= frequent)[kind]
+        at, kind = at[often], kind[often]
         if not len(at):
             break
         # In a run of overlapping pairs every other one is taken.
         place = np.arange(len(at))
         begun = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place, 0))
-        taken = (place - begun) % 2 == 0
-        places, (used, rule) = at[taken], np.unique(kind[taken], return_inverse=True)
-        pair = np.stack([kinds[used] // top, kinds[used] % top], axis=1)
+        taken = (place - begun) & 1 == 0
+        places, kind = at[taken], kind[taken]
+        used = np.bincount(kind, minlength=len(kinds)) > 0
+        pair = np.stack([kinds[used] >> 32, kinds[used] & 0xFFFFFFFF], axis=1)
         rules.append(pair)
         sizes = np.concatenate([sizes, sizes[pair].sum(axis=1)])
-        symbols[places] = top + rule
-        symbols = np.delete(symbols, places + 1)
-        top += len(used)
+        symbols[places] = top + (np.cumsum(used) - 1)[kind]
+        stay = np.ones(len(symbols), bool)
+        stay[places + 1] = False
+        symbols = symbols[stay]
+        top += len(pair)
+        # No frequent pair is left, so only pairs with a new symbol can be frequent next.
+        new = places - np.arange(len(places))
+        near = np.zeros(len(symbols) + 1, bool)
+        near[new] = near[new - 1] = True  # the place before the first is the last one, which begins no pair
+        at = np.flatnonzero(near[:len(symbols) - 1])
     left, right = np.concatenate(rules).astype("i4").T
-    return Block(base, left, right, sizes[base:].astype("i4"), symbols.astype("i4"))
+    return Block(base, left, right, sizes[base:].astype("i4"), symbols)
 
 
 def decompress(block: Block, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """Ids ``start`` to ``stop`` of a block; only symbols that reach into them are expanded."""
+    """Ids ``start`` to ``stop`` of a block; only symbols that reach into them are expanded, each once."""
     base, left, right, lengths, out = block
-    size = np.ones(len(out), "i8")
-    size[out >= base] = lengths[out[out >= base] - base]
+    size = np.append(np.ones(base, "i8"), lengths)[out]
     ends = np.cumsum(size)
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-    out = out[first:last]
+    out, size = out[first:last], size[first:last]
     skipped = start - (int(ends[first - 1]) if first else 0)
-    while (wide := out >= base).any():
+    used = np.flatnonzero(np.bincount(out, minlength=base)[base:])
+    ids = (used + base).astype("i4")
+    while (wide := ids >= base).any():
         places = np.cumsum(1 + wide) - 1 - wide
-        rule, grown = out[wide] - base, np.empty(len(out) + int(wide.sum()), "i4")
-        grown[places] = out
+        rule, grown = ids[wide] - base, np.empty(len(ids) + int(wide.sum()), "i4")
+        grown[places] = ids
         grown[places[wide]], grown[places[wide] + 1] = left[rule], right[rule]
-        out = grown
-    return out[skipped:skipped + stop - start]
+        ids = grown
+    # Symbols that are ids stand for themselves, the others for a stretch behind them.
+    begins = np.arange(base + len(left))
+    begins[base + used] = base + np.cumsum(lengths[used]) - lengths[used]
+    return stretches(np.append(np.arange(base, dtype="i4"), ids), begins[out], size)[skipped:skipped + stop - start]
+
+
+def _as_bytes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones: the last are mostly zero and take no room in a file."""
+    return b"".join([(numbers >> shift).astype("u1").tobytes() for shift in (0, 8, 16, 24)])
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "u1").reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in portions of about ``PORTION`` bytes of text; texts stay whole."""
+    number = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype="i8") // PORTION
+    begins = np.flatnonzero(np.diff(number, prepend=-1)).tolist()
+    for begin, end in zip(begins, [*begins[1:], batch.num_rows]):
+        yield batch.slice(begin, end - begin)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, doc_id: str = "doc_id",
@@ -101,30 +137,39 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     key = rows.schema["doc_id"].dataType
     block = T.StructType([T.StructField("doc_ids", T.ArrayType(T.StringType())), *T.StructType.fromDDL(
-        "part int, block int, sizes array<int>, base int, left array<int>, right array<int>, lengths array<int>, symbols array<int>")])
+        "part int, block int, sizes array<int>, base int, left array<int>, right array<int>, lengths array<int>, symbols binary")])
+    kinds = [pa.list_(pa.string()), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.int32(), *[pa.list_(pa.int32())] * 3, pa.binary()]
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, number, held, ids = TaskContext.get().partitionId(), 0, [], []
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number, size = TaskContext.get().partitionId(), 0, 0
+        held: list[tuple[list, np.ndarray, np.ndarray]] = []  # names, sizes and ids of documents in the open block
 
-        def closed() -> pd.DataFrame:
-            columns = {name: [value] for name, value in compress(np.concatenate(ids))._asdict().items()}
-            return pd.DataFrame({"doc_ids": [held], "part": part, "block": number, "sizes": [[len(i) for i in ids]], **columns})
+        def closed() -> pa.RecordBatch:
+            names, sizes, ids = zip(*held)
+            made = compress(np.concatenate(ids))
+            columns = {"doc_ids": list(chain(*names)), "part": part, "block": number, "sizes": np.concatenate(sizes),
+                       **made._asdict(), "symbols": _as_bytes(made.symbols)}
+            return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(columns.values(), kinds)], list(columns))
 
-        size = 0
         for batch in batches:
-            for one, body in zip(batch["doc_id"], batch["text"]):
-                held.append(one)
-                ids.append(np.append(encoder(tokenizer, REMEMBERED).ids(body), np.int32(end_id)))
-                size += len(ids[-1])
-                if size >= block_ids:
-                    yield closed()
-                    number, held, ids, size = number + 1, [], [], 0
+            for some in _portions(batch):
+                ids, sizes = encoder(tokenizer, REMEMBERED).batch(some.column("text"))
+                ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+                names, ends, begin = some.column("doc_id").to_pylist(), np.append(0, np.cumsum(sizes)), 0
+                while begin < len(names):
+                    # The document that fills the block is its last.
+                    end = min(int(np.searchsorted(ends, ends[begin] + block_ids - size)), len(names))
+                    held.append((names[begin:end], sizes[begin:end], ids[ends[begin]:ends[end]]))
+                    size += int(ends[end] - ends[begin])
+                    begin = end
+                    if size >= block_ids:
+                        yield closed()
+                        number, held, size = number + 1, [], 0
         if held:
             yield closed()
 
-    # As text, large ids stay exact beside nulls in pandas.
     (rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-     .select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(blocks, block)
+     .select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInArrow(blocks, block)
      .withColumn("doc_ids", F.col("doc_ids").cast(T.ArrayType(key))).write.parquet(path))
 
 
@@ -153,13 +198,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", F.coalesce(F.sum("size").over(earlier[0]), F.lit(0)).alias("part_start"))
     starts = (sizes.withColumn("block_start", F.coalesce(F.sum("size").over(earlier[1]), F.lit(0)))
               .join(parts, "part").select("part", "block", (F.col("part_start") + F.col("block_start")).alias("at")))
-    # Starts meet the files while they are still compressed.
-    named = files.join(starts, ["part", "block"]).withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    # Starts are one small row for each block, so they go to the files.
+    named = files.join(F.broadcast(starts), ["part", "block"]).withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
     return named.mapInPandas(documents, "doc_id string, start long, ids binary").withColumn("doc_id", F.col("doc_id").cast(key))
 
 
 def _block(row: NamedTuple) -> Block:
-    return Block(*(getattr(row, name) for name in Block._fields))
+    return Block(row.base, row.left, row.right, row.lengths, _from_bytes(row.symbols))
 
 
 def read_documents(spark: SparkSession, path: str, doc_ids: Sequence) -> DataFrame:

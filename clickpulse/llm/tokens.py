@@ -8,6 +8,7 @@ join is encoded anew and grows until it agrees with both sides.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -17,10 +18,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from clickpulse.sources.tables import read_table
 
@@ -37,9 +39,31 @@ _SPACE, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _UNITS = re.compile(rf" ?{_SOLID}+|{_SPACE}+(?!{_SOLID})|{_SPACE}")
 #: Latin letters before punctuation are encoded apart from it; an apostrophe may bind them.
 _PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-&(-/:-@\[-`{-~]|\Z)|.+", re.S)
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _BLANK = re.compile(r"[ \t-\r]+")
 #: White space other than single spaces and line breaks between words; NUL marks cuts.
 _UNEVEN = re.compile(r"[ \n][ \n]|[\x00\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: White space of more than one byte.
+_WIDE = "[\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+#: For each byte, whether it is a Latin letter, or punctuation that is never bound to one.
+_IS_LETTER, _IS_MARK = (np.array([bool(re.match(kind, chr(b))) for b in range(256)]) for kind in (
+    "[A-Za-z]", r"[!-&(-/:-@\[-`{-~]"))
+
+
+def stretches(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values[start:start + size]`` of all starts and sizes, one after the other."""
+    ends = np.cumsum(sizes)
+    at = np.repeat(starts - ends + sizes, sizes)
+    at += np.arange(len(at))
+    return values[at]
+
+
+def _without_cache(tokenizer: Tokenizer) -> models.Model:
+    """The tokenizer's byte-pair model, which need not remember words that are remembered here."""
+    if not isinstance(tokenizer.model, models.BPE):
+        return tokenizer.model
+    model = {k: v for k, v in json.loads(tokenizer.to_str())["model"].items() if k != "type" and v is not None}
+    return models.BPE(**model | {"merges": [tuple(m) for m in model["merges"]]}, cache_capacity=0)
 
 
 class WordEncoder:
@@ -55,6 +79,13 @@ class WordEncoder:
         #: No special token that a cut goes through reaches further than this.
         self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._reach = max(map(len, self._special), default=0)
+        pre = self.tokenizer.pre_tokenizer
+        self._model, self._bytes = None, {}
+        if (self.tokenizer.normalizer is None and isinstance(pre, pre_tokenizers.ByteLevel) and not pre.add_prefix_space
+                and pre.use_regex and not any(map(_LETTERS.fullmatch, self._special))):
+            # Such a tokenizer gives a word of letters to its model as it is, in its own alphabet of bytes.
+            self._model = _without_cache(self.tokenizer)
+            self._bytes = {i: pre.pre_tokenize_str(chr(i))[0][0] for i in range(256) if _LETTERS.fullmatch(chr(i)) or i == 32}
         #: Words met lately, and those met before them; the latter go when the former fill up.
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -70,15 +101,31 @@ class WordEncoder:
         stretches = re.split(f"({'|'.join(map(re.escape, self._special))})", text)
         return [u for i, t in enumerate(stretches) for u in ([t] if i % 2 else _UNITS.findall(t))]
 
+    def _spell(self, words: list[str], found: dict[str, bytes]) -> None:
+        """Add the ids of words of letters, which need only the tokenizer's model."""
+        tokenize, space = self._model.tokenize, self._bytes[32]
+        for word in words:
+            spelled = word.replace(" ", space) if word.isascii() else word.translate(self._bytes)
+            found[word] = array("i", [t.id for t in tokenize(spelled)]).tobytes()
+
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of new words; their parts are remembered too."""
         known, older, fresh = self._known, self._older, {}
         for word in [w for w in words if w in older]:
             fresh[word] = older.pop(word)
         known.update(fresh)
-        words = words - fresh.keys()
+        words = words - fresh.keys() if fresh else words
+        if self._model:
+            plain = [w for w in words if _LETTERS.fullmatch(w)]
+            self._spell(plain, fresh)
+            words = words.difference(plain)
         parts = {w: _PARTS.findall(w) if len(w) <= LONGEST else [w] for w in words}
-        new = list({p for ps in parts.values() for p in ps if p not in known})
+        new = {p for ps in parts.values() for p in ps if p not in known and p not in fresh}
+        if self._model:
+            plain = [p for p in new if _LETTERS.fullmatch(p)]
+            self._spell(plain, fresh)
+            new.difference_update(plain)
+        new = list(new)
         for part, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             fresh[part] = array("i", e.ids).tobytes()
         for word, ps in parts.items():
@@ -88,16 +135,64 @@ class WordEncoder:
                      {w: i for w, i in fresh.items() if len(w) <= LONGEST})
         return fresh
 
-    def ids(self, text: str) -> np.ndarray:
-        """Token ids of a text, without special tokens around it."""
+    def _found(self, units: list[str]) -> list[bytes]:
+        """Ids of each unit."""
         if len(self._known) > self._remembered // 2:
             self._known, self._older = {}, self._known
-        units = self._units(text)
         found = list(map(self._known.get, units))
         if None in found:
             new = self._learn({u for u, f in zip(units, found) if f is None})
             found = [(new[u] if u in new else self._known[u]) if f is None else f for u, f in zip(units, found)]
-        return np.frombuffer(b"".join(found), "<i4")
+        return found
+
+    def ids(self, text: str) -> np.ndarray:
+        """Token ids of a text, without special tokens around it."""
+        return np.frombuffer(b"".join(self._found(self._units(text))), "<i4")
+
+    def _cuts(self, texts: pa.Array, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the units of all texts begin in their bytes; ``ends`` has the start of the first text and the end of each."""
+        begins, first = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+        first[ends] = begins[ends] = True
+        solid = np.append((data != 32) & (data - 9 > 4), False)  # bytes below 9 wrap round
+        at = np.flatnonzero(~solid[:-1])
+        begins[at[(at == 0) | solid[at - 1]]] = True
+        last = at[solid[at + 1] & ~first[at + 1]]
+        if not self._keeps_space:
+            begins[last + 1] = True
+            return np.flatnonzero(begins)
+        # The last space before a word belongs to it; other white space there is a unit of its own.
+        begins[last] = True
+        begins[last[data[last] != 32] + 1] = True
+        if self._model:
+            at = np.flatnonzero(_IS_MARK[data])
+            at = at[at > 1]
+            before = data[at - 1]
+            accented = (data[at - 2] == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
+            begins[at[_IS_LETTER[before] | accented]] = True
+        odd = pc.match_substring_regex(texts, "|".join([_WIDE, *map(re.escape, self._special)]))
+        for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
+            begins[ends[i] + 1:ends[i + 1]] = False
+            begins[ends[i] + np.cumsum([len(u.encode()) for u in self._units(texts[i].as_py())])] = True
+        return np.flatnonzero(begins)
+
+    def batch(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of many texts, one after the other, and how many each text has.
+
+        Each different word of the batch is looked up once.
+        """
+        texts = texts.cast(pa.string())
+        ends = np.frombuffer(texts.buffers()[1], "i4")[texts.offset:texts.offset + len(texts) + 1]
+        if ends[0] == ends[-1]:
+            return np.empty(0, "<i4"), np.zeros(len(texts), "i8")
+        data, ends = np.frombuffer(texts.buffers()[2], "u1")[ends[0]:ends[-1]], ends - ends[0]
+        cuts = self._cuts(texts, data, ends).astype("i4")
+        units = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        found = self._found(units.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, found), "i8", len(found)) // 4
+        unit = units.indices.to_numpy()
+        ids = stretches(np.frombuffer(b"".join(found), "<i4"), (np.cumsum(sizes) - sizes)[unit], sizes[unit])
+        before = np.append(0, np.cumsum(sizes[unit]))  # ids before each unit
+        return ids, np.diff(before[np.searchsorted(cuts, ends)])
 
     def _spans(self, text: str, at: int) -> list[tuple[int, int, int]]:
         """``(start, end, id)`` of each token of a short text that begins at ``at``."""

@@ -9,13 +9,14 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.llm import packing, secrets
 from clickpulse.llm.quality import quality
 from clickpulse.llm.token_files import compress, decompress, read_documents, read_token_files, write_token_files
-from clickpulse.llm.tokens import _halves, encoded, encoder
+from clickpulse.llm.tokens import WordEncoder, _halves, encoded, encoder
 
 ODD = ["", None, " \n\t ", "a", "a b", "a b a b a b", "x\n\nx\n x\nx", "# * $ % & | < >", "über ñ 日本語 の 漢字 " * 9,
        "don't we'll 's 't  two   spaces\t\ttabs\r\nline\x0b\x1cx　y\xa0 z<|endoftext|>end", "é" * 999, "'" * 77 + "s" * 88]
@@ -130,6 +131,31 @@ def test_pieces_join_to_the_ids_of_the_whole(name):
         assert e.joined(pieces, rng.choice([2, 16])).tolist() == whole
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_batch_has_the_ids_of_each_text_and_looks_up_a_word_once(name, monkeypatch):
+    e, rng, looked_up = WordEncoder(token_file(name)), random.Random(8), []
+    found = e._found
+    monkeypatch.setattr(e, "_found", lambda units: looked_up.append(units) or found(units))
+    pools = ["abcdefgh", "the quick aaaa ", "'sdtrevmll' ", "!!.,'-=≮̸", "éàüß̧×÷.,", "日本語の漢字", "0123456789", " \n\t\x1c　\xa0\x85", " \n", " a.é'"]
+    texts = [t or "" for t in ODD]
+    for _ in range(400):
+        pool = [*"".join(rng.sample(pools, rng.randint(1, 4))), "hello", "don't", *["<|endoftext|>"] * rng.randint(0, 1)]
+        texts.append("".join(rng.choice(pool) * rng.choice([1, 1, 7]) for _ in range(rng.randint(0, 60))))
+    for some in (pa.array(texts), pa.array(texts)[5:50], pa.array(texts)[:1], pa.array(texts)[:0]):
+        looked_up.clear()
+        ids, sizes = e.batch(some)
+        want = [i.ids for i in e.tokenizer.encode_batch(some.to_pylist(), add_special_tokens=False)]
+        assert sizes.tolist() == [len(i) for i in want] and ids.tolist() == [i for ids in want for i in ids]
+        assert all(len(set(units)) == len(units) for units in looked_up)
+
+
+def test_no_frequent_pair_is_left_in_a_block():
+    rng = np.random.default_rng(9)
+    for n, kinds in [(300, 3), (3000, 40), (5000, 2)]:
+        symbols = compress(rng.integers(0, kinds, n).astype("i4"), frequent=8).symbols.tolist()
+        assert max(Counter(zip(symbols, symbols[1:])).values()) < 8
+
+
 def test_encoding_and_files_give_back_every_id(spark, scratch_dir):
     path = token_file("byte_bpe_50k.json")
     rows = [(i // 2 if i else None, t) for i, t in enumerate([*ODD, "no space " * 400, "n" * 3000])]
