@@ -181,7 +181,9 @@ def moving_mean(df: DataFrame, key: str, order: Sequence[Column], value: str, ro
     missing = F.slice("_earlier", 1, F.greatest(F.lit(rows) - F.col("_at"), F.lit(0)))
     found = F.filter(F.coalesce(missing, F.array().cast(tails.schema["_earlier"].dataType)), lambda x: x["v"].isNotNull())
     total = F.aggregate(found, F.coalesce("_sum", F.lit(0)).cast("decimal(38,0)"), lambda a, x: (a + x["v"]).cast("decimal(38,0)"))
-    mean = truncated_div(total, (F.col("_n") + F.size(found)).cast("decimal(38,0)"))
+    n = F.col("_n") + F.size(found)
+    # Dividing decimals is slow and needed only for the rare sum that does not fit a bigint.
+    mean = F.coalesce(truncated_div(total.try_cast("bigint"), n), truncated_div(total, n.cast("decimal(38,0)")))
     return local.join(tails, [key, CHUNK], "left").select(*[c for c in carry if c != key], key, mean.alias(f"avg_{value}"))
 
 

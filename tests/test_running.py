@@ -41,6 +41,23 @@ def test_periodic_count_small(spark, small_dir):
     assert_same_rows(rows_of_spark(df), expected, "periodic_count")
 
 
+@pytest.mark.parametrize("chunks", [None, 3])
+def test_moving_mean_divides_decimals_only_for_large_sums(spark, chunks):
+    from pyspark.sql import functions as F
+
+    from clickpulse.operators.running import moving_mean
+    most = 2**63 - 1
+    users = {"large": [most - 2, most - 1, most, most], "negative": [-most, -most, -8, -7, -7, 0, 1], "odd": [5, 5, None, 6], "": [1]}
+    rows = [(user, i, v) for user, values in users.items() for i, v in enumerate(values)]
+    means = moving_mean(spark.createDataFrame(rows, "user string, id long, v long"), "user", [F.col("id")], "v", 3, ["id"], chunks)
+    want = []
+    for user, i, _ in rows:
+        some = [v for v in users[user][max(0, i - 2):i + 1] if v is not None]
+        want.append((i, user, abs(sum(some)) // len(some) * (1 if sum(some) > 0 else -1)))
+    assert_same_rows(rows_of_spark(means), want, "moving_mean")
+    assert "div" in (plan := means._jdf.queryExecution().optimizedPlan().toString()) and "try_cast" in plan
+
+
 def test_scan_independent_of_chunking(spark, small_dir):
     from pyspark.sql import functions as F
 
