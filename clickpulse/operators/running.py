@@ -115,10 +115,11 @@ def profile(df: DataFrame, key: str, item: str, order: Sequence[Column]) -> Data
     ranged, deal = with_key_chunks(df, [key], order[0])
     first = ordered_scan(ranged, [key], order, row_number="user_cnt",
                          lasts={"_prev": (F.struct(F.col(item).alias("v")), False)}, deal=deal)
-    keyed = first.withColumns({"_item_null": F.col(item).isNull(),
-                               "_item_key": F.coalesce(F.col(item), F.lit(""))})
+    # The item itself is left out while the rows are sorted again, and made from its key afterwards.
+    keyed = first.withColumns({"_item_null": F.col(item).isNull(), "_item_key": F.coalesce(F.col(item), F.lit(""))}).drop(item)
     second = ordered_scan(keyed, [key, "_item_null", "_item_key"], order, row_number="url_cnt")
-    return second.withColumn("prev_url", F.col("_prev.v")).drop("_prev", "_item_null", "_item_key", CHUNK)
+    return second.withColumn(item, F.when(~F.col("_item_null"), F.col("_item_key"))).select(
+        *df.columns, "user_cnt", "url_cnt", F.col("_prev.v").alias("prev_url"))
 
 
 def count_changelog(df: DataFrame, key: str, order: Sequence[Column], ids: Sequence[str]) -> DataFrame:

@@ -58,6 +58,32 @@ def test_moving_mean_divides_decimals_only_for_large_sums(spark, chunks):
     assert "div" in (plan := means._jdf.queryExecution().optimizedPlan().toString()) and "try_cast" in plan
 
 
+@pytest.mark.parametrize("busy_rows", [100, 2])
+def test_profile_of_missing_and_empty_pages(spark, monkeypatch, busy_rows):
+    from pyspark.sql import functions as F
+
+    from clickpulse.operators.running import profile
+    monkeypatch.setattr(scan, "BUSY_ROWS", busy_rows)
+    users = {"a": ["/x", None, "", None, "/x", "/x", ""], "": [None, None], "b": ["/x"]}
+    clicks = [(i, user, url) for user, urls in users.items() for i, url in enumerate(urls)]
+    found = profile(spark.createDataFrame(clicks, "id long, user string, url string"), "user", "url", [F.col("id")])
+    want = [(i, user, url, i + 1, users[user][:i + 1].count(url), users[user][i - 1] if i else None) for i, user, url in clicks]
+    assert_same_rows(rows_of_spark(found), want, "profile")
+
+
+def test_profile_sorts_each_page_name_once(spark):
+    from pyspark.sql import functions as F
+
+    from clickpulse.operators.running import profile
+    clicks = spark.createDataFrame([(1, "a", "/x")], "id long, user string, url string")
+    plan = profile(clicks, "user", "url", [F.col("id")])._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    columns = plan.children().head().output()
+    names = {columns.apply(i).name() for i in range(columns.size())}
+    assert "_item_key" in names and "url" not in names
+
+
 def test_scan_independent_of_chunking(spark, small_dir):
     from pyspark.sql import functions as F
 
